@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier. CSV headers may hold dots, spaces and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """Refer to a top-level column whose name may hold dots or backticks, as CSV headers do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column of exactly this name."""
+    return F.expr(quoted(name))
 
 
 def ascending(*names: str) -> list[Column]:

@@ -37,7 +37,8 @@ class SalesLedger:
     def add(self, uploads: DataFrame) -> set[int]:
         """Append the uploaded rows not seen before, and return the months of all uploaded."""
         first_seen = F.min(utc_day("received_at")).alias("load_day")
-        offered = materialize(repair_sales(uploads).groupBy(*SALE_COLUMNS).agg(first_seen), "upload")
+        distinct = repair_sales(uploads).groupBy(*SALE_COLUMNS).agg(first_seen)
+        offered = materialize(distinct, "uploads")
         months = self.rows.months_of(offered)
         self.rows.append(absent_from(offered, self.rows.read(months), SALE_COLUMNS))
         return months

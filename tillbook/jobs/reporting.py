@@ -2,11 +2,14 @@
 
 import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.columns import quoted
 from tillbook.operators import reports
 from tillbook.operators.totals import totals_by
+from tillbook.session import run_together
 from tillbook.sources.tables import read_table, replace_table, replace_tables
 from tillbook.sources.workspace import new_folder
 
@@ -17,21 +20,23 @@ def publish_reports(spark: SparkSession, table_path: str, output_dir: str) -> di
     """Replace every standard report under ``output_dir`` and return them by name."""
     lines = read_table(spark, table_path)
     by_place, by_product = _summaries(lines)
-    return replace_tables(
-        {
-            "headline_figures": reports.headline_figures(by_place, by_product),
-            "dashboard_series": reports.dashboard_series(by_place, by_product),
-            "store_daily_revenue": reports.store_daily_revenue(by_place),
-            "city_revenue": reports.city_revenue(by_place),
-            "known_city_revenue": reports.known_city_revenue(by_place),
-            "region_revenue_share": reports.region_revenue_share(by_place),
-            "daily_trend": reports.daily_trend(by_place),
-            "top_three_products": reports.best_selling_products(by_product),
-            "top_seven_products": reports.best_selling_names(by_product),
-            "revenue_stats": reports.revenue_stats(lines),
-        },
-        output_dir,
-    )
+    builders = {
+        "store_daily_revenue": partial(reports.store_daily_revenue, by_place),
+        "headline_figures": partial(reports.headline_figures, by_place, by_product),
+        "dashboard_series": partial(reports.dashboard_series, by_place, by_product),
+        "city_revenue": partial(reports.city_revenue, by_place),
+        "known_city_revenue": partial(reports.known_city_revenue, by_place),
+        "region_revenue_share": partial(reports.region_revenue_share, by_place),
+        "daily_trend": partial(reports.daily_trend, by_place),
+        "top_three_products": partial(reports.best_selling_products, by_product),
+        "top_seven_products": partial(reports.best_selling_names, by_product),
+        "revenue_stats": partial(reports.revenue_stats, lines),
+    }
+
+    def publish(name: str) -> DataFrame:
+        return replace_table(builders[name](), f"{output_dir}/{name}")
+
+    return dict(zip(builders, run_together(spark, [partial(publish, name) for name in builders])))
 
 
 def publish_dashboard(spark: SparkSession, table_path: str, output_dir: str) -> DataFrame:
@@ -65,11 +70,10 @@ def query_table(
     query is a syntax error and the name is not left behind in the session.
     """
     view = f"stored_{uuid.uuid4().hex}"
-    quoted_name = "`" + table_name.replace("`", "``") + "`"
     query = statement.strip().removesuffix(";")
     read_table(spark, table_path).createTempView(view)
     try:
-        return spark.sql(f"WITH {quoted_name} AS (TABLE {view}) (\n{query}\n)", parameters)
+        return spark.sql(f"WITH {quoted(table_name)} AS (TABLE {view}) (\n{query}\n)", parameters)
     finally:
         spark.catalog.dropTempView(view)
 

@@ -39,7 +39,8 @@ class CorrectedSales:
         uploads = nan_to_null(uploads)
         has_key = F.col("sale_id").isNotNull() & F.col("product_id").isNotNull()
         self._set_aside(uploads.where(~has_key))
-        changes = materialize(latest_changes(uploads.where(has_key), self.KEYS, self.RECENCY), "fix")
+        latest = latest_changes(uploads.where(has_key), self.KEYS, self.RECENCY)
+        changes = materialize(latest, "corrections")
         corrected = self.rows.read().join(changes, list(self.KEYS), "left_semi")
         months = self.rows.months_of(corrected.unionByName(changes))
         merged = merge_latest(self.rows.read(months), changes, self.KEYS, self.RECENCY)
@@ -73,10 +74,10 @@ class ProductCatalog:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch of catalogue changes."""
-        self.rows.merge(
-            latest_changes(nan_to_null(updates), self.KEYS, self.RECENCY),
-            lambda stored, changes: merge_latest(stored, changes, self.KEYS, self.RECENCY),
-        )
+        changes = latest_changes(nan_to_null(updates), self.KEYS, self.RECENCY)
+        changes = materialize(changes, "catalog-changes")
+        merged = merge_latest(self.rows.read(), changes, self.KEYS, self.RECENCY)
+        self.rows.replace(self.rows.months(), merged)
 
     def current(self) -> DataFrame:
         """The listed products, each with the ``update_id`` that last set it, or null."""

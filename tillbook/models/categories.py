@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import highest_first
 from tillbook.functions.text import comparable_category, comparable_name, empty_to_null
 from tillbook.models.holdout import is_held_out
+from tillbook.operators.joins import join_null_safe
 from tillbook.sources.workspace import materialize
 
 
@@ -24,7 +25,7 @@ def classify_products(products: DataFrame, smoothing: float = 0.1) -> DataFrame:
     training, wanted = examples.where(trains), examples.where(~trains)
     commonest = training.groupBy(label).count().orderBy(*highest_first("count", "label")).limit(1)
     best = _best_labels(training, wanted.select("name_key", "words").distinct(), smoothing)
-    return wanted.join(best, "name_key", "left").select(
+    return join_null_safe(wanted, best, ["name_key"]).select(
         "product_id",
         "product_name",
         label,
@@ -54,12 +55,14 @@ def _best_labels(training: DataFrame, names: DataFrame, smoothing: float) -> Dat
     )
     unseen_word = -F.log(F.col("label_words") / smoothing + vocabulary)
     score = F.col("points") + _points(F.log("examples") + F.col("length") * unseen_word)
-    return (
+    candidates = (
         names.select("name_key", F.size("words").alias("length"), F.explode("words").alias("word"))
         .join(evidence, "word")
         .groupBy("name_key", "length", "label")
         .agg(F.sum("points").alias("points"))
-        .join(labels, "label")
+    )
+    return (
+        join_null_safe(candidates, labels, ["label"])
         .select("name_key", "label", (-score).alias("cost"))
         .groupBy("name_key")
         .agg(F.min_by("label", F.struct("cost", "label")).alias("predicted"))

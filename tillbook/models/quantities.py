@@ -7,6 +7,7 @@ from tillbook.functions.robust import grid_median
 from tillbook.models.holdout import is_held_out
 from tillbook.operators.catalog import list_prices
 from tillbook.operators.cleaning import distinct_rows
+from tillbook.operators.joins import join_null_safe
 
 _ESTIMATE_RANGE = (1e-6, 1e12)
 
@@ -21,7 +22,7 @@ def impute_quantities(
     for products that sell in whole pieces in more than ``piece_share`` of their rows.
     """
     quantity, amount = F.col("quantity"), F.col("amount")
-    rows = distinct_rows(sales).where(amount > 0)
+    rows = distinct_rows(sales).where((amount > 0) & F.col("product_id").isNotNull())
     learned = (
         rows.where((quantity > 0) & ~is_held_out("sale_id"))
         .groupBy("product_id")
@@ -35,8 +36,8 @@ def impute_quantities(
     pieces = F.greatest(F.rint(units), F.lit(1))
     estimate = F.when(F.col("whole_share") > piece_share, pieces).otherwise(units)
     smallest, largest = map(F.lit, _ESTIMATE_RANGE)
-    return (
-        rows.where(quantity.isNull() | ((quantity > 0) & is_held_out("sale_id")))
-        .join(priced.join(learned, "product_id", "left"), "product_id")
-        .select(*sales.columns, F.least(F.greatest(estimate, smallest), largest).alias("estimate"))
+    wanted = rows.where(quantity.isNull() | ((quantity > 0) & is_held_out("sale_id")))
+    model = priced.join(learned, "product_id", "left")
+    return join_null_safe(wanted, model, ["product_id"], "inner").select(
+        *sales.columns, F.least(F.greatest(estimate, smallest), largest).alias("estimate")
     )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import highest_first
 from tillbook.functions.dates import parse_day
-from tillbook.operators.ordering import running_totals, top_rows_per_group
+from tillbook.operators.joins import join_null_safe
+from tillbook.operators.ordering import number_rows, top_rows_per_group
 from tillbook.operators.sampling import DEFAULT_SEED, random_key
 from tillbook.sources.workspace import materialize
 
@@ -23,38 +24,43 @@ _FULL_MEMBERSHIP = 1_000
 _POINTS_PER_LOG_UNIT = 10_000
 
 # Every store also counts this much towards every group, which keeps small groups sensible.
-_BACKGROUND_MEMBERSHIP = 40
+_BACKGROUND_MEMBERSHIP = 20
+
+# How strongly a store leans towards the groups that explain it best.
+_SHARPNESS = 2
 
 
 def recommend_products(
     sales: DataFrame,
     before: datetime.date,
     count: int = 10,
-    groups: int = 8,
-    iterations: int = 4,
+    groups: int = 12,
+    iterations: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """For each store, the ``count`` most promising products it did not sell ``before`` a day.
 
     ``score`` is about the number of stores in its peer group that did sell the product.
     """
-    training = sales.where(parse_day(F.col("sale_date")) < before)
-    sold = materialize(training.select("store_id", "product_id").dropna().distinct(), "assortments")
-    assortments = sold.groupBy("store_id").agg(F.count("*").alias("products"))
-    draws = (random_key(seed + group, ["store_id"]) / 2.0**62 for group in range(groups))
-    stores = materialize(assortments.withColumn("member", _memberships(F.array(*draws))), "peers")
+    keys = ["store_id", "product_id"]
+    training = sales.where(parse_day(F.col("sale_date")) < before).dropna(subset=keys)
+    sold = materialize(training.groupBy(*keys).agg(F.count("*").alias("n_rows")), "assortments")
+    draws = F.array(*(random_key(seed + group, ["store_id"]) / 2.0**63 for group in range(groups)))
+    stores = _with_memberships(sold, draws)
     for _ in range(iterations):
-        stores = materialize(_refit(sold, stores, groups), "peers")
-
-    scored = _group_sales(sold, stores, groups).select(
-        "product_id", F.posexplode("sellers").alias("peer_group", "score")
+        stores = _refit(sold, stores, groups)
+
+    sellers = _group_totals(groups, F.lit(1)).alias("sellers")
+    scored = (
+        join_null_safe(sold, stores, ["store_id"])
+        .groupBy("product_id")
+        .agg(sellers)
+        .select("product_id", F.posexplode("sellers").alias("peer_group", "score"))
     )
-    order = highest_first("score", "product_id")
-    ranking = running_totals(scored, order, {"rank": F.lit(1)}, ["peer_group"])
+    ranking = number_rows(scored, highest_first("score", "product_id"), "rank", ["peer_group"])
     closest = F.array_position("member", F.array_max("member")).cast("int") - 1
-    peers = stores.select("store_id", closest.alias("peer_group"))
+    best = best_unsold(sold, stores.select("store_id", closest.alias("peer_group")), ranking, count)
     score = F.col("score") / _FULL_MEMBERSHIP
-    best = best_unsold(sold, peers, materialize(ranking, "peer-rankings"), count)
     return best.select("store_id", "position", "product_id", score.alias("score"))
 
 
@@ -66,49 +72,62 @@ def best_unsold(sold: DataFrame, peers: DataFrame, ranking: DataFrame, count: in
     """
     keys = ["store_id", "peer_group", "rank"]
     rank = F.col("rank")
-    taken = sold.join(peers, "store_id").join(ranking, ["peer_group", "product_id"]).select(*keys)
-    following = taken.withColumn("rank", rank + 1).unionByName(peers.withColumn("rank", F.lit(1)))
-    starts = top_rows_per_group(following.join(taken, keys, "anti"), ["store_id"], [rank], count)
-    candidates = starts.withColumn("rank", F.explode(F.sequence(rank, rank + (count - 1))))
-    unsold = candidates.select(*keys).distinct().join(taken, keys, "anti")
+    ranked = join_null_safe(sold.join(peers, "store_id"), ranking, ["peer_group", "product_id"])
+    # Rank 0 counts as taken in every store, which makes rank 1 the start of a run like any other.
+    taken = ranked.select(*keys).unionByName(peers.withColumn("rank", F.lit(0)))
+    taken = materialize(taken, "taken-ranks")
+    starts = taken.withColumn("rank", rank + 1).join(taken, keys, "left_anti")
+    first_starts = top_rows_per_group(starts, ["store_id"], [rank], count)
+    candidates = first_starts.withColumn("rank", F.explode(F.sequence(rank, rank + (count - 1))))
+    unsold = candidates.select(*keys).distinct().join(taken, keys, "left_anti")
     offered = unsold.join(ranking, ["peer_group", "rank"])
     return top_rows_per_group(offered, ["store_id"], [rank], count)
 
 
-def _group_sales(sold: DataFrame, stores: DataFrame, groups: int) -> DataFrame:
-    """Per product, ``sellers``: for each group, the summed membership of the stores selling it."""
-    sellers = (F.sum(F.col("member")[group] + _BACKGROUND_MEMBERSHIP) for group in range(groups))
-    return sold.join(stores, "store_id").groupBy("product_id").agg(F.array(*sellers).alias("sellers"))
+def _group_totals(groups: int, weight: Column) -> Column:
+    """An aggregate: for each group, the sum of ``weight`` times the store's membership."""
+    memberships = (F.col("member")[group] + _BACKGROUND_MEMBERSHIP for group in range(groups))
+    return F.array(*(F.sum(membership * weight) for membership in memberships))
 
 
 def _refit(sold: DataFrame, stores: DataFrame, groups: int) -> DataFrame:
-    """One step of expectation-maximisation: how well each group explains each store's products."""
-    products = F.col("products")
-    sizes = (
-        F.sum((F.col("member")[group] + _BACKGROUND_MEMBERSHIP) * products)
-        for group in range(groups)
-    )
+    """One step of expectation-maximisation: how well each group explains each store's sales."""
+    n_rows = F.col("n_rows")
+    group_rows = stores.agg(_group_totals(groups, F.col("store_rows"))).scalar()
     points = F.zip_with(
-        "sellers",
-        "sizes",
-        lambda sellers, size: F.rint(F.log(sellers / size) * _POINTS_PER_LOG_UNIT),
+        "product_rows",
+        "group_rows",
+        lambda part, whole: F.rint(F.log(part / whole) * _POINTS_PER_LOG_UNIT),
     )
     likelihoods = (
-        _group_sales(sold, stores, groups)
-        .select("*", stores.agg(F.array(*sizes)).scalar().alias("sizes"))
+        join_null_safe(sold, stores, ["store_id"])
+        .groupBy("product_id")
+        .agg(_group_totals(groups, n_rows).alias("product_rows"))
+        .select("*", group_rows.alias("group_rows"))
         .select("product_id", points.alias("points"))
     )
-    fits = (F.sum(F.col("points")[group]) / _POINTS_PER_LOG_UNIT for group in range(groups))
-    return (
-        sold.join(likelihoods, "product_id")
-        .groupBy("store_id")
-        .agg(F.count("*").alias("products"), F.array(*fits).alias("fits"))
-        .select("store_id", products, _memberships(F.col("fits")).alias("member"))
-    )
+    fits = F.array(*(F.sum(F.col("points")[group] * n_rows) for group in range(groups)))
+    return _with_memberships(join_null_safe(sold, likelihoods, ["product_id"]), fits)
 
 
-def _memberships(log_weights: Column) -> Column:
-    """The softmax of an array, in whole parts of ``_FULL_MEMBERSHIP``."""
-    weights = F.transform(log_weights, lambda value: F.exp(value - F.array_max(log_weights)))
-    total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-    return F.transform(weights, lambda weight: F.rint(weight / total * _FULL_MEMBERSHIP))
+def _with_memberships(sold: DataFrame, fits: Column) -> DataFrame:
+    """Store each store's ``member`` array: a softmax of its fits, in whole parts.
+
+    The fits are standardised first. Otherwise a store with many sales would commit to one group
+    in the first step, on the strength of its own rows, and never leave it.
+    """
+
+    def mean(values: Column | str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+
+    variance = mean(F.transform("fits", lambda fit: fit * fit))
+    scale = _SHARPNESS / F.when(variance > 0, F.sqrt(variance)).otherwise(1)
+    per_weight = _FULL_MEMBERSHIP / (mean("weights") * F.size("weights"))
+    stores = (
+        sold.groupBy("store_id")
+        .agg(F.sum("n_rows").alias("store_rows"), fits.alias("fits"))
+        .withColumn("fits", F.transform("fits", lambda fit: fit - mean("fits")))
+        .withColumn("weights", F.transform("fits", lambda fit: F.exp(fit * scale)))
+        .withColumn("member", F.transform("weights", lambda weight: F.rint(weight * per_weight)))
+    )
+    return materialize(stores.select("store_id", "store_rows", "member"), "peers")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import or_zero
 from tillbook.functions.text import comparable_category
 from tillbook.operators.catalog import product_categories
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.sampling import DEFAULT_SEED
 from tillbook.session import run_together
 from tillbook.sources.workspace import materialize
@@ -22,9 +23,9 @@ def category_profiles(sales: DataFrame, products: DataFrame, min_rows: int = 20)
     tidied = products.withColumn("category", comparable_category(F.col("category")))
     categories = product_categories(tidied).where(F.col("category").isNotNull())
     n_rows = F.col("n_rows")
+    identified = sales.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
     return (
-        sales.where(F.col("store_id").isNotNull())
-        .join(categories, "product_id")
+        join_null_safe(identified, categories, ["product_id"], "inner")
         .groupBy("store_id", "category")
         .count()
         .groupBy("store_id")
@@ -60,11 +61,13 @@ def segment_stores(
     # K-means draws its first centres per partition, so the layout must follow from the rows.
     tasks = count // _STORES_PER_TASK + 2
     laid_out = stores.repartition(tasks, "store_id").sortWithinPartitions("store_id")
-    learners = (KMeans(k=segments, seed=seed + start, maxIter=50) for start in range(starts))
+    # One seeding pass per segment finds rare profiles even among many equal ones.
+    learner = partial(KMeans, k=segments, initSteps=segments, maxIter=50)
+    learners = (learner(seed=seed + start) for start in range(starts))
     models = run_together(stores.sparkSession, [partial(k.fit, laid_out) for k in learners])
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
 
     assigned = best.transform(stores)
     numbers = assigned.groupBy("prediction").agg(F.min("store_id").alias("first_store"))
     numbers = numbers.withColumn("segment", F.row_number().over(Window.orderBy("first_store")))
-    return assigned.join(numbers, "prediction").select("store_id", "n_rows", "segment")
+    return assigned.join(F.broadcast(numbers), "prediction").select("store_id", "n_rows", "segment")

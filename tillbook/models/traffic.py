@@ -21,11 +21,11 @@ def store_levels(sales: DataFrame, iterations: int = 10) -> DataFrame:
     weighted = cells.withColumn("factor", F.lit(1.0))
     for step in range(1, iterations):
         levels = weighted.groupBy("store_id").agg(level)
-        days = cells.join(levels, "store_id").groupBy("sale_date")
+        days = cells.join(levels, "store_id", "left").groupBy("sale_date")
         factors = days.agg((rows / F.sum("level")).alias("factor"))
         if step % _STEPS_PER_PLAN == 0:
             factors = materialize(factors, "day-factors")
-        weighted = cells.join(factors, "sale_date")
+        weighted = cells.join(factors, "sale_date", "left")
     return weighted.groupBy("store_id").agg(
         F.count("*").alias("n_days"), F.avg("n_rows").alias("mean_rows"), level
     )

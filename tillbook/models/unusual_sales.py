@@ -29,10 +29,9 @@ def score_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     usual one, after allowing for the store's own price level and order size.
     """
     quantity, amount = F.col("quantity"), F.col("amount")
-    rows = (
-        distinct_rows(sales)
-        .where((quantity > 0) & (amount > 0) & F.col("product_id").isNotNull())
-        .withColumns({"log_price": F.log(amount / quantity), "log_quantity": F.log(quantity)})
+    scorable = (quantity > 0) & (amount > 0) & F.col("product_id").isNotNull()
+    rows = materialize(distinct_rows(sales).where(scorable), "distinct-sales").withColumns(
+        {"log_price": F.log(amount / quantity), "log_quantity": F.log(quantity)}
     )
     by_product = rows.join(materialize(_product_norms(rows, products), "norms"), "product_id")
     price_gap = F.col("log_price") - F.col("price_norm")
@@ -45,7 +44,7 @@ def score_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     quantity_score = (quantity_gap - F.col("quantity_habit")) / F.col("quantity_spread")
     price_reason = F.when(price_score > 0, "price_high").otherwise("price_low")
     reason = F.when(F.abs(price_score) >= quantity_score, price_reason).otherwise("quantity_high")
-    return join_null_safe(by_product, habits, ["store_id"]).select(
+    return join_null_safe(by_product, materialize(habits, "habits"), ["store_id"]).select(
         *sales.columns,
         F.exp(F.col("price_norm") + F.col("price_habit")).alias("usual_price"),
         F.exp(F.col("quantity_norm") + F.col("quantity_habit")).alias("usual_quantity"),

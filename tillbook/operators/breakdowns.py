@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import highest_first, or_zero
 from tillbook.functions.money import from_cents, to_cents
 from tillbook.operators.joins import join_null_safe
-from tillbook.operators.ordering import (
-    accumulate_slices,
-    ordered_slices,
-    top_rows_per_group,
-)
+from tillbook.operators.ordering import ordered_slices, running_totals, top_rows_per_group
 from tillbook.operators.totals import revenue_as, sale_month, summed_measures, totals_by
+from tillbook.sources.workspace import materialize
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 RECEIPT_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -21,6 +18,12 @@ RECEIPT_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _HIERARCHY = ("region", "city", "store_name")
 _LEVELS = ("total", "region", "city", "store")
 
+# What each column of the cube adds to ``rolled_up`` when it is summed over.
+_CUBE_BITS = {"region": 4, "category": 2, "month": 1}
+
+# Every subset of the cube's columns is the start of one of these orders.
+_CUBE_ORDERS = (("region", "category", "month"), ("category", "month"), ("month", "region"))
+
 
 def revenue_rollup(lines: DataFrame) -> DataFrame:
     """Subtotals by region, city and store, each with its share of the level above.
@@ -53,17 +56,38 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
     """Totals and exact distinct receipts for every subset of region, category and month.
 
     ``rolled_up`` marks the columns summed over: 4 for region, 2 for category and 1 for month.
+
+    A cube with a distinct count shuffles every line eight times. Marking where each receipt
+    first appears in each subset makes the counts additive, so only the finest totals are cubed.
     """
-    keys = ("region", "category", "month")
+    keys = tuple(_CUBE_BITS)
     per_receipt = totals_by(lines, "region", "category", sale_month(), "sale_id")
-    cube = per_receipt.cube(*keys).agg(
+    marks = {f"first_{subset}": mark for subset, mark in sorted(_first_appearances().items())}
+    counts = (F.count_if(F.col(name) & F.col("sale_id").isNotNull()).alias(name) for name in marks)
+    finest = per_receipt.withColumns(marks).groupBy(*keys).agg(*summed_measures(), *counts)
+    cube = finest.cube(*keys).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.count_distinct("sale_id").alias("receipts"),
+        F.array(*(F.sum(name) for name in marks)).alias("receipts"),
         *summed_measures(),
     )
-    return cube.select(
-        "rolled_up", *keys, "transactions", "receipts", "units", revenue_as("revenue")
-    )
+    receipts = F.get("receipts", F.col("rolled_up")).alias("receipts")
+    return cube.select("rolled_up", *keys, "transactions", receipts, "units", revenue_as("revenue"))
+
+
+def _first_appearances() -> dict[int, Column]:
+    """By ``rolled_up``: whether a row is its receipt's first with its values of that subset.
+
+    A receipt has at most one row per cell of the cube, which bounds the windows.
+    """
+    marks: dict[int, Column] = {}
+    for order in _CUBE_ORDERS:
+        receipt = Window.partitionBy("sale_id").orderBy(*order)
+        for length in range(len(order) + 1):
+            subset = order[:length]
+            values = F.struct(F.lit(True).alias("present"), *subset)
+            rolled_up = sum(bit for name, bit in _CUBE_BITS.items() if name not in subset)
+            marks.setdefault(rolled_up, ~F.lag(values).over(receipt).eqNullSafe(values))
+    return marks
 
 
 def top_products_per_store(lines: DataFrame, count: int = 3) -> DataFrame:
@@ -92,7 +116,7 @@ def abc_classes(lines: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -
     cents, order = F.col("cents"), highest_first("cents", "product_id")
     earners = totals_by(lines.where(F.col("product_id").isNotNull()), "product_id").where(cents > 0)
     sliced = ordered_slices(earners.select("product_id", cents), order)
-    ranked = accumulate_slices(sliced, order, {"position": F.lit(1), "cents_so_far": cents})
+    ranked = running_totals(sliced, order, {"position": F.lit(1), "cents_so_far": cents})
     share_ahead = (F.col("cents_so_far") - cents) / F.col("total")
     abc_class = F.when(share_ahead < a_share, "A").when(share_ahead < b_share, "B").otherwise("C")
     return ranked.select("*", sliced.agg(F.sum("cents")).scalar().alias("total")).select(
@@ -118,8 +142,8 @@ def receipt_percentiles(
         F.count("*").alias("count"), F.sum("transactions").alias("lines")
     )
     sliced = ordered_slices(histogram, ["region", cents])
-    sizes = sliced.groupBy("region").agg(F.sum(count).alias("receipts"))
-    placed = accumulate_slices(sliced, [cents], {"count_so_far": count}, ["region"])
+    sizes = materialize(sliced.groupBy("region").agg(F.sum(count).alias("receipts")), "regions")
+    placed = running_totals(sliced, [cents], {"count_so_far": count}, ["region"])
 
     def value_at(place: Column) -> Column:
         end = F.col("count_so_far")

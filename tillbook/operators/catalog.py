@@ -9,6 +9,7 @@ from tillbook.functions.columns import nan_to_null, or_zero
 from tillbook.functions.dates import parse_day
 from tillbook.functions.text import comparable_name
 from tillbook.operators.graph import connected_components
+from tillbook.operators.joins import join_null_safe
 from tillbook.sources.workspace import materialize
 
 
@@ -57,15 +58,17 @@ def duplicate_groups(products: DataFrame, updates: DataFrame) -> DataFrame:
         "product_id", comparable_name(F.col("product_name")).alias("name")
     )
     names = materialize(named.where(F.col("product_id").isNotNull()).distinct(), "product-names")
-    first_bearers = names.groupBy("name").agg(F.min("product_id").alias("first_bearer"))
-    links = names.join(first_bearers, "name").select("product_id", "first_bearer")
+    bearers = names.where(F.col("name").isNotNull())
+    first_bearers = bearers.groupBy("name").agg(F.min("product_id").alias("first_bearer"))
+    links = join_null_safe(bearers, first_bearers, ["name"]).select("product_id", "first_bearer")
     members = connected_components(links).toDF("product_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("other_members"))
-    return (
+    grouped = (
         names.select("product_id")
         .distinct()
         .join(members, "product_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "product_id"))
-        .join(sizes, "group_id", "left")
-        .select("product_id", "group_id", (or_zero("other_members") + 1).alias("group_size"))
+    )
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("other_members"))
+    return join_null_safe(grouped, sizes, ["group_id"]).select(
+        "product_id", "group_id", (or_zero("other_members") + 1).alias("group_size")
     )

@@ -18,6 +18,7 @@ from tillbook.errors import (
 )
 from tillbook.functions import csv_text
 from tillbook.functions.text import empty_to_null
+from tillbook.session import task_count
 
 NUMBER_COLUMNS = ("quantity", "amount", "price")
 LINES_PER_BLOCK = 1_000
@@ -53,7 +54,7 @@ def split_records(
             (~csv_text.has_unclosed_quote(header_line)).alias("header_readable"),
             F.posexplode(blocks).alias("block_no", "block"),
         )
-        .repartition("file_id", "block_no")
+        .repartition(task_count(deliveries.sparkSession), "file_id", "block_no")
     )
     text = F.col("record_text")
     record_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("line_no") + 1

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import nan_to_null
+from tillbook.functions.columns import nan_to_null, quoted
 from tillbook.functions.money import line_revenue
 from tillbook.operators.joins import look_up
 
 
 def join_dimensions(cleaned: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each sale's store and product columns. No sale is lost to an unknown id."""
-    return look_up(look_up(cleaned, stores, "store_id"), nan_to_null(products), "product_id")
+    """Add each sale's store columns, then its product columns. No sale is lost to an unknown id."""
+    names = look_up(look_up(cleaned, stores, "store_id"), products, "product_id").columns
+    # The catalogue may be too large to broadcast, so it is joined while the rows are still narrow.
+    with_products = look_up(cleaned, nan_to_null(products), "product_id")
+    joined = look_up(with_products, stores, "store_id")
+    columns = [quoted(name) for name in joined.columns]
+    sale_end, product_end = len(cleaned.columns), len(with_products.columns)
+    in_order = columns[:sale_end] + columns[product_end:] + columns[sale_end:product_end]
+    return joined.selectExpr(*in_order).toDF(*names)
 
 
 def enrich_sales(cleaned: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import join_null_safe
 from tillbook.sources.tables import replace_table
 from tillbook.sources.workspace import new_folder
 
@@ -24,6 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
     )
     folder = new_folder(links.sparkSession, "components")
+    edges = replace_table(edges, f"{folder}/odd")
     # Each step reads only the one before, so two working tables take turns.
     for turn in itertools.cycle(("even", "odd")):
         edges = replace_table(_small_star(_large_star(edges)), f"{folder}/{turn}")
@@ -37,14 +39,14 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    moved = join_null_safe(edges, _lowest_neighbours(edges, "low"), ["low"])
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other smaller neighbours, to the smallest of them."""
     low, lowest = F.col("low"), F.col("lowest")
-    moved = edges.join(_lowest_neighbours(edges, "high"), "high")
+    moved = join_null_safe(edges, _lowest_neighbours(edges, "high"), ["high"])
     high = F.when(low == lowest, F.col("high")).otherwise(low)
     return moved.select(high.alias("high"), lowest.alias("low")).distinct()
 

@@ -24,7 +24,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join on equally named key columns, keeping the left side's copy of each."""
+    """Join on equally named key columns, keeping the left side's copy of each.
+
+    This is also the way to join a table to its own totals. Spark splits a hot key only when both
+    sides come straight from a shuffle, and a plain join would reuse the aggregate's partitions.
+    """
     renamed = {key: f"_right_key_{place}" for place, key in enumerate(keys)}
     condition = [column(key).eqNullSafe(column(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_zero
 from tillbook.operators.joins import join_null_safe
+from tillbook.session import task_count
 from tillbook.sources.workspace import materialize
 
 SLICE = "_slice"
@@ -19,16 +20,16 @@ SLICE = "_slice"
 def rank_summary(summary: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add ``position``, from 1, to a summary with one row per city, region or calendar day.
 
-    Such a summary does not grow with the sales. For one that does, use ``running_totals``.
+    Such a summary does not grow with the sales. For one that does, use ``number_rows``.
     """
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return summary.withColumn("position", position)
+    return summary.withColumn("position", position).orderBy("position")
 
 
 def top_rows(table: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Each task passes on only its own best."""
-    best = table.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    return table.orderBy(*order).limit(count).select(position, "*").orderBy("position")
 
 
 def top_rows_per_group(
@@ -49,40 +50,72 @@ def ordered_slices(table: DataFrame, order: Sequence[Column | str]) -> DataFrame
     The cuts come from a sample, so the result is stored: every reader, and every task that is
     run again, must see the same ones.
     """
-    sliced = table.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(sliced, "slices")
+    sliced = table.repartitionByRange(task_count(table.sparkSession), *order)
+    return materialize(sliced.withColumn(SLICE, F.spark_partition_id()), "slices")
+
+
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Deal the slices out to the tasks in turn. Hashing them would give some tasks several."""
+    return sliced.repartitionById(task_count(sliced.sparkSession), F.col(SLICE))
 
 
 def running_totals(
-    table: DataFrame,
+    sliced: DataFrame,
     order: Sequence[Column],
     totals: Mapping[str, Column],
     groups: Sequence[str] = (),
 ) -> DataFrame:
     """Add a column per entry of ``totals``: its sum over the group's rows up to this one.
 
-    ``order`` must tell all rows of a group apart. Summing a literal 1 numbers the rows.
+    ``sliced`` needs a ``SLICE`` that rises along ``order``, which must tell a group's rows apart.
     """
-    return accumulate_slices(ordered_slices(table, [*groups, *order]), order, totals, groups)
-
-
-def accumulate_slices(
-    sliced: DataFrame,
-    order: Sequence[Column],
-    totals: Mapping[str, Column],
-    groups: Sequence[str] = (),
-) -> DataFrame:
-    """``running_totals`` of a table that already has a ``SLICE`` rising along ``order``."""
     keys = [*groups, SLICE]
-    earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = slice_per_task(sliced).withColumns(
+        {name: F.sum(value).over(so_far) for name, value in totals.items()}
+    )
     per_slice = sliced.groupBy(*keys).agg(
         *(F.sum(value).alias(name) for name, value in totals.items())
     )
-    carried = F.struct(*(or_zero(F.sum(name).over(earlier)).alias(name) for name in totals))
-    within = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    carried = F.struct(*(_in_earlier_slices(name, groups).alias(name) for name in totals))
     return (
-        join_null_safe(within, per_slice.select(*keys, carried.alias("_carried")), keys)
+        _add_per_slice(within, per_slice.select(*keys, carried.alias("_carried")), keys)
         .withColumns({name: F.col(name) + F.col("_carried")[name] for name in totals})
         .drop("_carried", SLICE)
     )
+
+
+def number_rows(
+    table: DataFrame, order: Sequence[Column], name: str, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add a column that counts each group's rows from 1 along ``order``, with one shuffle."""
+    keys, whole_order = [*groups, SLICE], [*groups, *order]
+    sliced = materialize(
+        table.repartitionByRange(task_count(table.sparkSession), *whole_order)
+        .sortWithinPartitions(*whole_order)
+        .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}),
+        "slices",
+    )
+    per_slice = sliced.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+    shift = _in_earlier_slices("_rows", groups) + 1 - F.col("_first")
+    return (
+        _add_per_slice(sliced, per_slice.select(*keys, shift.alias("_shift")), keys)
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop("_shift", SLICE)
+    )
+
+
+def _add_per_slice(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join figures to their slices without shuffling the rows again.
+
+    Without groups there is one figure per slice, which bounds the broadcast. With groups the
+    figures are stored first, so that Spark can choose by their true size.
+    """
+    bounded = len(keys) == 1
+    figures = F.broadcast(per_slice) if bounded else materialize(per_slice, "slice-totals")
+    return join_null_safe(rows, figures, keys)
+
+
+def _in_earlier_slices(total: str, groups: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return or_zero(F.sum(total).over(earlier))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import nan_to_null, or_zero
+from tillbook.functions.columns import nan_to_null
 from tillbook.functions.dates import first_whole_day
 from tillbook.functions.money import from_cents, to_cents
 from tillbook.operators.catalog import list_prices
-from tillbook.operators.ordering import SLICE, ordered_slices
+from tillbook.operators.ordering import SLICE, ordered_slices, slice_per_task
 
 
 def price_history(updates: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def price_history(updates: DataFrame) -> DataFrame:
     Periods are found inside slices of the time-ordered log and then joined up across slices
     through one summary row per product and slice.
     """
-    states = ordered_slices(_states(updates), ["product_id", "changed_at"])
+    states = slice_per_task(ordered_slices(_states(updates), ["product_id", "changed_at"]))
     in_slice = Window.partitionBy("product_id", SLICE).orderBy("changed_at")
     previous = F.lag("state").over(in_slice)
     starts = states.withColumns(

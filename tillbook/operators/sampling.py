@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import ascending, column, nan_to_null
 from tillbook.operators.cleaning import count_copies, distinct_rows
 from tillbook.operators.joins import join_null_safe
-from tillbook.operators.ordering import SLICE, accumulate_slices, running_totals, top_rows_per_group
+from tillbook.operators.ordering import SLICE, number_rows, running_totals, top_rows_per_group
+from tillbook.session import task_count
 
 DEFAULT_SEED = 42
 
-_SLICE_BITS = 14
 _LONGEST_SEQUENCE = 100_000
 
 
@@ -28,6 +28,11 @@ def random_key(seed: int, names: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
 
 
+def _slice_of(key: Column, slices: int) -> Column:
+    """Cut the range of ``random_key`` into equal parts. Being uniform, it needs no sampling."""
+    return F.shiftright((F.shiftright(key, 32) + 2**31) * slices, 32).cast("int")
+
+
 def seeded_shuffle(
     table: DataFrame, seed: int = DEFAULT_SEED, max_runs: int = 250_000
 ) -> DataFrame:
@@ -43,10 +48,10 @@ def seeded_shuffle(
         .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), copies - 1, run_length)))
         .withColumn("_length", F.least(run_length, copies - first))
         .withColumn("_key", random_key(seed, [*table.columns, "_first_copy"]))
-        .withColumn(SLICE, F.shiftright("_key", 64 - _SLICE_BITS))
+        .withColumn(SLICE, _slice_of(F.col("_key"), task_count(table.sparkSession)))
     )
     order = ascending("_key", *table.columns, "_first_copy")
-    placed = accumulate_slices(runs, order, {"_last": F.col("_length")})
+    placed = running_totals(runs, order, {"_last": F.col("_length")})
     last, start = F.col("_last"), F.col("_start")
     starts = F.sequence(last - F.col("_length") + 1, last, F.lit(_LONGEST_SEQUENCE))
     positions = F.sequence(start, F.least(start + (_LONGEST_SEQUENCE - 1), last))
@@ -103,9 +108,11 @@ def dirty_extract(
 ) -> DataFrame:
     """The distinct complete sales rows with a known share of defects, in shuffled order."""
     complete = nan_to_null(sales).dropna().distinct()
-    dirty = running_totals(complete, ascending(*sales.columns), {"row_no": F.lit(1)})
+    dirty = number_rows(complete, ascending(*sales.columns), "row_no")
     place = (F.col("row_no") - 1) % pattern.cycle
     for planted in pattern.values:
         dirty = plant_value(dirty, planted.column, planted.value, place.isin(*planted.places))
     dirty = repeat_rows(dirty, place.isin(*pattern.repeated))
-    return dirty.orderBy(random_key(seed, ["row_no", "copy_no"]), "row_no").drop("row_no", "copy_no")
+    key, tasks = random_key(seed, ["row_no", "copy_no"]), task_count(sales.sparkSession)
+    shuffled = dirty.repartitionById(tasks, _slice_of(key, tasks))
+    return shuffled.sortWithinPartitions(key, "row_no").drop("row_no", "copy_no")

@@ -77,9 +77,8 @@ def frequent_products(
     """
     listed_from = min_share - error
     # A frequent-items sketch of m counters errs by at most 3.5 / m of the rows.
-    best = F.call_function(
-        "approx_top_k", F.col("product_id"), F.lit(int(1 / listed_from) + 1), F.lit(int(3.5 / error))
-    )
+    counters, most_listed = int(3.5 / error), int(1 / listed_from) + 1
+    best = F.expr(f"approx_top_k(product_id, {most_listed}, {counters})")
     return (
         sales.where(F.col("product_id").isNotNull())
         .agg(best.alias("best"), F.count("*").alias("total_rows"))

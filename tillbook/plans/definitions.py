@@ -7,8 +7,15 @@
 import re
 from importlib import resources
 
+_PART = re.compile(r"\{\{(\w+)\}\}")
+
 
 def definition_sql(name: str) -> str:
     """The complete SQL statement that defines a query's result."""
-    text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{definition_sql('shared/' + part[1])})", text)
+    file = resources.files(__package__).joinpath("sql", f"{name}.sql")
+    return expand_parts(file.read_text(encoding="utf-8"))
+
+
+def expand_parts(statement: str) -> str:
+    """The statement with each ``{{part}}`` written out."""
+    return _PART.sub(lambda part: "(\n" + definition_sql(f"shared/{part[1]}") + ")", statement)

@@ -7,7 +7,8 @@ WITH RECURSIVE names AS (
     WHERE product_id IS NOT NULL
 ),
 links AS (
-    SELECT DISTINCT a.product_id AS here, b.product_id AS there FROM names a JOIN names b USING (name)
+    SELECT DISTINCT a.product_id AS here, b.product_id AS there
+    FROM names a JOIN names b USING (name)
 ),
 reached(product_id, other) AS (
     SELECT product_id, product_id FROM names

@@ -7,7 +7,8 @@ WITH offered AS (
 ),
 marked AS (
     SELECT *,
-           row_number() OVER (PARTITION BY sale_id, store_id, product_id, quantity, sale_date, amount
+           row_number() OVER (PARTITION BY sale_id, store_id, product_id,
+                                           quantity, sale_date, amount
                               ORDER BY load_day NULLS FIRST) = 1 AS is_new
     FROM offered
 )

@@ -1,7 +1,8 @@
 -- A text is in a format if writing the parsed value in that format gives the text back.
 WITH parsed AS (
     SELECT sale_date AS text,
-           try_strptime(sale_date, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y', '%Y%m%d']) AS moment
+           try_strptime(sale_date, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y', '%Y%m%d'])
+               AS moment
     FROM raw_sales
 ),
 named AS (

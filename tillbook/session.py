@@ -13,6 +13,7 @@ Result = TypeVar("Result")
 # Results never depend on these settings. The adaptive ones let Spark choose broadcasts from
 # measured sizes and split the join partitions of a best-selling product or a busy store.
 DEFAULT_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -32,6 +33,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over where Spark must not choose by the bytes alone."""
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block only, those of ``settings`` that the user has not set."""

@@ -23,10 +23,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether ``path`` is ``folder`` or lies inside it, however the two are spelled."""
-    return _qualified(spark, path).startswith(_qualified(spark, folder))
+    return qualified(spark, path).startswith(qualified(spark, folder))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme and a final slash."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/") + "/"
 

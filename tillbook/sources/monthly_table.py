@@ -35,7 +35,8 @@ class MonthlyTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._month = F.lit(0) if day is None else month_number(day)
+        self._is_dated = day is not None
+        self._month = month_number(day) if self._is_dated else F.lit(0)
 
     def version(self) -> int:
         """The number of the latest change, or ``NO_VERSION`` before the first."""
@@ -73,8 +74,10 @@ class MonthlyTable:
         if version <= current:
             return version
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        # Rebalancing gathers a small month into one file and splits a large one among tasks.
-        by_month = typed.withColumn("month", self._month).hint("rebalance", "month")
+        by_month = typed.withColumn("month", self._month)
+        if self._is_dated:
+            # Rebalancing gathers a small month into one file and splits a large one among tasks.
+            by_month = by_month.hint("rebalance", "month")
         by_month.write.parquet(f"{self.path}/data/version-{version}", "overwrite", "month")
         kept = [folder for folder in self._folders(current) if _month_of(folder) not in months]
         listing = json.dumps(kept + self._written_folders(version), indent=0)

@@ -29,7 +29,8 @@ def read_stream(
     parent, _, name = path.rstrip("/").rpartition("/")
     # Spark streams only from folders and patterns; as a pattern, the path may be one file too.
     pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

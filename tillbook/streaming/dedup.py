@@ -12,6 +12,9 @@ from tillbook.streaming.base import StreamJob
 
 LATENESS_METRICS = "lateness"
 
+# A first, salted pass spreads a flood of one row over many tasks and lets this many copies on.
+_SALTS = 1_024
+
 
 class BoundedDedupStream(StreamJob):
     """Stores each repaired sale once, remembering it only for a limited number of days.
@@ -33,6 +36,8 @@ class BoundedDedupStream(StreamJob):
             .observe(LATENESS_METRICS, F.count_if(too_late).alias("dropped"))
             .where(~too_late)
             .withWatermark("received_at", f"{lateness_days + 1} days")
+            .withColumn("salt", F.pmod(F.hash("message_id"), F.lit(_SALTS)))
+            .dropDuplicatesWithinWatermark([*SALE_COLUMNS, "salt"])
             .dropDuplicatesWithinWatermark(list(SALE_COLUMNS))
         )
 

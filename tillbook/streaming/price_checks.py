@@ -17,7 +17,6 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 _SALES = "message_id bigint, at timestamp, product_id string, quantity double, amount double"
 _CHANGES = "update_id bigint, at timestamp, product_id string, price double"
-_MATCHES = "message_id bigint, update_id bigint, product_id string, price double, overcharged boolean"
 
 
 def match_price_changes(
@@ -83,7 +82,7 @@ class PriceCheckStream(StreamJob):
         return self._run(both, store)
 
     def result(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/matches", _MATCHES)
+        return read_table(self.spark, f"{self.folder}/matches")
 
     def _record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch's sales and its changes not seen before, and return the two."""
