@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns what DuckDB makes of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -15,12 +16,31 @@ DEFINED = sorted(
 )
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir):
+    """The selected queries, run a few at a time: on tables this small each mostly waits."""
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    }
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result, expected = QUERIES[name](spark, data_dir), defined_result(data_dir, name)
-    assert result.columns == expected.column_names
+def test_query_matches_its_definition(results, data_dir, name):
+    result, expected = results[name].result(), defined_result(data_dir, name)
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 

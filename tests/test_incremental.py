@@ -95,5 +95,6 @@ def test_a_late_sale_restates_its_day_once(spark, tmp_path):
     uploads = [(1, NOON, *example.SALES[0]), (2, NOON, "t11", "s1", "p1", 1, "2026-03-01", 10)]
     run_with_stops(lambda: book.apply(frame(spark, uploads, schemas.SALES_FEED)), tmp_path)
     assert rows(book.restated(day("2026-03-10"))) == [("s1", day("2026-03-01"), 2, 3, 50, 60)]
-    assert book.totals.months_of(book.totals.written_in(1)) == {202603}
+    assert rows(book.totals.written_in(1)) == [("s1", day("2026-03-01"), 3, 6, 6000, 1)]
+    assert rows(book.current().agg(F.sum("transactions"))) == [(12,)]
     assert book.totals.written_in(book.totals.version()).isEmpty()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tests.support import SimulatedStop, day, frame, rows
 from tillbook.errors import ConfigurationError
 from tillbook.sources import files, workspace
+from tillbook.sources.csv import export_csv
 from tillbook.sources.monthly_table import NO_VERSION, MonthlyTable
-from tillbook.sources.tables import append_batch, read_table
+from tillbook.sources.tables import append_batch, read_table, replace_table
 
 SCHEMA = "day date, value bigint"
 JANUARY, FEBRUARY = day("2026-01-05"), day("2026-02-05")
@@ -65,6 +66,14 @@ def test_repeated_and_unfinished_batches_do_not_count(spark, tmp_path):
     assert values(read_table(spark, str(tmp_path))) == [1, 3]
 
 
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for write in (replace_table, export_csv):
+        with pytest.raises(ConfigurationError):
+            write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_working_tables_go_to_the_shared_folder(spark):
     [file, *_] = workspace.materialize(spark.range(3), "test").inputFiles()
     assert files.contains(spark, spark.conf.get("spark.checkpoint.dir"), file)

@@ -1,5 +1,6 @@
 """Streams end the same however their input is batched, ordered or interrupted."""
 
+import os
 import random
 
 import pytest
@@ -70,14 +71,17 @@ def test_a_running_stream_stores_a_resent_row_once(spark, tmp_path):
         running.stop()
     assert [p.numInputRows for p in running.recentProgress if p.numInputRows] == [2, 2]
     assert query_value(spark, job.table_path, "SELECT count(*) FROM retail_sales") == 2
+    assert "rocksdbPutCount" in running.recentProgress[0].stateOperators[0].customMetrics
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_a_late_row_joins_two_sessions_across_months(spark, tmp_path):
+def test_a_late_row_in_an_old_file_joins_two_sessions_across_months(spark, tmp_path):
     apart = [upload(1, "2026-06-30 23:40"), upload(2, "2026-07-01 00:40")]
     data_dir, output = write_chain(tmp_path, sales_feed=apart), str(tmp_path / "output")
     assert streams.stream_upload_sessions(spark, data_dir, output).count() == 2
     add_file(tmp_path, "sales_feed", [upload(3, "2026-07-01 00:10")])
+    for file in (tmp_path / "sales_feed.parquet").iterdir():
+        os.utime(file, (0, 0))
     sessions = streams.stream_upload_sessions(spark, data_dir, output)
     assert rows(sessions) == [("s1", apart[0][1], apart[1][1], 3)]
 

@@ -1,6 +1,7 @@
 """Restating the totals of closed days when late sales arrive."""
 
 import datetime
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +11,22 @@ from tillbook.functions.money import from_cents
 from tillbook.jobs.daily_load import EXTRACT_VERSION, SalesLedger
 from tillbook.operators.enrichment import enrich_sales
 from tillbook.operators.joins import join_null_safe
-from tillbook.operators.totals import add_totals, totals_by
+from tillbook.operators.totals import MEASURES, add_totals, totals_by
 from tillbook.sources.monthly_table import MonthlyTable
 from tillbook.sources.workspace import materialize
 
 _KEYS = ("store_id", "sale_date")
-_TOTALS = "store_id string, sale_date date, transactions bigint, units bigint, cents double"
+_TOTALS = """store_id string, sale_date date, transactions bigint, units bigint, cents double,
+    version int"""
 
 
 class StoreDayBook:
     """Stored totals per store and day that follow a ledger of sales.
 
-    Version n of the totals holds exactly the rows of the ledger's versions up to n. After a stop
-    the totals simply catch up, and rows that the ledger already has never reach them again.
+    New sales produce a new total for just their store days, under the number of the ledger
+    version that brought them. A day's latest total replaces its earlier ones, which remain as the
+    record of what was reported. After a stop the totals simply catch up with the ledger, and rows
+    that it already has never reach them again.
     """
 
     def __init__(
@@ -35,33 +39,42 @@ class StoreDayBook:
     def load_extract(self, sales: DataFrame) -> None:
         """Store the totals of the full extract, unless that has been done."""
         self.ledger.load_extract(sales)
-        self._catch_up()
+        self._record(self._added_in(EXTRACT_VERSION), EXTRACT_VERSION)
 
     def apply(self, uploads: DataFrame) -> None:
-        """Add new uploaded rows to the totals of their own days; other months are not touched."""
+        """Restate the store days for which the uploads hold rows not seen before."""
         self.ledger.add(uploads)
-        self._catch_up()
+        for version in range(self.totals.version() + 1, self.ledger.rows.version() + 1):
+            added = materialize(self._added_in(version), "day-totals")
+            before = self.current(self.totals.months_of(added))
+            affected = join_null_safe(before, added, _KEYS, "left_semi")
+            self._record(add_totals(affected, added), version)
+
+    def current(self, months: Collection[int] | None = None) -> DataFrame:
+        """The latest total of each store and day, in all months or the given ones."""
+        latest = (F.max_by(measure, "version").alias(measure) for measure in MEASURES)
+        return self.totals.read(months).groupBy(*_KEYS).agg(*latest)
 
     def restated(self, closed_through: datetime.date, since: int = EXTRACT_VERSION) -> DataFrame:
         """The closed store days that gained lines after version ``since``, then and now."""
-
-        def closed(age: str, version: int | None) -> DataFrame:
-            days = self.totals.read(as_of=version).where(F.col("sale_date") <= closed_through)
-            return days.select(
-                *_KEYS,
-                F.col("transactions").alias(f"{age}_lines"),
-                from_cents(F.col("cents")).alias(f"{age}_revenue"),
-            )
-
-        figures = ("old_lines", "new_lines", "old_revenue", "new_revenue")
+        now = F.col("version")
+        then = F.when(now <= since, now)
         return (
-            join_null_safe(closed("new", None), closed("old", since), _KEYS)
-            .select(*_KEYS, *(or_zero(name).alias(name) for name in figures))
+            self.totals.read()
+            .where(F.col("sale_date") <= closed_through)
+            .groupBy(*_KEYS)
+            .agg(
+                or_zero(F.max_by("transactions", then)).alias("old_lines"),
+                F.max_by("transactions", now).alias("new_lines"),
+                from_cents(or_zero(F.max_by("cents", then))).alias("old_revenue"),
+                from_cents(or_zero(F.max_by("cents", now))).alias("new_revenue"),
+            )
             .where(F.col("new_lines") > F.col("old_lines"))
         )
 
-    def _catch_up(self) -> None:
-        for version in range(self.totals.version() + 1, self.ledger.rows.version() + 1):
-            lines = enrich_sales(self.ledger.cleaned_sales(version), *self._dimensions)
-            changes = materialize(totals_by(lines, *_KEYS), "day-totals")
-            self.totals.merge(changes, add_totals, version)
+    def _added_in(self, version: int) -> DataFrame:
+        lines = enrich_sales(self.ledger.cleaned_sales(version), *self._dimensions)
+        return totals_by(lines, *_KEYS)
+
+    def _record(self, totals: DataFrame, version: int) -> None:
+        self.totals.append(totals.withColumn("version", F.lit(version)), version)

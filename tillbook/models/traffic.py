@@ -1,31 +1,32 @@
 """Separating a store's size from the busy and quiet days on which it happened to trade."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.store_health import rows_per_store_day
-from tillbook.sources.workspace import materialize
-
-_STEPS_PER_PLAN = 5
+from tillbook.session import task_count
 
 
 def store_levels(sales: DataFrame, iterations: int = 10) -> DataFrame:
     """Fit rows = store ``level`` times day factor, solving for each side in turn.
 
-    Only days on which a store has rows take part; its other days are unknown, not zero. The sales
-    are read once, and all steps work on the counts per store and day.
+    Only days on which a store has rows take part; its other days are unknown, not zero. The counts
+    per store and day are shuffled by store once and stay there. Each step broadcasts the factors;
+    the calendar bounds their number, as it does the days of a store.
     """
-    cells = materialize(rows_per_store_day(sales), "store-days")
-    rows = F.sum("n_rows")
-    level = (rows / F.sum("factor")).alias("level")
+    cells = rows_per_store_day(sales).repartition(task_count(sales.sparkSession), "store_id")
+    store = Window.partitionBy("store_id")
+    rows, factors = F.sum("n_rows"), F.sum("factor")
     weighted = cells.withColumn("factor", F.lit(1.0))
-    for step in range(1, iterations):
-        levels = weighted.groupBy("store_id").agg(level)
-        days = cells.join(levels, "store_id", "left").groupBy("sale_date")
-        factors = days.agg((rows / F.sum("level")).alias("factor"))
-        if step % _STEPS_PER_PLAN == 0:
-            factors = materialize(factors, "day-factors")
-        weighted = cells.join(factors, "sale_date", "left")
+    for _ in range(iterations - 1):
+        days = (
+            weighted.withColumn("level", rows.over(store) / factors.over(store))
+            .groupBy("sale_date")
+            .agg((rows / F.sum("level")).alias("factor"))
+        )
+        weighted = cells.join(F.broadcast(days), "sale_date", "left")
     return weighted.groupBy("store_id").agg(
-        F.count("*").alias("n_days"), F.avg("n_rows").alias("mean_rows"), level
+        F.count("*").alias("n_days"),
+        F.avg("n_rows").alias("mean_rows"),
+        (rows / factors).alias("level"),
     )

@@ -82,11 +82,12 @@ def _first_appearances() -> dict[int, Column]:
     marks: dict[int, Column] = {}
     for order in _CUBE_ORDERS:
         receipt = Window.partitionBy("sale_id").orderBy(*order)
-        for length in range(len(order) + 1):
-            subset = order[:length]
-            values = F.struct(F.lit(True).alias("present"), *subset)
-            rolled_up = sum(bit for name, bit in _CUBE_BITS.items() if name not in subset)
-            marks.setdefault(rolled_up, ~F.lag(values).over(receipt).eqNullSafe(values))
+        rolled_up, is_first = sum(_CUBE_BITS.values()), F.row_number().over(receipt) == 1
+        marks.setdefault(rolled_up, is_first)
+        for name in order:
+            rolled_up -= _CUBE_BITS[name]
+            is_first |= ~F.lag(name).over(receipt).eqNullSafe(F.col(name))
+            marks[rolled_up] = is_first
     return marks
 
 

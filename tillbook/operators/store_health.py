@@ -18,12 +18,11 @@ from tillbook.operators.joins import join_null_safe
 
 def rows_per_store_day(sales: DataFrame) -> DataFrame:
     """``n_rows`` per store and day, over the raw rows that have a store id and a valid date."""
-    # A day has only one valid spelling, so the texts can be counted first and parsed after.
-    counted = sales.where(F.col("store_id").isNotNull()).groupBy("store_id", "sale_date")
     return (
-        counted.agg(F.count("*").alias("n_rows"))
-        .withColumn("sale_date", parse_day(F.col("sale_date")))
-        .where(F.col("sale_date").isNotNull())
+        sales.withColumn("sale_date", parse_day(F.col("sale_date")))
+        .where(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
+        .groupBy("store_id", "sale_date")
+        .agg(F.count("*").alias("n_rows"))
     )
 
 

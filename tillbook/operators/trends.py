@@ -4,12 +4,20 @@ Every window runs over daily or monthly totals, never over lines, so the calenda
 groups. Frames are ranges of days or months, which makes periods without sales count as time.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import from_cents, growth_ratio
+from tillbook.functions.columns import or_zero
+from tillbook.functions.money import from_cents, growth_ratio, to_cents
+from tillbook.operators.catalog import product_categories
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.totals import revenue_as, sale_month, totals_by
 
+# Whole weeks, so that two years compared have the same number of Saturdays.
+_YEAR_DAYS = 52 * 7
+
 
 def _dated_totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
     return totals_by(lines.where(F.col("sale_date").isNotNull()), *keys).fillna({"cents": 0})
@@ -65,3 +73,38 @@ def same_store_growth(lines: DataFrame) -> DataFrame:
             growth_ratio(now, before).alias("ratio"),
         )
     )
+
+
+def revenue_bridge(cleaned: DataFrame, products: DataFrame, year_end: datetime.date) -> DataFrame:
+    """Why each category took more or less in the 52 weeks to ``year_end`` than in the 52 before.
+
+    Takings are the amounts charged for at least one unit. Their change is split into products
+    ``launched`` and ``dropped``, and for those sold in both years, more or fewer units at the old
+    average price (``volume``) and the rest (``price``). The four add up to it to the cent.
+    """
+    age = F.datediff(F.lit(year_end), "sale_date")
+    in_year = {"new": age < _YEAR_DAYS, "old": age >= _YEAR_DAYS}
+    measures = {"units": F.col("quantity"), "cents": to_cents(F.col("amount"))}
+    sums = (
+        F.sum(F.when(belongs, measure)).alias(f"{year}_{name}")
+        for year, belongs in in_year.items()
+        for name, measure in measures.items()
+    )
+    sold = cleaned.where((F.col("quantity") > 0) & age.between(0, 2 * _YEAR_DAYS - 1))
+    per_product = sold.groupBy("product_id").agg(*sums)
+
+    old, new, old_units = F.col("old_cents"), F.col("new_cents"), F.col("old_units")
+    volume = F.rint((F.col("new_units") - old_units) * old / old_units)
+    parts = {
+        "prior_takings": old,
+        "launched": F.when(old.isNull(), new),
+        "dropped": F.when(new.isNull(), -old),
+        "volume": volume,
+        "price": new - old - volume,
+        "takings": new,
+    }
+    return (
+        join_null_safe(per_product, product_categories(products), ["product_id"])
+        .groupBy("category")
+        .agg(*(from_cents(or_zero(F.sum(part))).alias(name) for name, part in parts.items()))
+    )

@@ -88,6 +88,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract with its misspelled ids and other date formats put right."""
+    sales, products, stores = chain.tables(spark, data_dir, *_INPUTS)
+    return integrity.recover_sales(sales, stores, products)
+
+
 def dimension_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated store and product ids, and the sales rows that they multiply."""
     sales = chain.table(spark, data_dir, "raw_sales")
@@ -128,6 +134,11 @@ def store_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_health.unusual_days(chain.table(spark, data_dir, "raw_sales"))
 
 
+def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's uploaded quantities and amounts are from those of the extract."""
+    return profiling.weekly_drift(*chain.tables(spark, data_dir, "raw_sales", "sales_feed"))
+
+
 def store_audit_sample(
     spark: SparkSession, data_dir: str, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:

@@ -1,8 +1,10 @@
 """Revenue reports, computed straight from the raw tables."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import breakdowns, reports, trends
+from tillbook.operators import breakdowns, cleaning, reports, trends
 from tillbook.plans import chain
 
 
@@ -94,3 +96,11 @@ def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's yearly growth, free of store openings and closures."""
     return trends.same_store_growth(chain.sales_lines(spark, data_dir))
+
+
+def revenue_bridge(
+    spark: SparkSession, data_dir: str, year_end: datetime.date = chain.EXTRACT_DATE
+) -> DataFrame:
+    """Each category's yearly change in takings, split into range, volume and price."""
+    sales, products = chain.tables(spark, data_dir, "raw_sales", "products")
+    return trends.revenue_bridge(cleaning.clean_sales(sales), products, year_end)

@@ -1,22 +1 @@
--- A text is in a format if writing the parsed value in that format gives the text back.
-WITH parsed AS (
-    SELECT sale_date AS text,
-           try_strptime(sale_date, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y', '%Y%m%d'])
-               AS moment
-    FROM raw_sales
-),
-named AS (
-    SELECT moment,
-           CASE WHEN text IS NULL THEN 'missing'
-                WHEN NOT isfinite(moment) OR year(moment) < 1 THEN 'unreadable'
-                WHEN text = strftime(moment, '%Y-%m-%d') THEN 'yyyy-MM-dd'
-                WHEN text = strftime(moment, '%Y-%m-%d %H:%M:%S') THEN 'yyyy-MM-dd HH:mm:ss'
-                WHEN text = strftime(moment, '%d/%m/%Y') THEN 'dd/MM/yyyy'
-                WHEN text = strftime(moment, '%Y%m%d') THEN 'yyyyMMdd'
-                ELSE 'unreadable' END AS date_format
-    FROM parsed
-)
-SELECT date_format, if(date_format = 'unreadable', NULL, moment::DATE) AS sale_day,
-       count(*) AS n_rows
-FROM named
-GROUP BY ALL
+SELECT date_format, sale_day, count(*) AS n_rows FROM {{till_dates}} GROUP BY ALL

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,16 +11,19 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at the path."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern, without fetching their names."""
+    return len(_glob(spark, pattern))
 
 
 def contains(spark: SparkSession, folder: str, path: str) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.errors import (
+    ConfigurationError,
     IncompleteTableError,
     MissingColumnError,
     MissingInputError,
@@ -24,6 +25,9 @@ SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 _SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# What a finished or stopped write leaves in a table's folder.
+_TABLE_CONTENTS = "{part-*,*.parquet,*=*,batch-*,_*,.*.crc,.spark-staging-*}"
+
 
 def describe_failure(error: Exception) -> str:
     """The first line of a Spark failure's message, without the JVM stack trace."""
@@ -42,7 +46,7 @@ def reading(name: str) -> Iterator[None]:
 
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise ``MissingInputError`` unless the path or glob pattern names something."""
-    if not files.matching(spark, path):
+    if not files.count_matching(spark, path):
         raise MissingInputError(f"{path} does not exist")
 
 
@@ -68,8 +72,16 @@ def read_parquet_input(spark: SparkSession, path: str, schema: StructType) -> Da
         return conform(table, schema)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that holds anything but a table, since overwriting would empty it."""
+    entries = files.count_matching(spark, f"{path}/*")
+    if entries and entries > files.count_matching(spark, f"{path}/{_TABLE_CONTENTS}"):
+        raise ConfigurationError(f"{path} holds files that are not part of a table")
+
+
 def replace_table(table: DataFrame, path: str) -> DataFrame:
-    """Store a table in place of whatever the path held, and return it as read from storage."""
+    """Store a table in place of any earlier one, and return it as read from storage."""
+    require_replaceable(table.sparkSession, path)
     table.write.option(_SUCCESS_MARKER_OPTION, True).parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 

@@ -29,8 +29,9 @@ def read_stream(
     parent, _, name = path.rstrip("/").rpartition("/")
     # Spark streams only from folders and patterns; as a pattern, the path may be one file too.
     pattern = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    # By default Spark ignores a new file whose timestamp is a week behind the latest one's.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(schema).parquet(pattern)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
