@@ -129,9 +129,9 @@ def _update(chance: random.Random, update_id: int) -> tuple:
     )
 
 
-def tables() -> dict[str, list[tuple]]:
-    """All of the chain's tables, the same on every call."""
-    chance = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    """All of the chain's tables, the same for the same seed."""
+    chance = random.Random(seed)
     sales = _with_repeats(chance, [_sale(chance) for _ in range(900)], 400)
     sales += [(f"rush{n}", "s2", "p1", 1 + n % 3, "2026-02-28", 20) for n in range(60)]
     uploaded = _with_repeats(chance, [_sale(chance) for _ in range(150)] + sales[:40], 120)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, duck, frame, rows
 from tillbook.models.basket_rank import basket_rank
 from tillbook.operators import baskets
+from tillbook.operators.frequent_sets import frequent_sets
 from tillbook.plans import products
 
 
@@ -98,4 +99,13 @@ def test_frequent_sets_of_every_size_are_found(spark):
     expected = [(",".join(ids), len(ids), n, n / 130) for ids, n in counts.items() if n >= 130 / 20]
     assert max(size for _, size, _, _ in expected) >= 5
     sales = frame(spark, items * 2, "sale_id string, product_id string")
-    assert_same_rows(baskets.frequent_sets(sales, one_in=20), expected)
+    assert_same_rows(frequent_sets(sales, one_in=20), expected)
+
+
+def test_a_basket_of_thousands_of_frequent_products_counts_like_any_other(spark):
+    ids = [f"p{number:04d}" for number in range(3000)]
+    couples = [(f"t{copy}-{n // 2}", product) for copy in range(4) for n, product in enumerate(ids)]
+    items = couples + [("giant", product) for product in ids]
+    found = frequent_sets(frame(spark, items, "sale_id string, product_id string"))
+    expected = [(f"{a},{b}", 2, 5, 5 / 6001) for a, b in zip(ids[::2], ids[1::2])]
+    assert_same_rows(found, expected)

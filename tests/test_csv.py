@@ -9,13 +9,8 @@ from tests import awkward
 from tests.support import NAN, assert_same_rows, frame, rows
 from tillbook import errors, schemas
 from tillbook.operators import deliveries
-from tillbook.sources.csv import (
-    export_csv,
-    read_csv_inferred,
-    read_csv_input,
-    read_delivery_folder,
-    scan_csv,
-)
+from tillbook.sources.csv import export_csv, read_csv_inferred, read_csv_input, scan_csv
+from tillbook.sources.delivery_folder import read_delivery_folder
 
 HEADER = "product_id,product_name,category,price\n"
 

@@ -72,6 +72,15 @@ def test_every_published_report_matches_its_definition(spark, output, data_dir):
         assert_same_rows(read_table(spark, str(path)), defined_result(data_dir, query))
 
 
+def test_an_extract_may_have_its_own_date_format(spark, tmp_path):
+    texts = ["31.01.2026 02:30", "08.03.2026 02:30", "31.02.2026 10:00", "1.1.2026 10:00", "", None]
+    sales = [("t", "s", "p", 1, text, 1) for text in texts]
+    paths = chain.input_paths(write_chain(tmp_path / "input", raw_sales=sales))
+    dotted = replace(paths, date_format="dd.MM.yyyy HH:mm")
+    opened = sales_load.open_inputs(spark, dotted, str(tmp_path / "output"))["sales"]
+    assert rows(opened.select("sale_date")) == [("2026-01-31",), ("2026-03-08",), *[(None,)] * 4]
+
+
 def test_cleaning_alone_reports_what_it_removed(spark, data_dir, tmp_path):
     assert loading.clean_sales(spark, data_dir, str(tmp_path)).count() == 11
     assert rows(read_table(spark, str(tmp_path / "cleaning_audit"))) == [(14, 2, 1, 11)]

@@ -83,3 +83,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    folders = []
+    context = SimpleNamespace(
+        master="local[2]",
+        setCheckpointDir=folders.append,
+        getCheckpointDir=lambda: folders[-1] if folders else None,
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [workspace.shared_folder(session)] == [workspace.shared_folder(session)] == folders

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.errors import DatabaseError, InputError, TillbookError
 from tillbook.jobs import reporting, sales_load
 from tillbook.jobs.delivery_load import run_delivery_load
+from tillbook.jobs.sales_load import InputPaths
 from tillbook.operators.validation import Limits
 from tillbook.plans.directory import named_queries
 from tillbook.session import build_session
-from tillbook.sources.csv import read_delivery_folder
 from tillbook.sources.database import Database
+from tillbook.sources.delivery_folder import read_delivery_folder
 from tillbook.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate, clean, enrich and store an extract, then publish its reports and audit."""
-    paths = sales_load.InputPaths(args.sales, args.products, args.stores, args.format)
+    paths = InputPaths(args.sales, args.products, args.stores, args.format, args.date_format)
     return sales_load.run_sales_load(spark, paths, args.output, _limits(args)).audit
 
 
@@ -98,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(load, "--sales", "--products", "--stores", "--output")
     options.add_argument("--format", choices=sales_load.INPUT_FORMATS, default="csv")
+    options.add_argument("--date-format", help="pattern of the sale dates, if not yyyy-MM-dd")
     _add_limits(options)
 
     options = add(load_deliveries, "--folder", "--output")

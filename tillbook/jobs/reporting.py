@@ -11,7 +11,7 @@ from tillbook.operators import reports
 from tillbook.operators.totals import totals_by
 from tillbook.session import run_together
 from tillbook.sources.tables import read_table, replace_table, replace_tables
-from tillbook.sources.workspace import new_folder
+from tillbook.sources.workspace import working_folder
 
 SALES_TABLE = "retail_sales"
 
@@ -52,7 +52,7 @@ def _summaries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             "by_place": totals_by(lines, "region", *reports.STORE_DAY),
             "by_product": totals_by(lines, "product_name", "category"),
         },
-        new_folder(lines.sparkSession, "summaries"),
+        working_folder(lines.sparkSession, "summaries"),
     )
     return stored["by_place"], stored["by_product"]
 

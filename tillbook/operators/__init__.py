@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames. They know nothing of where tables are kept."""
+"""Functions from DataFrames to DataFrames.
+
+Most only extend the plan. Those that must see an intermediate result more than once compute it
+when called and keep it in a working folder (see ``sources.workspace``).
+"""

@@ -1,6 +1,5 @@
 """Batches of changes, and merging them into a table so that the latest change of a key wins."""
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,11 +12,11 @@ from tillbook.operators.ordering import top_rows_per_group
 
 def batches_by_day(table: DataFrame, instant: str, count: int) -> list[DataFrame]:
     """Cut a backlog into ``count`` batches of whole UTC days, oldest first. No row is left out."""
-    day = utc_day(instant)
+    day = F.unix_date(utc_day(instant))
     first, last = table.agg(F.min(day), F.max(day)).first()
     if first is None:
         return [table]
-    length = datetime.timedelta(days=(last - first).days // count + 1)
+    length = (last - first) // count + 1
     starts = (first + length * number for number in range(count))
     return [table.where((day >= start) & (day < start + length)) for start in starts]
 

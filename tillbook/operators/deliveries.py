@@ -21,7 +21,7 @@ from tillbook.functions.text import empty_to_null
 from tillbook.session import task_count
 
 NUMBER_COLUMNS = ("quantity", "amount", "price")
-LINES_PER_BLOCK = 1_000
+BLOCK_LINES = 1_000
 
 _FILE_ERRORS = {
     "missing": (MissingInputError, "was not delivered"),
@@ -39,34 +39,40 @@ def split_records(
     A file without records keeps one row with a null ``record_no``. Files are cut into blocks of
     lines that are parsed by different tasks, so one large file does not hold up the job.
     """
+    text = F.col("record_text")
+    numbers = [_cell(name) for name in number_columns]
+    reason = csv_text.reject_reason(text, F.size("fields"), F.size("header"), numbers)
+    record_no = F.col("first_record").cast("bigint") + F.col("line_no")
+    return (
+        _line_blocks(deliveries)
+        .repartition(task_count(deliveries.sparkSession), "file_id", "first_record")
+        .select("*", F.posexplode_outer("lines").alias("line_no", "record_text"))
+        # As a generator's output the line is split once; Spark would copy a plain expression
+        # into every later filter that uses it.
+        .withColumn("fields", F.explode(F.array(csv_text.split_fields(text))))
+        .withColumns({"record_no": record_no, "reason": reason})
+        .drop("first_record", "lines", "line_no")
+    )
+
+
+def _line_blocks(deliveries: DataFrame) -> DataFrame:
+    """Each file's header with a block of its ``lines``, which starts at ``first_record``."""
     lines = F.col("lines")
     header_line = F.get(lines, 0)
-    block_starts = F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2)), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(block_starts, lambda start: F.slice(lines, start, LINES_PER_BLOCK))
-    spread = (
+    starts = F.sequence(F.lit(1), F.greatest(F.size(lines) - 1, F.lit(1)), F.lit(BLOCK_LINES))
+    return (
         deliveries.withColumn("lines", csv_text.non_empty_lines(F.col("content")))
         .select(
             "file_id",
             "source",
             "file_name",
+            lines,
             lines.isNotNull().alias("delivered"),
             csv_text.split_fields(header_line).alias("header"),
             (~csv_text.has_unclosed_quote(header_line)).alias("header_readable"),
-            F.posexplode(blocks).alias("block_no", "block"),
         )
-        .repartition(task_count(deliveries.sparkSession), "file_id", "block_no")
-    )
-    text = F.col("record_text")
-    record_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("line_no") + 1
-    numbers = [_cell(name) for name in number_columns]
-    reason = csv_text.reject_reason(text, F.size("fields"), F.size("header"), numbers)
-    return (
-        spread.select("*", F.posexplode_outer("block").alias("line_no", "record_text"))
-        # As a generator's output the line is split once; Spark would copy a plain expression
-        # into every later filter that uses it.
-        .withColumn("fields", F.explode(F.array(csv_text.split_fields(text))))
-        .withColumns({"record_no": record_no, "reason": reason})
-        .drop("block_no", "block", "line_no")
+        .withColumn("first_record", F.explode(starts))
+        .withColumn("lines", F.slice(lines, F.col("first_record") + 1, BLOCK_LINES))
     )
 
 

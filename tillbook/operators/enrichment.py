@@ -5,19 +5,31 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import nan_to_null, quoted
 from tillbook.functions.money import line_revenue
-from tillbook.operators.joins import look_up
+
+# Appended to a column name that both sides of a join have, left side first.
+CLASH_SUFFIXES = ("_x", "_y")
 
 
 def join_dimensions(cleaned: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each sale's store columns, then its product columns. No sale is lost to an unknown id."""
-    names = look_up(look_up(cleaned, stores, "store_id"), products, "product_id").columns
-    # The catalogue may be too large to broadcast, so it is joined while the rows are still narrow.
-    with_products = look_up(cleaned, nan_to_null(products), "product_id")
-    joined = look_up(with_products, stores, "store_id")
-    columns = [quoted(name) for name in joined.columns]
-    sale_end, product_end = len(cleaned.columns), len(with_products.columns)
-    in_order = columns[:sale_end] + columns[product_end:] + columns[sale_end:product_end]
-    return joined.selectExpr(*in_order).toDF(*names)
+    """Add each sale's store columns, then its product columns.
+
+    An unknown id gives nulls, a null id matches a null id, and an id that a dimension repeats
+    multiplies its sales. The catalogue may be too large to broadcast, so it is joined first,
+    while the rows that would have to be shuffled are still narrow.
+    """
+    of_store = [name for name in stores.columns if name != "store_id"]
+    of_product = [name for name in products.columns if name != "product_id"]
+    return (
+        cleaned.alias("sale")
+        .join(nan_to_null(products).alias("p"), F.expr("sale.product_id <=> p.product_id"), "left")
+        .join(stores.alias("s"), F.expr("sale.store_id <=> s.store_id"), "left")
+        .selectExpr(
+            "sale.*",
+            *(f"s.{quoted(name)}" for name in of_store),
+            *(f"p.{quoted(name)}" for name in of_product),
+        )
+        .toDF(*_joined_names(_joined_names(cleaned.columns, of_store), of_product))
+    )
 
 
 def enrich_sales(cleaned: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -27,3 +39,11 @@ def enrich_sales(cleaned: DataFrame, stores: DataFrame, products: DataFrame) ->
     """
     revenue = line_revenue(F.col("quantity"), F.col("price"))
     return join_dimensions(cleaned, stores, products).withColumn("total_revenue", revenue)
+
+
+def _joined_names(left: list[str], right: list[str]) -> list[str]:
+    return [
+        name + suffix if name in left and name in right else name
+        for names, suffix in zip((left, right), CLASH_SUFFIXES)
+        for name in names
+    ]

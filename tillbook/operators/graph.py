@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_null_safe
 from tillbook.sources.tables import replace_table
-from tillbook.sources.workspace import new_folder
+from tillbook.sources.workspace import working_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(ends[0] != ends[1]).select(
         F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
     )
-    folder = new_folder(links.sparkSession, "components")
+    folder = working_folder(links.sparkSession, "components")
     edges = replace_table(edges, f"{folder}/odd")
     # Each step reads only the one before, so two working tables take turns.
     for turn in itertools.cycle(("even", "odd")):

@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import column
 
-# Appended to a column that both sides have, left side first.
-CLASH_SUFFIXES = ("_x", "_y")
-
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns."""
@@ -34,19 +31,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Add a dimension's columns to the facts.
-
-    An unknown id gives nulls, and an id that the dimension repeats multiplies its facts.
-    """
-    clashing = (set(facts.columns) & set(dimension.columns)) - {key}
-    left, right = (
-        side.withColumnsRenamed({name: name + suffix for name in clashing})
-        for side, suffix in zip((facts, dimension), CLASH_SUFFIXES)
-    )
-    return join_null_safe(left, right, [key])
-
-
 def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose keys are not in a much larger history.
 

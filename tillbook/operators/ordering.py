@@ -88,7 +88,10 @@ def running_totals(
 def number_rows(
     table: DataFrame, order: Sequence[Column], name: str, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a column that counts each group's rows from 1 along ``order``, with one shuffle."""
+    """Add a column that counts each group's rows from 1, with one shuffle.
+
+    ``order`` must tell a group's rows apart.
+    """
     keys, whole_order = [*groups, SLICE], [*groups, *order]
     sliced = materialize(
         table.repartitionByRange(task_count(table.sparkSession), *whole_order)

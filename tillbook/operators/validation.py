@@ -138,6 +138,11 @@ def parse_dates_strict(sales: DataFrame) -> DataFrame:
     return sales.withColumn("sale_date", parse_day(F.col("sale_date")))
 
 
+def rewrite_dates(sales: DataFrame, date_format: str) -> DataFrame:
+    """The sales with dates in a Spark datetime pattern rewritten as ISO days; others get null."""
+    return sales.withColumn("sale_date", F.try_to_date("sale_date", date_format).cast("string"))
+
+
 def recover_sale_days(sales: DataFrame) -> DataFrame:
     """Add the ``sale_day`` read in any till format, and the ``date_format`` that it came in."""
     text = F.col("sale_date")

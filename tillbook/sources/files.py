@@ -6,13 +6,14 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or []
 
 
@@ -33,13 +34,13 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its file system's scheme and a final slash."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -49,7 +50,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small bookkeeping file, which appears whole or not at all and must be new."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = file_system.create(draft, True)
     try:

@@ -11,7 +11,8 @@ One job at a time may write a table. Nothing is ever deleted; see ``superseded_f
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Collection
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ class MonthlyTable:
         self.schema = StructType.fromDDL(schema)
         self._is_dated = day is not None
         self._month = month_number(day) if self._is_dated else F.lit(0)
+        self._known_versions: list[int] = []
 
     def version(self) -> int:
         """The number of the latest change, or ``NO_VERSION`` before the first."""
@@ -82,18 +84,9 @@ class MonthlyTable:
         kept = [folder for folder in self._folders(current) if _month_of(folder) not in months]
         listing = json.dumps(kept + self._written_folders(version), indent=0)
         files.create_text(self.spark, f"{self.path}/versions/{version}.json", listing)
+        self._known_versions.append(version)
         return version
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> int:
-        """Replace only the months that ``changes`` touch by ``combine(their rows, changes)``."""
-        months = self.months_of(changes)
-        return self.replace(months, combine(self.read(months), changes), version)
-
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the latest versions needs, for a retention job to remove."""
         versions = sorted(self._versions())
@@ -103,8 +96,12 @@ class MonthlyTable:
         return [f"{self.path}/data/{folder}" for folder in written if folder not in needed]
 
     def _versions(self) -> list[int]:
-        listings = files.matching(self.spark, f"{self.path}/versions/*.json")
-        return [int(path.rpartition("/")[2].removesuffix(".json")) for path in listings]
+        # A stream makes thousands of versions; their names are fetched only if some are unknown.
+        pattern = f"{self.path}/versions/*.json"
+        if files.count_matching(self.spark, pattern) != len(self._known_versions):
+            listings = files.matching(self.spark, pattern)
+            self._known_versions = [int(PurePosixPath(path).stem) for path in listings]
+        return self._known_versions
 
     def _folders(self, as_of: int | None) -> list[str]:
         versions = [version for version in self._versions() if as_of is None or version <= as_of]

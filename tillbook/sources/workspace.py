@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import ConfigurationError
+from tillbook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,13 +37,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillbook/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a ``new_folder`` that is removed again when the Spark process ends."""
+    folder = new_folder(spark, purpose)
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
-    """Compute a table once, store it in the shared folder and read it back.
+    """Compute a table once, store it in a ``working_folder`` and read it back.
 
     This cuts lineage as ``checkpoint`` does, but later readers can also skip columns, and Spark
     learns the table's true size for choosing joins.
     """
     spark = table.sparkSession
-    path = new_folder(spark, purpose)
+    path = f"{working_folder(spark, purpose)}/table"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)

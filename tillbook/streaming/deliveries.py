@@ -1,5 +1,7 @@
 """Loading sales CSV files as they are delivered."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,7 @@ class DeliveryStream(StreamJob):
     so recognising a resent file never moves or stores its text.
     """
 
-    @property
+    @cached_property
     def log(self) -> MonthlyTable:
         return MonthlyTable(self.spark, f"{self.folder}/delivery_log", _LOG)
 

@@ -5,8 +5,8 @@ per hour of the calendar, whatever the volume.
 """
 
 import datetime
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +22,11 @@ from tillbook.sources.tables import append_batch, read_table
 from tillbook.streaming.base import StreamJob
 
 
-def _replacing(table: MonthlyTable, keys: Sequence[str]) -> Callable[[DataFrame, int], int]:
-    """A sink that puts a streaming aggregate's updated rows in place of their stored ones."""
-
-    def replace_rows(stored: DataFrame, updated: DataFrame) -> DataFrame:
-        return join_null_safe(stored, updated, keys, "left_anti").unionByName(updated)
-
-    return lambda updated, batch_id: table.merge(updated, replace_rows, batch_id)
+def _upsert(table: MonthlyTable, keys: Sequence[str], updated: DataFrame, batch_id: int) -> None:
+    """Put a streaming aggregate's updated rows in place of their stored ones."""
+    months = table.months_of(updated)
+    others = join_null_safe(table.read(months), updated, keys, "left_anti")
+    table.replace(months, others.unionByName(updated), batch_id)
 
 
 class RuleCountStream(StreamJob):
@@ -51,7 +49,7 @@ class RuleCountStream(StreamJob):
                 F.count_if(F.col("amount").isNull()).alias("null_amount"),
             )
         )
-        return self._run(counts, _replacing(self.hours, ["hour_start"]))
+        return self._run(counts, partial(_upsert, self.hours, ["hour_start"]))
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -75,7 +73,7 @@ class RegionVolumeStream(StreamJob):
             .groupBy(F.window("received_at", length, slide).start.alias("window_start"), "region")
             .agg(F.count("*").alias("n_rows"), F.sum(whole_units(F.col("quantity"))).alias("units"))
         )
-        return self._run(volumes, _replacing(self.windows, ["window_start", "region"]))
+        return self._run(volumes, partial(_upsert, self.windows, ["window_start", "region"]))
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -58,7 +58,8 @@ class StoreRevenueStream(StreamJob):
     def start(self, feed: DataFrame, stores: DataFrame, products: DataFrame) -> StreamingQuery:
         def store(cleaned: DataFrame, batch_id: int) -> None:
             changes = totals_by(enrich_sales(cleaned, stores, products), *reports.STORE_DAY)
-            self.totals.merge(changes, add_totals, batch_id)
+            months = self.totals.months_of(cleaned)
+            self.totals.replace(months, add_totals(self.totals.read(months), changes), batch_id)
 
         return self._run(clean_stream(feed), store)
 
