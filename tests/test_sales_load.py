@@ -13,7 +13,7 @@ from tillbook import cli, errors, schemas
 from tillbook.jobs import reporting, sales_load
 from tillbook.plans import chain, franchises, loading
 from tillbook.sources import database
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import SPARK_FAILURES, read_table
 
 
 @pytest.fixture(scope="module")
@@ -105,14 +105,19 @@ def test_bad_inputs_stop_a_job_before_it_writes(spark, data_dir, tmp_path, job):
     assert not output.exists()
 
 
-def test_damage_inside_a_file_stops_the_load_before_it_writes(spark, tmp_path):
+def test_damage_inside_a_file_leaves_the_stored_table_as_it_was(spark, tmp_path):
     paths = chain.input_paths(write_chain(tmp_path / "input", raw_sales=example.SALES))
+    table = tmp_path / "output" / "retail_sales"
+    sales_load.rebuild_sales_table(spark, paths, str(table))
     file = tmp_path / "input" / "raw_sales.parquet" / "part-0.parquet"
     # Damage made up for the test: the first page is overwritten, the footer left whole.
     file.write_bytes(b"PAR1" + b"\xff" * 60 + file.read_bytes()[64:])
     with pytest.raises(errors.UnreadableInputError, match="sales"):
-        sales_load.run_sales_load(spark, paths, str(tmp_path / "output"), example.LIMITS)
-    assert not (tmp_path / "output").exists()
+        sales_load.run_sales_load(spark, paths, str(table.parent), example.LIMITS)
+    with pytest.raises(SPARK_FAILURES, match="part-0.parquet"):
+        sales_load.rebuild_sales_table(spark, paths, str(table))
+    assert list(table.parent.iterdir()) == [table]
+    assert read_table(spark, str(table)).count() == 11
 
 
 def test_the_delivery_load_sets_bad_input_aside_or_stops(spark, awkward_dir, tmp_path):

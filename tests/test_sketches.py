@@ -4,8 +4,9 @@ import bisect
 
 import pytest
 
-from tests.support import duck, rows
-from tillbook.operators.sketches import AMOUNT_QUANTILES
+from tests.support import duck, frame, rows, settings
+from tillbook import schemas
+from tillbook.operators.sketches import AMOUNT_QUANTILES, amount_quantiles, frequent_products
 from tillbook.plans import estimates
 
 
@@ -68,3 +69,18 @@ def test_frequent_products(spark, data_dir):
         assert total_rows == total
         assert counts[product] >= 0.004 * total
         assert abs(estimate - counts[product]) <= 0.0005 * total
+
+
+def test_full_sketches_from_many_tasks_merge_within_their_errors(spark):
+    size = 1_000_000
+    sales = spark.range(size, numPartitions=20).selectExpr(
+        """CASE WHEN id % 200 = 0 THEN 'just enough' WHEN id % 400 = 1 THEN 'too rare'
+                WHEN id % 4 = 2 THEN 'hot' ELSE string(id) END AS product_id""",
+        "double(id) AS amount",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        listed = dict(rows(frequent_products(sales).drop("total_rows")))
+        [(_, count, *values)] = rows(amount_quantiles(sales, frame(spark, [], schemas.PRODUCTS)))
+    assert listed == pytest.approx({"just enough": 5_000, "hot": 250_000}, abs=0.0005 * size)
+    assert count == size
+    assert values == pytest.approx([p * size for p in AMOUNT_QUANTILES.values()], abs=0.001 * size)

@@ -19,7 +19,7 @@ SALES_TABLE = "retail_sales"
 def publish_reports(spark: SparkSession, table_path: str, output_dir: str) -> dict[str, DataFrame]:
     """Replace every standard report under ``output_dir`` and return them by name."""
     lines = read_table(spark, table_path)
-    by_place, by_product = _summaries(lines)
+    by_place, by_product = _summaries(lines, "region", *reports.STORE_DAY)
     builders = {
         "store_daily_revenue": partial(reports.store_daily_revenue, by_place),
         "headline_figures": partial(reports.headline_figures, by_place, by_product),
@@ -41,15 +41,15 @@ def publish_reports(spark: SparkSession, table_path: str, output_dir: str) -> di
 
 def publish_dashboard(spark: SparkSession, table_path: str, output_dir: str) -> DataFrame:
     """Replace only the dashboard's series under ``output_dir`` and return them."""
-    series = reports.dashboard_series(*_summaries(read_table(spark, table_path)))
-    return replace_table(series, f"{output_dir}/dashboard_series")
+    summaries = _summaries(read_table(spark, table_path), "region", "city", "sale_date")
+    return replace_table(reports.dashboard_series(*summaries), f"{output_dir}/dashboard_series")
 
 
-def _summaries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _summaries(lines: DataFrame, *place_keys: str) -> tuple[DataFrame, DataFrame]:
     """Reduce the lines to two small tables, so that no report has to scan them again."""
     stored = replace_tables(
         {
-            "by_place": totals_by(lines, "region", *reports.STORE_DAY),
+            "by_place": totals_by(lines, *place_keys),
             "by_product": totals_by(lines, "product_name", "category"),
         },
         working_folder(lines.sparkSession, "summaries"),

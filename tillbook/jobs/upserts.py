@@ -1,5 +1,7 @@
 """Stored sales and products that take corrections by key, in any order and any number of times."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillbook.functions.columns import nan_to_null
 from tillbook.functions.dates import parse_day, utc_day
 from tillbook.operators.changes import latest_changes, merge_latest
 from tillbook.operators.joins import absent_from
+from tillbook.session import run_together
 from tillbook.sources.monthly_table import MonthlyTable
 from tillbook.sources.workspace import materialize
 
@@ -31,25 +34,28 @@ class CorrectedSales:
         self.rows.append(unstamped, _FIRST_VERSION)
 
     def merge(self, uploads: DataFrame) -> None:
-        """Merge a batch of uploads, setting those without a full key aside in ``quarantine``.
-
-        Only the months that gain a row or hold a corrected one are rewritten. A correction may
-        change the date, so the latter are found by scanning the stored keys.
-        """
+        """Merge a batch of uploads, setting those without a full key aside in ``quarantine``."""
         uploads = nan_to_null(uploads)
         has_key = F.col("sale_id").isNotNull() & F.col("product_id").isNotNull()
-        self._set_aside(uploads.where(~has_key))
-        latest = latest_changes(uploads.where(has_key), self.KEYS, self.RECENCY)
-        changes = materialize(latest, "corrections")
-        corrected = self.rows.read().join(changes, list(self.KEYS), "left_semi")
-        months = self.rows.months_of(corrected.unionByName(changes))
-        merged = merge_latest(self.rows.read(months), changes, self.KEYS, self.RECENCY)
-        self.rows.replace(months, merged)
+        correct = partial(self._correct, uploads.where(has_key))
+        set_aside = partial(self._set_aside, uploads.where(~has_key))
+        run_together(uploads.sparkSession, [correct, set_aside])
 
     def current(self) -> DataFrame:
         """The sales, each with the ``message_id`` that last set it, or null."""
         return self.rows.read().select(*schemas.SALE_COLUMNS, "message_id")
 
+    def _correct(self, keyed: DataFrame) -> None:
+        """Rewrite only the months that gain a row or hold a corrected one.
+
+        A correction may change the date, so the latter are found by scanning the stored keys.
+        """
+        changes = materialize(latest_changes(keyed, self.KEYS, self.RECENCY), "corrections")
+        corrected = self.rows.read().join(changes, list(self.KEYS), "left_semi")
+        months = self.rows.months_of(corrected.unionByName(changes))
+        merged = merge_latest(self.rows.read(months), changes, self.KEYS, self.RECENCY)
+        self.rows.replace(months, merged)
+
     def _set_aside(self, keyless: DataFrame) -> None:
         known = self.quarantine.read(self.quarantine.months_of(keyless))
         self.quarantine.append(absent_from(keyless, known, ["message_id"]))

@@ -12,8 +12,14 @@ from tillbook.operators.joins import join_null_safe
 
 # 2**14 HyperLogLog buckets: at most 16 kB a sketch and a standard error of 0.8%.
 HLL_BUCKET_BITS = 14
+
+# About 200 kB a sketch; 99 of 100 answers are within 0.04% of their rank.
+KLL_SIZE = 8_192
+
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
+_MERGE_SHARDS = 512
+
 
 def _distinct_sketch(name: str) -> Column:
     # The sketch would skip empty text, which is an id like any other.
@@ -48,22 +54,38 @@ def distinct_counts(sales: DataFrame) -> DataFrame:
     return per_store.unionByName(chain, allowMissingColumns=True)
 
 
+def _shard() -> Column:
+    """An extra grouping key for sketches of few groups, so that they are merged in two steps.
+
+    Otherwise one task per group would have to merge a sketch from every task of the scan.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_SHARDS))
+
+
 def amount_quantiles(
-    sales: DataFrame,
-    products: DataFrame,
-    quantiles: Mapping[str, float] = AMOUNT_QUANTILES,
-    accuracy: int = 5_000,
+    sales: DataFrame, products: DataFrame, quantiles: Mapping[str, float] = AMOUNT_QUANTILES
 ) -> DataFrame:
-    """Quantiles of the amounts charged in each category, off by 1 / ``accuracy`` in rank."""
+    """Quantiles of the amounts charged in each category, from KLL sketches.
+
+    Each is an amount that occurs, within 0.1% of the wanted rank. The sketches use chance, so
+    large categories may get other such amounts on another run.
+    """
     charged = nan_to_null(sales).where(F.col("amount").isNotNull())
-    estimates = F.percentile_approx("amount", list(quantiles.values()), accuracy)
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in quantiles.items()
+    )
     return (
         join_null_safe(charged, product_categories(products), ["product_id"])
-        .groupBy("category")
+        .withColumn("shard", _shard())
+        .groupBy("category", "shard")
         .agg(
             F.count("*").alias("n_rows"),
-            *(estimates[place].alias(name) for place, name in enumerate(quantiles)),
+            F.kll_sketch_agg_double("amount", KLL_SIZE).alias("sketch"),
         )
+        .groupBy("category")
+        .agg(F.sum("n_rows").alias("n_rows"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .select("category", "n_rows", *estimates)
     )
 
 
@@ -78,11 +100,22 @@ def frequent_products(
     listed_from = min_share - error
     # A frequent-items sketch of m counters errs by at most 3.5 / m of the rows.
     counters, most_listed = int(3.5 / error), int(1 / listed_from) + 1
-    best = F.expr(f"approx_top_k(product_id, {most_listed}, {counters})")
+    best = F.expr(f"approx_top_k_estimate(sketch, {most_listed})")
     return (
         sales.where(F.col("product_id").isNotNull())
-        .agg(best.alias("best"), F.count("*").alias("total_rows"))
-        .select(F.inline("best").alias("product_id", "estimated_rows"), "total_rows")
+        .withColumn("shard", _shard())
+        .groupBy("shard")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"),
+        )
+        # Without a key Spark would also combine empty partitions, which this sketch cannot do.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("n_rows").alias("total_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        )
+        .select(F.inline(best).alias("product_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * listed_from)
     )
 

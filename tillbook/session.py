@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results never depend on these settings. The adaptive ones let Spark choose broadcasts from
 # measured sizes and split the join partitions of a best-selling product or a busy store.
 DEFAULT_SETTINGS = {
@@ -33,10 +35,20 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs locally rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over where Spark must not choose by the bytes alone."""
-    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to spread work over where Spark cannot choose by the bytes alone.
+
+    This is the session's number of shuffle partitions, or on one machine its cores if none is set.
+    """
+    chosen = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if not (chosen or spark.conf.get(SHUFFLE_PARTITIONS, None)) and on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(chosen or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import ConfigurationError
+from tillbook.session import on_one_machine
 from tillbook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
     temporary = tempfile.mkdtemp(prefix="tillbook-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

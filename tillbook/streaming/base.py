@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.session import default_settings
+from tillbook.session import SHUFFLE_PARTITIONS, default_settings, task_count
 
 # State lives on the executors' disks rather than their heaps, and each micro-batch uploads only
 # its changes to the checkpoint.
@@ -86,7 +86,8 @@ class StreamJob(ABC):
                 batch.unpersist()
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-        with default_settings(self.spark, STATE_SETTINGS):
+        partitions = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
+        with default_settings(self.spark, STATE_SETTINGS | partitions):
             return writer.trigger(**self._trigger).start(
                 checkpointLocation=f"{self.folder}/checkpoint"
             )

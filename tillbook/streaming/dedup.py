@@ -29,6 +29,7 @@ class BoundedDedupStream(StreamJob):
     """
 
     def start(self, feed: DataFrame, lateness_days: int = 30) -> StreamingQuery:
+        """Start removing resends. State grows with ``lateness_days``, not with time."""
         delay = F.datediff(utc_day("received_at"), "sale_date")
         too_late = F.coalesce(delay > lateness_days, F.lit(False))
         unique = (

@@ -28,6 +28,7 @@ class DeliveryStream(StreamJob):
         return MonthlyTable(self.spark, f"{self.folder}/delivery_log", _LOG)
 
     def start(self, deliveries: DataFrame) -> StreamingQuery:
+        """Start loading the sales files among a stream of deliveries."""
         sales_files = deliveries.where(F.col("source") == "sales")
         return self._run(sales_files.withColumn("digest", F.sha2("content", 256)), self._store)
 

@@ -39,6 +39,7 @@ class RuleCountStream(StreamJob):
         return MonthlyTable(self.spark, f"{self.folder}/hours", schema, utc_day("hour_start"))
 
     def start(self, feed: DataFrame, limits: Limits) -> StreamingQuery:
+        """Start counting. Of the ``limits``, the run date is not used."""
         rules = sales_rules(limits, today=utc_day("received_at"))
         counts = (
             nan_to_null(feed)
@@ -66,6 +67,7 @@ class RegionVolumeStream(StreamJob):
     def start(
         self, feed: DataFrame, stores: DataFrame, length: str = "24 hours", slide: str = "6 hours"
     ) -> StreamingQuery:
+        """Start counting in windows of ``length`` that open every ``slide`` from 00:00 UTC."""
         # One region per id, so that a store listed twice does not double its uploads.
         regions = stores.groupBy("store_id").agg(F.min("region").alias("region"))
         volumes = (
@@ -85,6 +87,7 @@ class LateSalesStream(StreamJob):
     TABLES = ("late_sales", "other_sales")
 
     def start(self, feed: DataFrame, allowed_days: int = 1) -> StreamingQuery:
+        """Start routing. A row is late if it comes over ``allowed_days`` after its sale date."""
         delay = F.col("delay_days")
         timing = (
             F.when(delay.isNull(), "undated")
@@ -126,6 +129,7 @@ class UploadSessionStream(StreamJob):
     def start(
         self, feed: DataFrame, gap: datetime.timedelta = datetime.timedelta(minutes=30)
     ) -> StreamingQuery:
+        """Start grouping. The ``gap`` must stay the same for the life of the folder."""
         received = F.col("received_at")
         gap_micros = gap // datetime.timedelta(microseconds=1)
         slot = F.window(received, f"{gap_micros} microseconds")

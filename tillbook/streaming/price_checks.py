@@ -63,6 +63,7 @@ class PriceCheckStream(StreamJob):
     def start(
         self, feed: DataFrame, updates: DataFrame, hours: int = 72, tolerance: float = 1.01
     ) -> StreamingQuery:
+        """Start matching. A till overcharges above ``tolerance`` times the changed price."""
         sales = nan_to_null(feed).withColumnRenamed("received_at", "at")
         changes = nan_to_null(updates).withColumnRenamed("changed_at", "at")
         priced = changes.where(~F.col("is_deleted") & (F.col("price") > 0))

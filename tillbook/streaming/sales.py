@@ -34,9 +34,11 @@ class SalesTableStream(StreamJob):
 
     @property
     def table_path(self) -> str:
+        """Where the sales table is."""
         return f"{self.folder}/{SALES_TABLE}"
 
     def start(self, feed: DataFrame, stores: DataFrame, products: DataFrame) -> StreamingQuery:
+        """Start loading the streaming ``feed``; stores and products are ordinary tables."""
         def store(cleaned: DataFrame, batch_id: int) -> None:
             append_batch(enrich_sales(cleaned, stores, products), self.table_path, batch_id)
 
@@ -56,6 +58,7 @@ class StoreRevenueStream(StreamJob):
         return MonthlyTable(self.spark, f"{self.folder}/totals", schema, F.col("sale_date"))
 
     def start(self, feed: DataFrame, stores: DataFrame, products: DataFrame) -> StreamingQuery:
+        """Start adding up the streaming ``feed``; stores and products are ordinary tables."""
         def store(cleaned: DataFrame, batch_id: int) -> None:
             changes = totals_by(enrich_sales(cleaned, stores, products), *reports.STORE_DAY)
             months = self.totals.months_of(cleaned)
@@ -87,6 +90,7 @@ class TopProductsStream(StreamJob):
         return MonthlyTable(self.spark, f"{self.folder}/lists", schema, F.col("sale_date"))
 
     def start(self, feed: DataFrame, count: int = 7) -> StreamingQuery:
+        """Start keeping ``count`` products a day. Rows without a product or date are ignored."""
         keys, units = list(self.KEYS), F.sum("units").alias("units")
 
         def store(cleaned: DataFrame, batch_id: int) -> None:
