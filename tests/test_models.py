@@ -80,6 +80,15 @@ def test_quantity_estimates_cover_the_right_rows_without_seeing_them(spark, awkw
     assert_same_rows(altered.drop("quantity"), result.drop("quantity"))
 
 
+def test_an_open_item_gets_its_usual_quantity(spark):
+    typed_prices = [(f"t{n}1", "s1", "p1", 2, None, 3**n) for n in range(8)]
+    steady = [(f"t{n}1", "s1", "p3", n, None, 3.5 * n) for n in range(1, 8)]
+    missing = [("t", "s1", product, None, None, 70) for product in ("p1", "p2", "p3")]
+    sales = frame(spark, typed_prices + steady + missing, schemas.SALES)
+    result = impute_quantities(sales, frame(spark, example.PRODUCTS, schemas.PRODUCTS))
+    assert dict(rows(result.select("product_id", "estimate"))) == {"p1": 2, "p2": 560, "p3": 20}
+
+
 def test_held_out_categories_are_mostly_right(spark, medium_dir):
     result = estimates.classify_product_category(spark, medium_dir).select("label", "predicted")
     held_out = rows(result.where("label IS NOT NULL"))
@@ -164,18 +173,27 @@ def checked_suggestions(result, sold):
     return suggested
 
 
-def test_suggestions_beat_the_most_widely_sold_products(spark, medium_dir):
+@pytest.mark.parametrize("copies", [0, 40_000])
+def test_suggestions_beat_the_most_widely_sold_products(spark, medium_dir, copies):
     sold = assortments(medium_dir, "< '2026-01-01'")
     later = assortments(medium_dir, ">= '2026-01-01'")
-    result = rows(estimates.recommend_store_products(spark, medium_dir))
+    flooder = max(sold, key=lambda store: len(sold[store]))
+    flood = [("t", flooder, min(sold[flooder]), 1, "2025-01-01", 1)] * copies
+    sales = chain.table(spark, medium_dir, "raw_sales").union(frame(spark, flood, schemas.SALES))
+
+    result = rows(recommendations.recommend_products(sales, day("2026-01-01")))
     suggested = checked_suggestions(result, sold)
     stores_selling = Counter(product for products in sold.values() for product in products)
     popular = sorted(stores_selling, key=lambda product: (-stores_selling[product], product))
     obvious = {store: set([p for p in popular if p not in sold[store]][:10]) for store in sold}
     hits = sum(len(suggested[store] & later[store]) for store in sold)
     assert hits > 1.1 * sum(len(obvious[store] & later[store]) for store in sold)
+
+
+def test_suggestions_do_not_depend_on_the_layout(spark, medium_dir):
+    result = sorted(rows(estimates.recommend_store_products(spark, medium_dir)))
     with settings(spark, OTHER_LAYOUT):
-        assert sorted(rows(estimates.recommend_store_products(spark, medium_dir))) == sorted(result)
+        assert sorted(rows(estimates.recommend_store_products(spark, medium_dir))) == result
 
 
 def test_a_store_that_sells_nearly_everything_gets_what_is_left(spark):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.robust import grid_median
+from tillbook.functions.robust import grid_median, grid_spread
 from tillbook.models.holdout import is_held_out
 from tillbook.operators.catalog import list_prices
 from tillbook.operators.cleaning import distinct_rows
@@ -11,6 +11,9 @@ from tillbook.operators.joins import join_null_safe
 
 _ESTIMATE_RANGE = (1e-6, 1e12)
 
+# Above this spread of its log unit price, a product is an open item with a price typed per sale.
+_OPEN_PRICE_SPREAD = 0.5
+
 
 def impute_quantities(
     sales: DataFrame, products: DataFrame, piece_share: float = 0.9
@@ -19,7 +22,8 @@ def impute_quantities(
 
     The estimate is the amount over the product's median unit price at the till, which reflects
     usual discounts; a product without training rows falls back on its list price. It is rounded
-    for products that sell in whole pieces in more than ``piece_share`` of their rows.
+    for products that sell in whole pieces in more than ``piece_share`` of their rows. The amount
+    says little about an open item, which gets its median quantity instead.
     """
     quantity, amount = F.col("quantity"), F.col("amount")
     rows = distinct_rows(sales).where((amount > 0) & F.col("product_id").isNotNull())
@@ -28,11 +32,14 @@ def impute_quantities(
         .groupBy("product_id")
         .agg(
             F.exp(grid_median(F.log(amount / quantity))).alias("unit_price"),
+            (grid_spread(F.log(amount / quantity)) > _OPEN_PRICE_SPREAD).alias("is_open_item"),
+            F.exp(grid_median(F.log(quantity))).alias("usual_quantity"),
             (F.count_if(quantity == F.rint(quantity)) / F.count("*")).alias("whole_share"),
         )
     )
     priced = list_prices(products).where(F.col("list_price") > 0)
-    units = amount / F.coalesce("unit_price", "list_price")
+    paid_for = F.try_divide(amount, F.coalesce("unit_price", "list_price"))
+    units = F.when(F.col("is_open_item"), F.col("usual_quantity")).otherwise(paid_for)
     pieces = F.greatest(F.rint(units), F.lit(1))
     estimate = F.when(F.col("whole_share") > piece_share, pieces).otherwise(units)
     smallest, largest = map(F.lit, _ESTIMATE_RANGE)

@@ -35,7 +35,7 @@ def recommend_products(
     before: datetime.date,
     count: int = 10,
     groups: int = 12,
-    iterations: int = 3,
+    iterations: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """For each store, the ``count`` most promising products it did not sell ``before`` a day.
@@ -44,13 +44,15 @@ def recommend_products(
     """
     keys = ["store_id", "product_id"]
     training = sales.where(parse_day(F.col("sale_date")) < before).dropna(subset=keys)
-    sold = materialize(training.groupBy(*keys).agg(F.count("*").alias("n_rows")), "assortments")
+    # On a logarithmic scale, one row sent a million times cannot drown out all other sales.
+    weight = F.rint(10 * (1 + F.log2(F.count("*")))).alias("weight")
+    sold = materialize(training.groupBy(*keys).agg(weight), "assortments")
     draws = F.array(*(random_key(seed + group, ["store_id"]) / 2.0**63 for group in range(groups)))
     stores = _with_memberships(sold, draws)
     for _ in range(iterations):
         stores = _refit(sold, stores, groups)
 
-    sellers = _group_totals(groups, F.lit(1)).alias("sellers")
+    sellers = _group_totals(groups, "1").alias("sellers")
     scored = (
         join_null_safe(sold, stores, ["store_id"])
         .groupBy("product_id")
@@ -84,29 +86,30 @@ def best_unsold(sold: DataFrame, peers: DataFrame, ranking: DataFrame, count: in
     return top_rows_per_group(offered, ["store_id"], [rank], count)
 
 
-def _group_totals(groups: int, weight: Column) -> Column:
+def _sums_per_group(groups: int, term: str) -> Column:
+    """An aggregate: an array of the sums of a SQL term, with each group's number as ``{group}``."""
+    return F.array(*(F.expr(f"sum({term.format(group=group)})") for group in range(groups)))
+
+
+def _group_totals(groups: int, weight: str) -> Column:
     """An aggregate: for each group, the sum of ``weight`` times the store's membership."""
-    memberships = (F.col("member")[group] + _BACKGROUND_MEMBERSHIP for group in range(groups))
-    return F.array(*(F.sum(membership * weight) for membership in memberships))
+    return _sums_per_group(groups, f"(member[{{group}}] + {_BACKGROUND_MEMBERSHIP}) * {weight}")
 
 
 def _refit(sold: DataFrame, stores: DataFrame, groups: int) -> DataFrame:
     """One step of expectation-maximisation: how well each group explains each store's sales."""
-    n_rows = F.col("n_rows")
-    group_rows = stores.agg(_group_totals(groups, F.col("store_rows"))).scalar()
+    wholes = stores.agg(_group_totals(groups, "store_weight")).scalar()
     points = F.zip_with(
-        "product_rows",
-        "group_rows",
-        lambda part, whole: F.rint(F.log(part / whole) * _POINTS_PER_LOG_UNIT),
+        "parts", "wholes", lambda part, whole: F.rint(F.log(part / whole) * _POINTS_PER_LOG_UNIT)
     )
     likelihoods = (
         join_null_safe(sold, stores, ["store_id"])
         .groupBy("product_id")
-        .agg(_group_totals(groups, n_rows).alias("product_rows"))
-        .select("*", group_rows.alias("group_rows"))
+        .agg(_group_totals(groups, "weight").alias("parts"))
+        .select("*", wholes.alias("wholes"))
         .select("product_id", points.alias("points"))
     )
-    fits = F.array(*(F.sum(F.col("points")[group] * n_rows) for group in range(groups)))
+    fits = _sums_per_group(groups, "points[{group}] * weight")
     return _with_memberships(join_null_safe(sold, likelihoods, ["product_id"]), fits)
 
 
@@ -125,9 +128,9 @@ def _with_memberships(sold: DataFrame, fits: Column) -> DataFrame:
     per_weight = _FULL_MEMBERSHIP / (mean("weights") * F.size("weights"))
     stores = (
         sold.groupBy("store_id")
-        .agg(F.sum("n_rows").alias("store_rows"), fits.alias("fits"))
+        .agg(F.sum("weight").alias("store_weight"), fits.alias("fits"))
         .withColumn("fits", F.transform("fits", lambda fit: fit - mean("fits")))
         .withColumn("weights", F.transform("fits", lambda fit: F.exp(fit * scale)))
         .withColumn("member", F.transform("weights", lambda weight: F.rint(weight * per_weight)))
     )
-    return materialize(stores.select("store_id", "store_rows", "member"), "peers")
+    return materialize(stores.select("store_id", "store_weight", "member"), "peers")
