@@ -6,13 +6,18 @@ WITH RECURSIVE names AS (
     FROM (FROM products UNION ALL BY NAME FROM product_updates)
     WHERE product_id IS NOT NULL
 ),
-links AS (
-    SELECT DISTINCT a.product_id AS here, b.product_id AS there
-    FROM names a JOIN names b USING (name)
+spokes AS (
+    SELECT product_id, min(product_id) OVER (PARTITION BY name) AS hub
+    FROM names
+    WHERE name IS NOT NULL
 ),
-reached(product_id, other) AS (
-    SELECT product_id, product_id FROM names
+links(here, there) AS (FROM spokes UNION SELECT hub, product_id FROM spokes),
+-- A group's smallest id has no smaller neighbour, so only such ids need to be followed outwards.
+reached(origin, product_id) AS (
+    SELECT product_id, product_id FROM names ANTI JOIN links ON product_id = here AND there < here
     UNION
-    SELECT product_id, there FROM reached JOIN links ON other = here
+    SELECT origin, there FROM reached JOIN links ON product_id = here AND there > origin
 )
-SELECT product_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY product_id
+SELECT product_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached
+GROUP BY product_id
