@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.simhash import HammingIndex, WindowHasher
+from tillbook.llm.simhash import HammingIndex, window_fingerprints
 from tillbook.llm.tasks import Columns, per_text, store, text_of
 from tillbook.llm.words import Units, shingles
 
 _MAX_WEIGHT = 32
-_WINDOWS_AT_ONCE = 1 << 14
+_WINDOWS_AT_ONCE = 1 << 15
 _LEAKS = "leaks array<struct<item_id: long, first_word: long, similarity: double>>"
 
 
@@ -103,7 +103,7 @@ class _Matcher:
         for item in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[item], bounds[item + 1])
             size = _window_size(own.stop - own.start)
-            prints = WindowHasher(hashes[own], weights[own], size).fingerprints(size)
+            prints = window_fingerprints(hashes[own], weights[own], [size])[size]
             for offset in {0, len(prints) // 2, len(prints) - 1}:
                 entries[size].append((prints[offset], item, offset))
         indexes = {}
@@ -133,9 +133,9 @@ class _Matcher:
         longest = max(self._indexes, default=1)
         for first in range(0, len(found.hashes), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE + longest - 1)
-            hasher = WindowHasher(found.hashes[part], found.lengths[part], longest)
+            prints = window_fingerprints(found.hashes[part], found.lengths[part], self._indexes)
             for size, (index, items, offsets) in self._indexes.items():
-                starts, entries = index.search(hasher.fingerprints(size)[:_WINDOWS_AT_ONCE])
+                starts, entries = index.search(prints[size][:_WINDOWS_AT_ONCE])
                 starts += first
                 rows = found.bounds.searchsorted(starts, "right") - 1
                 inside = starts + size <= found.bounds[rows + 1]
@@ -156,7 +156,7 @@ def _window_size(length: int) -> int:
 
 def _bag(found: Units, first: int, last: int) -> Counter:
     """The total weight of each shingle in a window."""
-    bag = Counter()
-    for shingle, weight in zip(found.hashes[first:last].tolist(), found.lengths[first:last].tolist()):
+    bag, window = Counter(), slice(first, last)
+    for shingle, weight in zip(found.hashes[window].tolist(), found.lengths[window].tolist()):
         bag[shingle] += weight
     return bag

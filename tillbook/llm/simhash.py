@@ -1,31 +1,39 @@
 """SimHash fingerprints of sliding windows, and a multi-index search for nearby fingerprints."""
 
+from collections.abc import Collection
+
 import numpy as np
 
 from tillbook.llm.arrays import bounds_of, ranges
 
 BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
+_WINDOWS_IN_CACHE = 2048
 
 
-class WindowHasher:
-    """64-bit SimHash (Charikar, 2002) of any window of a sequence of weighted hashes.
+def window_fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, sizes: Collection[int]
+) -> dict[int, np.ndarray]:
+    """For each size, the 64-bit SimHash (Charikar, 2002) of the window at each start where it fits.
 
     Each hash votes on every bit with its weight. Running totals of the votes make the cost of a
-    window independent of its size. They may wrap around, since only their differences are used.
+    window independent of its size. Votes are raised so that none is negative, which lets one 64-bit
+    addition serve several bits: what spills over between them cancels out in a window's difference.
     """
-
-    def __init__(self, hashes: np.ndarray, weights: np.ndarray, longest_window: int) -> None:
-        narrow = longest_window * int(weights.max(initial=0)) <= np.iinfo(np.int16).max
-        kind = np.int16 if narrow else np.int32
-        bits = np.unpackbits(hashes.view(np.uint8)).view(np.int8).reshape(-1, 64)
-        votes = (2 * bits - 1) * weights.astype(kind)[:, None]
-        self._totals = np.zeros((len(hashes) + 1, 64), kind)
-        np.cumsum(votes, axis=0, dtype=kind, out=self._totals[1:])
-
-    def fingerprints(self, size: int) -> np.ndarray:
-        """The fingerprint of the window of this size at each start where it fits."""
-        return np.packbits(self._totals[size:] - self._totals[:-size] > 0).view(np.uint64)
+    neutral, longest = int(weights.max()), max(sizes, default=1)
+    kind = np.uint16 if 2 * neutral * longest < 1 << 16 else np.uint32
+    weights, found = weights.astype(kind)[:, None], {size: [] for size in sizes}
+    for first in range(0, len(hashes), _WINDOWS_IN_CACHE):
+        part = slice(first, first + _WINDOWS_IN_CACHE + longest - 1)
+        votes = np.unpackbits(hashes[part].view(np.uint8)).astype(kind).reshape(-1, 64)
+        votes *= 2 * weights[part]
+        votes += neutral - weights[part]
+        totals = np.zeros((len(votes) + 1, 64), kind).view(np.uint64)
+        np.cumsum(votes.view(np.uint64), axis=0, out=totals[1:])
+        for size, prints in found.items():
+            ayes = (totals[size:] - totals[:-size]).view(kind) > neutral * size
+            prints.append(np.packbits(ayes[:_WINDOWS_IN_CACHE]).view(np.uint64))
+    return {size: np.concatenate(prints) for size, prints in found.items()}
 
 
 class HammingIndex:
