@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.language import identify_languages, learn_languages
 from tillbook.llm.licenses import scan_licenses
+from tillbook.llm.main_text import extract_main_text, lay_out_labelled_pages, train_extractor
 from tillbook.llm.near_duplicates import near_duplicate_classes
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.repeated_passages import find_repeated_passages
@@ -44,6 +45,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(corpus_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without the menus, adverts, notices and comments around it."""
+    pages = corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(lay_out_labelled_pages(pages)))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of a document, with its place in a training sequence of 4,096 tokens."""
     return packing_report(corpus_table(spark, data_dir, "documents"))
