@@ -1,6 +1,7 @@
 """MinHash bands that propose similar texts, and the exact Jaccard similarity that checks them."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,6 +75,26 @@ def jaccard(left: Units, right: Units) -> np.ndarray:
     return shared / np.maximum(left_sizes[:, None] + right_sizes - shared, 1)
 
 
+def majority_set(found: Units) -> np.ndarray:
+    """The shingles that more than half of the texts hold."""
+    sets = _sets(found)
+    hashes, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return hashes[2 * holders > len(sets)]
+
+
+def similarity_to_sets(found: Units, others: Iterable[np.ndarray]) -> np.ndarray:
+    """The similarity of each text's full shingle set to one other set of its own."""
+    similarities = []
+    for own, other in zip(_sets(found), others):
+        shared = len(np.intersect1d(own, other, assume_unique=True))
+        similarities.append(shared / max(len(own) + len(other) - shared, 1))
+    return np.array(similarities)
+
+
+def _sets(found: Units) -> list[np.ndarray]:
+    return [np.unique(hashes) for hashes in np.split(found.hashes, found.bounds[1:-1])]
+
+
 def _postings(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of shingle and text, sorted by shingle."""
     pairs = np.sort(codes << 32 | owners(bounds))

@@ -3,13 +3,16 @@
 1. Equal texts collapse into one, so exact copies cost nothing further.
 2. MinHash band hashes are shuffled without their texts. The first text of a bucket leads it.
 3. Buckets with the same leader form one group, so a text travels to a few groups rather than to
-   every band. A large group is cut into blocks, and each two blocks meet in a task of their own.
-4. There, texts that share a band are compared on their full n-gram sets. Pairs never become rows:
-   a task returns each text's number of links and one edge of a spanning forest.
-5. Connected components of those edges are the classes.
-
-Memory per task is bounded at any group size. The arithmetic is quadratic in the number of
-*different* texts in one bucket, since each of their links is checked and counted.
+   every band.
+4. A large group has a core: the texts within half the allowed distance of its typical n-gram set.
+   Jaccard distance is a metric, so all of those are linked, and they are counted, not compared.
+5. Groups are cut into blocks, and each two that are not both of the core meet in a task. There,
+   texts that share a band are compared on their full n-gram sets. Pairs never become rows: a task
+   returns each text's number of links and one edge of a spanning forest.
+6. Connected components of those edges are the classes.
+
+Memory per task is bounded at any group size. The arithmetic of a group grows with its size times
+its number of texts outside the core, since every link of those is checked and counted.
 """
 
 from dataclasses import dataclass
@@ -22,20 +25,24 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_zero
 from tillbook.llm.arrays import bounds_of
-from tillbook.llm.minhash import Banding, jaccard
+from tillbook.llm.minhash import Banding, jaccard, majority_set, similarity_to_sets
 from tillbook.llm.tasks import Columns, per_text, store, text_of
 from tillbook.llm.words import shingles
 from tillbook.operators.graph import connected_components
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import join_null_safe, stack
+from tillbook.operators.ordering import top_rows_per_group
 from tillbook.session import task_count
 
+# So many texts of a large group vote on its typical n-gram set. Any set gives right results.
+_VOTERS = 9
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """What counts as a link, and how the work is cut.
 
     ``recall`` is the probability of finding a pair that lies exactly on the threshold; closer pairs
-    are found more surely. The block sizes bound a task's memory and never change the result.
+    are found more surely. The block sizes bound a task's memory and never cost a link.
     """
 
     shingle_words: int = 5
@@ -101,7 +108,6 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]
         "doc_id",
         F.monotonically_increasing_id().alias("row_number"),
         _digest().alias("digest"),
-        F.octet_length(text_of()).alias("size"),
         sketch(text_of())["keys"].alias("keys"),
     )
     rows = store(rows, "band-keys")
@@ -109,11 +115,13 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]
         F.min("row_number").alias("node"),
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
-        F.first("size").alias("size"),
         F.first("keys").alias("keys"),
     )
     texts = store(texts, "distinct-texts")
-    links = store(_verify(docs, _group_members(texts, join), join), "links")
+    candidates = store(_candidates(docs, texts, join), "candidates")
+    cores = store(_cores(candidates, join), "cores")
+    compared = _verify(candidates.join(cores.drop("copies"), "node", "left"), join)
+    links = store(stack([compared, _link_cores(cores)]), "links")
 
     roots = connected_components(links.select("node", "joined_to"))
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -132,8 +140,8 @@ def _band_keys(shingle_words: int, banding: Banding, texts: pa.Array) -> Columns
     return {"keys": pa.ListArray.from_arrays(bounds, banding.keys(found).ravel())}
 
 
-def _group_members(texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """A row for each text and ``group`` it is in, with the group's number of ``blocks``.
+def _candidates(docs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each text that shares a bucket, with its ``groups`` and the ``room`` it takes in a block.
 
     ``leaders`` names the leader of the text's bucket in each band, which identifies the bucket.
     """
@@ -150,37 +158,91 @@ def _group_members(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     bands = F.sequence(F.lit(0), F.lit(join.banding.bands - 1))
     leaders = F.transform(bands, lambda band: F.coalesce(F.try_element_at("seats", band), "node"))
-    members = seats.join(texts, "node").select(
+    size = F.least(F.octet_length("row.text"), F.lit(join.block_bytes))
+    seated = seats.join(texts, "node").withColumn("row_key", _row_key(F.col("digest")))
+    return seated.join(_keyed_rows(docs.select("doc_id", "text")), "row_key").select(
         "node",
         "copies",
-        "size",
-        _row_key(F.col("digest")).alias("row_key"),
+        "digest",
         leaders.alias("leaders"),
-        F.explode(F.array_distinct(F.map_values("seats"))).alias("group"),
+        F.array_distinct(F.map_values("seats")).alias("groups"),
+        F.greatest(size, F.lit(-(-join.block_bytes // join.block_texts))).alias("room"),
+        text_of("row.text").alias("text"),
+    )
+
+
+def _cores(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The texts that lie in the ``core`` of their largest group, if that exceeds one block."""
+    members = candidates.select("node", "room", F.explode("groups").alias("core"))
+    totals = members.groupBy("core").agg(F.sum("room").alias("total"))
+    homes = (
+        join_null_safe(members, totals.where(F.col("total") > join.block_bytes), ["core"], "inner")
+        .groupBy("node")
+        .agg(F.max_by("core", F.struct("total", "core")).alias("core"))
+    )
+    at_home = candidates.join(store(homes, "largest-groups"), "node")
+    centres = (
+        top_rows_per_group(at_home, ["core"], [F.col("digest")], _VOTERS)
+        .select("core", "text")
+        .groupBy("core")
+        .applyInArrow(lambda voters: _centre(voters, join), "core long, centre binary")
     )
-    members = store(members, "group-members")
+    measure = per_text(candidates.sparkSession, partial(_near_centre, join), "near boolean")
+    measured = at_home.join(store(centres, "centres"), "core")
+    return measured.where(measure("text", "centre")["near"]).select("node", "core", "copies")
 
-    share = F.least(F.col("size") / join.block_bytes, F.lit(1.0))
-    needed = F.greatest(F.sum(share), F.count("*") / join.block_texts)
-    blocks = store(members.groupBy("group").agg(F.ceil(needed).alias("blocks")), "group-blocks")
-    return members.join(blocks, "group")
 
+def _centre(voters: pa.Table, join: JaccardJoin) -> pa.Table:
+    typical = majority_set(shingles(voters["text"], join.shingle_words))
+    return pa.table({"core": voters["core"][:1], "centre": [typical.tobytes()]})
 
-def _verify(docs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Bring the texts of each two blocks of a group together and link them there."""
-    placed = members.join(_keyed_rows(docs.select("doc_id", "text")), "row_key").select(
-        "group",
-        "node",
-        "copies",
-        "leaders",
-        text_of("row.text").alias("text"),
-        F.pmod(F.xxhash64("row_key"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+
+def _near_centre(join: JaccardJoin, texts: pa.Array, centres: pa.Array) -> Columns:
+    sets = (np.frombuffer(centre.as_buffer(), np.uint64) for centre in centres)
+    similarities = similarity_to_sets(shingles(texts, join.shingle_words), sets)
+    return {"near": similarities > (1 + join.threshold) / 2}
+
+
+def _link_cores(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(
+        F.min("node").alias("joined_to"), F.sum("copies").alias("rows")
+    )
+    partners = (F.col("rows") - F.col("copies")).alias("partners")
+    return join_null_safe(cores, totals, ["core"]).select("node", "joined_to", partners)
+
+
+def _blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """For each group, its ``main_core``, and how many blocks that and the other texts fill."""
+    core_room = F.when(F.col("core").isNotNull(), F.col("room"))
+    inner = or_zero(F.max(core_room))
+    return (
+        members.groupBy("group", "core")
+        .agg(F.sum("room").alias("room"))
+        .groupBy("group")
+        .agg(
+            F.max_by("core", core_room).alias("main_core"),
+            F.ceil(inner / join.block_bytes).alias("inner"),
+            F.ceil((F.sum("room") - inner) / join.block_bytes).alias("outer"),
+        )
+    )
+
+
+def _verify(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Bring each outer block of a group together with every block, and link their texts there."""
+    members = candidates.withColumn("group", F.explode("groups"))
+    in_core, inner, outer = F.col("core") == F.col("main_core"), F.col("inner"), F.col("outer")
+    spread = F.xxhash64("digest")
+    block = F.when(in_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    meets = F.when(in_core, outer).otherwise(outer + inner)
+    placed = members.join(store(_blocks(members, join), "group-blocks"), "group").select(
+        *("group", "node", "core", "copies", "leaders", "text"),
+        block.alias("block"),
+        F.explode(F.when(meets > 0, F.sequence(F.lit(0), meets - 1))).alias("other"),
     )
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return (
         placed.withColumns(tile)
-        .repartition(task_count(docs.sparkSession), "group", *tile)
+        .repartition(task_count(candidates.sparkSession), "group", *tile)
         .groupBy("group", *tile)
         .applyInArrow(
             lambda texts: _link_blocks(texts, join), "node long, joined_to long, partners long"
@@ -198,6 +260,8 @@ def _link_blocks(tile: pa.Table, join: JaccardJoin) -> pa.Table:
     shared_bands = leaders[left, None] == leaders[None, right]
     first_leader = np.take_along_axis(leaders[left], shared_bands.argmax(axis=2), axis=1)
     linked = shared_bands.any(axis=2) & (first_leader == group)
+    cores = tile["core"].fill_null(-1).to_numpy()
+    linked &= (cores[left, None] != cores[right]) | (cores[right] < 0)
     if low == high:
         linked = np.triu(linked, 1)
     if linked.any():
