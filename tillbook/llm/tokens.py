@@ -26,7 +26,6 @@ _MEMORY_BYTES = 1 << 25
 
 # UTF-8 lead bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), _SPACE_LEADS)
 
 _PROBE = "It's one of the  2024 tests, isn't it?\nYes.\n\n  (Ça va) \n end of the line "
 
@@ -75,6 +74,10 @@ class _WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # White space before a special token ends a stretch of text, and is encoded as one run.
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        not_words = [*_SPACE_LEADS, *(token.content.encode()[0] for token in special)]
+        self._begins_word = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), not_words)
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -89,7 +92,7 @@ class _WordEncoder:
         is_cut = np.zeros(len(content) + 1, bool)
         if by_word:
             gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-            is_cut[gaps] = _BEGINS_WORD[content[gaps + 1]]
+            is_cut[gaps] = self._begins_word[content[gaps + 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(binary_array(content, cuts))
