@@ -82,10 +82,9 @@ def pack_documents(
     order = [F.col(name) for name in ("steps", "doc_id", "start", "doc_tokens", "piece_id")]
     ranked = number_rows(sized, order, "rank")
     in_slot = F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
+    number = F.col("first_sequence") + (F.col("rank") - F.col("first_rank")) % F.col("repeats")
     placed = ranked.join(F.broadcast(slots), "steps").where(in_slot)
-    placed = placed.withColumn(
-        "sequence_id", F.col("first_sequence") + (F.col("rank") - F.col("first_rank")) % F.col("repeats")
-    )
+    placed = placed.withColumn("sequence_id", number)
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
     places = placed.select("piece_id", "sequence_id", (filled - F.col("length")).alias("offset"))
     return Packing(pieces, places, window)
@@ -118,7 +117,8 @@ def _slots(spark: SparkSession, recipes: list[Recipe], histogram: np.ndarray) ->
         for steps, count in pieces.items():
             first_rank = shorter[steps] + taken[steps] + 1
             taken[steps] += count * repeats
-            slots.append((steps, first_rank, shorter[steps] + taken[steps], first_sequence, repeats))
+            last_rank = shorter[steps] + taken[steps]
+            slots.append((steps, first_rank, last_rank, first_sequence, repeats))
         first_sequence += repeats
     names = ["steps", "first_rank", "last_rank", "first_sequence", "repeats"]
     columns = np.array(slots, np.int64).reshape(-1, len(names)).T
