@@ -223,6 +223,24 @@ def test_planted_errors_score_high_and_little_else_does(spark, medium_dir):
     assert len(flagged) - caught < 0.005 * sales.count()
 
 
+def test_every_sale_is_scored_even_without_a_sound_quantity_or_amount(spark, medium_dir):
+    sales, products, stores = chain.tables(spark, medium_dir, "raw_sales", "products", "stores")
+    common = sales.groupBy("product_id").count().orderBy("count").tail(1)[0].product_id
+    faults = [
+        (common, 900, 0, "not_charged"),
+        (common, 1, -400_000, "negative_amount"),
+        (common, 0, 400_000, "charged_without_quantity"),
+        (common, None, 400_000, "charged_without_quantity"),
+        (None, 9000, None, "not_charged"),
+    ]
+    planted = [("odd", None, product, units, None, paid) for product, units, paid, _ in faults]
+    scored = unusual_sales.score_sales(sales.union(frame(spark, planted, schemas.SALES)), products)
+    distinct = len(duck(medium_dir, "SELECT DISTINCT * FROM {{sales}}"))
+    assert scored.where("score >= 0 AND NOT isnan(score)").count() == distinct + len(planted)
+    review = unusual_sales.sales_to_review(scored, stores, example.LIMITS).where("sale_id = 'odd'")
+    assert_same_rows(review.select("product_id", "quantity", "amount", "reason"), faults)
+
+
 def test_a_store_is_judged_by_its_own_habits(spark):
     retail = [(f"r{number}", "s1", "p1", 1, None, 10) for number in range(100)]
     wholesale = [(f"w{number}", "s2", "p1", 100, None, 1000) for number in range(20)]

@@ -31,13 +31,13 @@ def test_a_shuffle_is_unrelated_to_the_values(spark, small_dir):
         assert abs(shuffled["position"].corr(shuffled[name].rank())) < 0.05
 
 
-def test_very_many_copies_are_scattered_in_runs(spark):
-    values = [("hot",)] * 1003 + [(str(number),) for number in range(2000)]
-    shuffled = rows(sampling.seeded_shuffle(frame(spark, values, "value string"), max_runs=200))
-    assert sorted(position for position, _ in shuffled) == list(range(1, 3004))
-    thirds = Counter((position - 1) // 1001 for position, value in shuffled if value == "hot")
-    assert thirds.total() == 1003
-    assert min(thirds[third] for third in range(3)) > 250
+def test_very_many_copies_are_scattered_one_by_one(spark):
+    table = spark.range(600_000).selectExpr("if(id % 2 = 0, -1, id) AS value")
+    shuffled = sampling.seeded_shuffle(table).toArrow().sort_by("position")
+    assert shuffled["position"].to_pylist() == list(range(1, 600_001))
+    hot = shuffled["value"].to_numpy() == -1
+    assert hot.sum() == 300_000
+    assert (hot[1:-1] & ~hot[:-2] & ~hot[2:]).sum() == pytest.approx(300_000 / 4, rel=0.02)
 
 
 def test_a_sample_takes_twenty_distinct_rows_or_all(spark, awkward_dir, sales):

@@ -8,6 +8,7 @@ from tillbook.models.holdout import is_held_out
 from tillbook.operators.catalog import list_prices
 from tillbook.operators.cleaning import distinct_rows
 from tillbook.operators.joins import join_null_safe
+from tillbook.sources.workspace import materialize
 
 _ESTIMATE_RANGE = (1e-6, 1e12)
 
@@ -26,7 +27,8 @@ def impute_quantities(
     says little about an open item, which gets its median quantity instead.
     """
     quantity, amount = F.col("quantity"), F.col("amount")
-    rows = distinct_rows(sales).where((amount > 0) & F.col("product_id").isNotNull())
+    charged = distinct_rows(sales).where((amount > 0) & F.col("product_id").isNotNull())
+    rows = materialize(charged, "distinct-sales")
     learned = (
         rows.where((quantity > 0) & ~is_held_out("sale_id"))
         .groupBy("product_id")

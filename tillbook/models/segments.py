@@ -24,10 +24,11 @@ def category_profiles(sales: DataFrame, products: DataFrame, min_rows: int = 20)
     categories = product_categories(tidied).where(F.col("category").isNotNull())
     n_rows = F.col("n_rows")
     identified = sales.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+    counted = identified.groupBy("store_id", "product_id").count()
     return (
-        join_null_safe(identified, categories, ["product_id"], "inner")
+        join_null_safe(counted, categories, ["product_id"], "inner")
         .groupBy("store_id", "category")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("store_id")
         .agg(
             F.sum("count").alias("n_rows"),

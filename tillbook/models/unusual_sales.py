@@ -7,6 +7,7 @@ or two hundred televisions on one receipt.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import or_zero
 from tillbook.functions.robust import grid_median, grid_spread
 from tillbook.operators.catalog import list_prices
 from tillbook.operators.cleaning import distinct_rows
@@ -14,8 +15,8 @@ from tillbook.operators.joins import join_null_safe
 from tillbook.operators.validation import Limits
 from tillbook.sources.workspace import materialize
 
-# A product or store with fewer rows has no habits of its own yet.
-MIN_HISTORY = 10
+# What is assumed of a product or store counts as much as this many rows of its own history.
+PRIOR_ROWS = 4
 
 # Least spreads, as logarithms: a steady product must not make every discount look suspicious.
 MIN_PRICE_SPREAD = 0.2
@@ -23,32 +24,43 @@ MIN_QUANTITY_SPREAD = 0.75
 
 
 def score_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The distinct sales with positive quantity and amount, with a ``score`` and its ``reason``.
+    """Every distinct sale with a ``score`` and its ``reason``.
 
     The score is how many spreads the unit price lies from, or the quantity above, the product's
-    usual one, after allowing for the store's own price level and order size.
+    usual one, after allowing for the store's own price level and order size. What is usual is
+    learned from the sales with a positive quantity and amount. The others are scored by their
+    size, whatever its sign, and without a quantity by the units that their amount would buy.
     """
     quantity, amount = F.col("quantity"), F.col("amount")
-    scorable = (quantity > 0) & (amount > 0) & F.col("product_id").isNotNull()
-    rows = materialize(distinct_rows(sales).where(scorable), "distinct-sales").withColumns(
-        {"log_price": F.log(amount / quantity), "log_quantity": F.log(quantity)}
+    log_quantity, log_amount = F.log(F.abs(quantity)), F.log(F.abs(amount))
+    rows = materialize(distinct_rows(sales), "distinct-sales").withColumns(
+        {
+            "log_price": log_amount - log_quantity,
+            "log_quantity": log_quantity,
+            "is_sound": (quantity > 0) & (amount > 0),
+        }
     )
-    by_product = rows.join(materialize(_product_norms(rows, products), "norms"), "product_id")
-    price_gap = F.col("log_price") - F.col("price_norm")
-    quantity_gap = F.col("log_quantity") - F.col("quantity_norm")
-    habits = by_product.groupBy("store_id").agg(
-        _given_history(grid_median(price_gap)).otherwise(0).alias("price_habit"),
-        _given_history(grid_median(quantity_gap)).otherwise(0).alias("quantity_habit"),
+    norms = materialize(_product_norms(rows, products), "norms")
+    by_product = join_null_safe(rows, norms, ["product_id"])
+    habits = by_product.groupBy("store_id").agg(_habit("price"), _habit("quantity"))
+    usual_price = F.col("price_norm") + F.col("price_habit")
+    usual_quantity = F.col("quantity_norm") + F.col("quantity_habit")
+    price_score = or_zero((F.col("log_price") - usual_price) / F.col("price_spread"))
+    log_units = F.coalesce(log_quantity, log_amount - usual_price)
+    quantity_score = or_zero((log_units - usual_quantity) / F.col("quantity_spread"))
+    reason = (
+        F.when(amount < 0, "negative_amount")
+        .when(or_zero(amount) == 0, "not_charged")
+        .when(or_zero(quantity) <= 0, "charged_without_quantity")
+        .when(quantity_score > F.abs(price_score), "quantity_high")
+        .when(price_score > 0, "price_high")
+        .otherwise("price_low")
     )
-    price_score = (price_gap - F.col("price_habit")) / F.col("price_spread")
-    quantity_score = (quantity_gap - F.col("quantity_habit")) / F.col("quantity_spread")
-    price_reason = F.when(price_score > 0, "price_high").otherwise("price_low")
-    reason = F.when(F.abs(price_score) >= quantity_score, price_reason).otherwise("quantity_high")
     return join_null_safe(by_product, materialize(habits, "habits"), ["store_id"]).select(
         *sales.columns,
-        F.exp(F.col("price_norm") + F.col("price_habit")).alias("usual_price"),
-        F.exp(F.col("quantity_norm") + F.col("quantity_habit")).alias("usual_quantity"),
-        F.greatest(F.abs(price_score), quantity_score, F.lit(0)).alias("score"),
+        F.exp(usual_price).alias("usual_price"),
+        F.exp(usual_quantity).alias("usual_quantity"),
+        F.greatest(F.abs(price_score), quantity_score).alias("score"),
         reason.alias("reason"),
     )
 
@@ -57,28 +69,52 @@ def sales_to_review(
     scored: DataFrame, stores: DataFrame, limits: Limits, threshold: float = 4
 ) -> DataFrame:
     """The high scorers that stay under the fixed ceilings, with the ``store_name`` to call."""
-    missed = (F.col("amount") <= limits.max_amount) & (F.col("quantity") <= limits.max_quantity)
+    missed = (or_zero("amount") <= limits.max_amount) & (or_zero("quantity") <= limits.max_quantity)
     names = stores.groupBy("store_id").agg(F.min("store_name").alias("store_name"))
     return join_null_safe(scored.where(missed & (F.col("score") > threshold)), names, ["store_id"])
 
 
-def _given_history(aggregate: Column) -> Column:
-    return F.when(F.count("*") >= MIN_HISTORY, aggregate)
+def _if_sound(value: Column) -> Column:
+    return F.when(F.col("is_sound"), value)
+
+
+def _blend(learned: Column, rows: Column, assumed: Column) -> Column:
+    """The mean of what so many ``rows`` show and of what is ``assumed`` without them."""
+    return (or_zero(learned) * rows + assumed * PRIOR_ROWS) / (rows + PRIOR_ROWS)
+
+
+def _habit(name: str) -> Column:
+    """An aggregate: how far a store's sales usually lie above their products' norm."""
+    gap = _if_sound(F.col(f"log_{name}") - F.col(f"{name}_norm"))
+    return _blend(grid_median(gap), F.count(gap), F.lit(0)).alias(f"{name}_habit")
 
 
 def _product_norms(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's usual log price and quantity; a rare one gets its list price and one unit."""
-    price, quantity = F.col("log_price"), F.col("log_quantity")
+    """Each product's usual log price and quantity, and their spreads.
+
+    A product is assumed to sell singly at its list price, or without one at the chain's prices.
+    """
+    price, quantity = _if_sound(F.col("log_price")), _if_sound(F.col("log_quantity"))
+    chain_norm, chain_spread = rows.agg(grid_median(price), grid_spread(price)).fillna(0).first()
     learned = rows.groupBy("product_id").agg(
-        _given_history(grid_median(price)).alias("price_norm"),
-        _given_history(grid_spread(price)).alias("price_spread"),
-        _given_history(grid_median(quantity)).otherwise(0).alias("quantity_norm"),
-        _given_history(grid_spread(quantity)).alias("quantity_spread"),
+        F.count(price).alias("history"),
+        grid_median(price).alias("price_norm"),
+        grid_spread(price).alias("price_spread"),
+        grid_median(quantity).alias("quantity_norm"),
+        grid_spread(quantity).alias("quantity_spread"),
     )
-    return learned.join(list_prices(products), "product_id", "left").select(
-        "product_id",
-        F.coalesce("price_norm", F.log("list_price")).alias("price_norm"),
-        F.greatest("price_spread", F.lit(MIN_PRICE_SPREAD)).alias("price_spread"),
-        "quantity_norm",
-        F.greatest("quantity_spread", F.lit(MIN_QUANTITY_SPREAD)).alias("quantity_spread"),
+    is_listed = F.col("list_price") > 0
+    assumed = {
+        "price_norm": F.when(is_listed, F.log("list_price")).otherwise(chain_norm),
+        "price_spread": F.when(is_listed, MIN_PRICE_SPREAD).otherwise(chain_spread),
+        "quantity_norm": F.lit(0),
+        "quantity_spread": F.lit(MIN_QUANTITY_SPREAD),
+    }
+    blended = {name: _blend(F.col(name), F.col("history"), assumed[name]) for name in assumed}
+    return (
+        join_null_safe(learned, list_prices(products), ["product_id"])
+        .withColumns(blended)
+        .withColumn("price_spread", F.greatest("price_spread", F.lit(MIN_PRICE_SPREAD)))
+        .withColumn("quantity_spread", F.greatest("quantity_spread", F.lit(MIN_QUANTITY_SPREAD)))
+        .select("product_id", *assumed)
     )

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ascending, column, nan_to_null
 from tillbook.operators.cleaning import count_copies, distinct_rows
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import join_null_safe, stack
 from tillbook.operators.ordering import SLICE, number_rows, running_totals, top_rows_per_group
 from tillbook.session import task_count
+from tillbook.sources.workspace import materialize
 
 DEFAULT_SEED = 42
 
-_LONGEST_SEQUENCE = 100_000
+_COPIES_PER_BLOCK = 100_000
 
 
 def random_key(seed: int, names: Sequence[str]) -> Column:
@@ -33,31 +34,26 @@ def _slice_of(key: Column, slices: int) -> Column:
     return F.shiftright((F.shiftright(key, 32) + 2**31) * slices, 32).cast("int")
 
 
-def seeded_shuffle(
-    table: DataFrame, seed: int = DEFAULT_SEED, max_runs: int = 250_000
-) -> DataFrame:
+def seeded_shuffle(table: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """All rows, each with its ``position`` from 1 in a random order. NaN becomes null.
 
-    Copies of a row are scattered one by one. Where there are more than ``max_runs``, they are
-    scattered in that many runs, so that no single task has to produce them all.
+    Copies of a row are numbered, so that each is placed on its own. They are numbered in blocks,
+    and all blocks but a row's first are dealt out, so that no single task has to produce them all.
     """
-    copies, first = F.col("copies"), F.col("_first_copy")
-    run_length = F.ceil(copies / max_runs)
-    runs = (
-        count_copies(table)
-        .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), copies - 1, run_length)))
-        .withColumn("_length", F.least(run_length, copies - first))
-        .withColumn("_key", random_key(seed, [*table.columns, "_first_copy"]))
-        .withColumn(SLICE, _slice_of(F.col("_key"), task_count(table.sparkSession)))
-    )
-    order = ascending("_key", *table.columns, "_first_copy")
-    placed = running_totals(runs, order, {"_last": F.col("_length")})
-    last, start = F.col("_last"), F.col("_start")
-    starts = F.sequence(last - F.col("_length") + 1, last, F.lit(_LONGEST_SEQUENCE))
-    positions = F.sequence(start, F.least(start + (_LONGEST_SEQUENCE - 1), last))
-    return placed.withColumn("_start", F.explode(starts)).select(
-        F.explode(positions).alias("position"), *map(column, table.columns)
+    first, last, tasks = F.col("_first"), F.col("copies") - 1, task_count(table.sparkSession)
+    firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))
+    blocks = count_copies(table).withColumn("_first", F.explode(firsts))
+    further = blocks.where(first > 0).repartition(tasks, first, *map(column, table.columns))
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_BLOCK - 1, last))
+    copies = (
+        stack([blocks.where(first == 0), further])
+        .withColumn("_copy", F.explode(numbers))
+        .withColumn("_key", random_key(seed, [*table.columns, "_copy"]))
+        .withColumn(SLICE, _slice_of(F.col("_key"), tasks))
     )
+    order = ascending("_key", *table.columns, "_copy")
+    placed = running_totals(materialize(copies, "copies"), order, {"position": F.lit(1)})
+    return placed.select("position", *map(column, table.columns))
 
 
 def sample_per_store(sales: DataFrame, size: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
