@@ -25,10 +25,11 @@ def contents():
 
 
 @pytest.fixture(scope="module")
-def sales(spark, contents):
+def items(spark, contents):
     items = [(f"t{n}", product) for n, basket in enumerate(contents) for product in basket]
     odd = [(None, "p1"), (None, "p2"), ("t1", None)]
-    return frame(spark, items + items[::3] + odd, "sale_id string, product_id string")
+    sales = frame(spark, items + items[::3] + odd, "sale_id string, product_id string")
+    return baskets.basket_items(sales)
 
 
 def plain_rank(contents, iterations):
@@ -42,12 +43,12 @@ def plain_rank(contents, iterations):
     return [(product, partners[product], score) for product, score in scores.items()]
 
 
-# No large basket; all of them bulk; some bulk and the rest paired in blocks.
-LAYOUTS = [(500, 63), (5, 63), (5, 4)]
+# No basket is large; a few are; about ninety are.
+LARGE_ABOVE = [500, 5, 1]
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_pairs_are_exact_however_large_baskets_are_handled(sales, contents, layout):
+@pytest.mark.parametrize("large", LARGE_ABOVE)
+def test_pairs_are_exact_however_large_baskets_are_handled(items, contents, large):
     holding = Counter(itertools.chain(*contents))
     pairs = Counter(p for basket in contents for p in itertools.combinations(sorted(basket), 2))
     total = len(contents)
@@ -56,12 +57,12 @@ def test_pairs_are_exact_however_large_baskets_are_handled(sales, contents, layo
         for (a, b), n in pairs.items()
         if n >= 3
     ]
-    assert_same_rows(baskets.bought_together(baskets.index_baskets(sales, *layout)), expected)
+    assert_same_rows(baskets.bought_together(items, large_basket=large), expected)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_ranks_are_exact_however_large_baskets_are_handled(sales, contents, layout):
-    ranks = basket_rank(baskets.index_baskets(sales, *layout), iterations=3)
+@pytest.mark.parametrize("large", LARGE_ABOVE)
+def test_ranks_are_exact_however_large_baskets_are_handled(items, contents, large):
+    ranks = basket_rank(baskets.index_baskets(items, large_basket=large), iterations=3)
     assert_same_rows(ranks, plain_rank(contents, 3))
 
 
@@ -79,13 +80,22 @@ def test_enormous_baskets_are_never_paired(spark):
         F.format_string("p%d", F.floor(number / 2)).alias("product_id"),
     )
     ordinary = frame(spark, [("t", "p1"), ("t", "p2")], giants.schema)
-    items = baskets.index_baskets(giants.union(ordinary))
+    items = baskets.basket_items(giants.union(ordinary))
     assert rows(baskets.bought_together(items)) == [("p1", "p2", 3, 3, 3, 1.0, 1.0)]
-    ranks = basket_rank(items, iterations=2)
+    ranks = basket_rank(baskets.index_baskets(items), iterations=2)
     summary = ranks.agg(F.count("*"), F.min("partners"), F.max("partners"), F.sum("score"))
     assert_same_rows(summary, [(size, size - 1, size - 1, 1.0)])
 
 
+def test_any_number_of_large_baskets_is_handled_without_pairing_products(spark):
+    sales = spark.range(400_000).selectExpr("string(id % 200) AS sale_id", "string(id) product_id")
+    items = baskets.basket_items(sales)
+    index = baskets.index_baskets(items)
+    assert (index.kin.count(), index.ordinary_items.count()) == (200, 0)
+    assert rows(baskets.bought_together(items)) == []
+    assert rows(basket_rank(index, iterations=1).groupBy("partners").count()) == [(1999, 400_000)]
+
+
 def test_frequent_sets_of_every_size_are_found(spark):
     chance = random.Random(6)
     contents = [sorted(chance.sample("abcdefgh", chance.randint(1, 7))) for _ in range(130)]

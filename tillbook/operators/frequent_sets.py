@@ -1,86 +1,74 @@
-"""Sets of products that are often bought together, grown one product at a time.
+"""Sets of products that are often bought together, grown one product at a time from the pairs.
 
-Each step works on rows of a frequent set (``ids``), the later products of a basket that holds it
-(``rest``) and the number of such baskets. MLlib's FP-growth is not used: its tree is as deep as
-the longest basket, and one receipt of a few thousand products is enough to bring it down.
+A set is written as ``ids``, its products from the rarest on, and one more ``product_id``. Baskets
+are only asked whether they hold a candidate, so none is ever expanded into its subsets or gathered
+in one task. MLlib's FP-growth is not used: its tree is as deep as the longest basket, and one
+receipt of a few thousand products is enough to bring it down.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.baskets import basket_items
-from tillbook.operators.joins import join_null_safe, stack
+from tillbook.operators.baskets import basket_items, bought_together
+from tillbook.operators.joins import stack
 from tillbook.sources.workspace import materialize
 
+_SET = ["ids", "product_id"]
 
-def frequent_sets(sales: DataFrame, min_baskets: int = 5, one_in: int = 2_000) -> DataFrame:
-    """All sets of products in at least ``min_baskets`` baskets and one of every ``one_in``.
 
-    Only a frequent product can be in a frequent set, and at most ``one_in`` times the mean basket
-    size are frequent. Dropping the others first bounds every list of products that follows.
-    """
-    items = materialize(basket_items(sales), "basket-items")
+def frequent_sets(sales: DataFrame, min_baskets: int = 5, one_in: int = 2_000) -> DataFrame:
+    """All sets of products in at least ``min_baskets`` baskets and one of every ``one_in``."""
+    items = basket_items(sales)
     all_baskets = items.select("sale_id").distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets / one_in))
 
-    found, branches = [], _frequent_baskets(items, needed)
-    while True:
-        branches = materialize(_branch_out(branches), "set-branches")
-        found.append(materialize(_frequent_extensions(branches, needed), "frequent-sets"))
-        # A set of n products has n subsets that are one smaller, and all must be frequent.
-        if found[-1].count() < len(found) + 2:
-            break
-        branches = _prune(branches, found[-1])
+    pairs = materialize(_rarer_first(bought_together(items, needed)), "frequent-sets")
+    singles = items.select("sale_id", F.array("product_id").alias("ids"))
+    found, held = [pairs], _holding(singles, pairs, items)
+    while not (candidates := materialize(_candidates(found[-1], pairs), "candidates")).isEmpty():
+        holders = held.select("sale_id", _whole_set())
+        held = materialize(_holding(holders, candidates, items), "held-sets")
+        counted = held.groupBy(*_SET).agg(F.count("*").alias("baskets"))
+        found.append(materialize(counted.where(F.col("baskets") >= needed), "frequent-sets"))
 
-    ids = F.array_append("ids", F.col("product_id"))
     return stack(found).select(
-        F.array_join(ids, ",").alias("product_ids"),
-        F.size(ids).alias("set_size"),
+        F.array_join(F.sort_array(_whole_set()), ",").alias("product_ids"),
+        F.size(_whole_set()).alias("set_size"),
         "baskets",
         F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )
 
 
-def _frequent_baskets(items: DataFrame, needed: int) -> DataFrame:
-    """The starting rows: the empty set, with each basket's frequent products in order."""
-    frequent = items.groupBy("product_id").count().where(F.col("count") >= needed)
-    return (
-        items.join(materialize(frequent, "frequent-products"), "product_id", "left_semi")
-        .groupBy("sale_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
-        .select(F.array().cast("array<string>").alias("ids"), "rest", F.lit(1).alias("baskets"))
-    )
+def _whole_set() -> Column:
+    return F.array_append("ids", F.col("product_id")).alias("ids")
 
 
-def _branch_out(branches: DataFrame) -> DataFrame:
-    """Move each product of ``rest`` but the last into the set in turn; equal rows then merge."""
-    place, length = F.col("place"), F.size("rest")
-    return (
-        branches.select("*", F.posexplode("rest").alias("place", "product_id"))
-        .where(place < length - 1)
-        .groupBy(
-            F.array_append("ids", F.col("product_id")).alias("ids"),
-            F.slice("rest", place + 2, length).alias("rest"),
-        )
-        .agg(F.sum("baskets").alias("baskets"))
+def _rarer_first(pairs: DataFrame) -> DataFrame:
+    """A best seller pairs with nearly everything. Coming last, it is never extended."""
+    sides = [
+        F.struct(F.col(f"baskets_{side}").alias("baskets"), F.col(f"product_{side}").alias("id"))
+        for side in "ab"
+    ]
+    return pairs.select(
+        F.array(F.least(*sides)["id"]).alias("ids"),
+        F.greatest(*sides)["id"].alias("product_id"),
+        F.col("together").alias("baskets"),
     )
 
 
-def _frequent_extensions(branches: DataFrame, needed: int) -> DataFrame:
-    """Each set with each ``product_id`` that it is found with often enough."""
+def _candidates(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each set with each product that is frequent both with its last product and with the rest."""
+    onward = pairs.selectExpr("ids[0] AS last", "product_id")
     return (
-        branches.withColumn("product_id", F.explode("rest"))
-        .groupBy("ids", "product_id")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= needed)
+        sets.selectExpr("ids", "product_id AS last")
+        .join(onward, "last")
+        .join(sets, _SET, "left_semi")
+        .selectExpr("array_append(ids, last) AS ids", "product_id")
     )
 
 
-def _prune(branches: DataFrame, extensions: DataFrame) -> DataFrame:
-    """Keep in ``rest`` only the products that extend the set to a frequent one."""
-    allowed = extensions.groupBy("ids").agg(F.collect_list("product_id").alias("allowed"))
-    rest = F.sort_array(F.array_intersect("allowed", "rest"))
-    matched = join_null_safe(branches, allowed, ["ids"], "inner")
-    return matched.select("ids", rest.alias("rest"), "baskets")
+def _holding(holders: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Of the baskets that hold a candidate's ``ids``, those that hold its further product too."""
+    return holders.join(candidates, "ids").join(items, ["sale_id", "product_id"], "left_semi")
