@@ -15,9 +15,11 @@ from tests.support import (
     run_with_stops,
 )
 from tillbook import schemas
+from tillbook.jobs.backfill import BackfilledSales
 from tillbook.jobs.daily_load import DailyLoad
 from tillbook.jobs.restatement import StoreDayBook
 from tillbook.jobs.upserts import CorrectedSales, ProductCatalog
+from tillbook.operators.changes import batches_by_day
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans import chain, incremental
 
@@ -56,37 +58,72 @@ def test_daily_loads_equal_one_cleaning_of_everything(spark, awkward_dir, tmp_pa
     assert_same_rows(load.ledger.cleaned_sales(), clean_sales(everything))
 
 
+@pytest.mark.parametrize("cut", ["days out of order", "days in parts"])
+def test_the_daily_audit_is_the_same_however_uploads_are_cut(spark, awkward_dir, tmp_path, cut):
+    sales, feed = chain.tables(spark, awkward_dir, "raw_sales", "sales_feed")
+    batches = {
+        "days out of order": batches_by_day(feed, "received_at", 3)[::-1],
+        "days in parts": [feed.where(F.col("message_id") % 2 == part) for part in (1, 0, 1)],
+    }
+    load = DailyLoad(spark, str(tmp_path))
+    load.ledger.load_extract(sales)
+    for uploads in batches[cut]:
+        load.load_days(uploads)
+        assert all(min(counts) >= 0 for _, *counts in rows(load.audit()))
+    assert_same_rows(load.audit(), defined_result(awkward_dir, "incremental_daily_load"))
+    everything = sales.unionByName(feed.select(*schemas.SALE_COLUMNS))
+    assert_same_rows(load.ledger.cleaned_sales(), clean_sales(everything))
+
+
 def test_corrections_can_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     sales, feed = chain.tables(spark, awkward_dir, "raw_sales", "sales_feed")
-    stored = CorrectedSales(spark, str(tmp_path))
+    stored = CorrectedSales(spark, str(tmp_path), fold_every=3)
     stored.load_extract(sales)
     for part in (2, 0, 1, 2):
         stored.merge(feed.where(F.col("message_id") % 3 == part))
     assert_same_rows(stored.current(), defined_result(awkward_dir, "sales_upsert"))
+    assert stored.pending.folder_count() == 1
     keyless = "SELECT message_id FROM sales_feed WHERE sale_id IS NULL OR product_id IS NULL"
     assert_same_rows(stored.quarantine.read().select("message_id"), duck(awkward_dir, keyless))
 
 
-def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, tmp_path):
+def test_a_merge_writes_only_its_rows_and_a_fold_only_their_months(spark, tmp_path):
     wrong, other = ("t1", "s", "p", 1, "2026-01-05", 1), ("t2", "s", "p", 1, "2026-02-05", 1)
     right = ("t1", "s", "p", None, "2026-03-05", 1)
     stored = CorrectedSales(spark, str(tmp_path))
     stored.load_extract(frame(spark, [wrong, wrong, other], schemas.SALES))
     stored.merge(frame(spark, [(7, NOON, *right)], schemas.SALES_FEED))
     assert_same_rows(stored.current(), [(*right, 7), (*other, None)])
-    assert stored.rows.written_in(1).count() == 1
+    assert (stored.rows.version(), stored.pending.read().count()) == (0, 1)
+    assert run_with_stops(stored.fold, tmp_path) == 4
+    assert_same_rows(stored.current(), [(*right, 7), (*other, None)])
+    assert (stored.rows.written_in(1).count(), stored.pending.read().count()) == (1, 0)
 
 
-def test_an_older_change_does_not_revive_a_deleted_product(spark, tmp_path):
+@pytest.mark.parametrize("fold_every", [1, 30])
+def test_an_older_change_does_not_revive_a_deleted_product(spark, tmp_path, fold_every):
     delete = (1, NOON, "p1", None, None, None, True)
     older = (2, instant("2026-06-01"), "p1", "Back again", None, 1, False)
-    stored = ProductCatalog(spark, str(tmp_path))
+    stored = ProductCatalog(spark, str(tmp_path), fold_every)
     stored.load_extract(frame(spark, example.PRODUCTS[:2], schemas.PRODUCTS))
     for change in (delete, older):
         stored.merge(frame(spark, [change], schemas.PRODUCT_UPDATES))
     assert rows(stored.current()) == [(*example.PRODUCTS[1], None)]
 
 
+def test_catalogue_changes_reach_stored_sales_in_any_order_and_once(spark, awkward_dir, tmp_path):
+    sales, stores, products = chain.tables(spark, awkward_dir, "raw_sales", "stores", "products")
+    updates = chain.table(spark, awkward_dir, "product_updates")
+    stored = BackfilledSales(spark, str(tmp_path))
+    stored.load(clean_sales(sales), stores, products)
+    assert run_with_stops(lambda: stored.apply(updates.where("update_id % 2 = 1")), tmp_path) == 2
+    stored.apply(updates.where("update_id % 2 = 0"))
+    version = stored.table.version()
+    stored.apply(updates)
+    assert stored.table.version() == version
+    assert_same_rows(stored.restatement(), defined_result(awkward_dir, "catalog_change_backfill"))
+
+
 def test_a_late_sale_restates_its_day_once(spark, tmp_path):
     stores = frame(spark, example.STORES, schemas.STORES)
     products = frame(spark, example.PRODUCTS, schemas.PRODUCTS)

@@ -1,12 +1,14 @@
 """Adding uploads to the stored sales without rebuilding them."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_zero
 from tillbook.functions.dates import utc_day
 from tillbook.operators.cleaning import settle_missing_values, whole_units
-from tillbook.operators.joins import absent_from
+from tillbook.operators.joins import absent_from, join_null_safe, stack
 from tillbook.operators.validation import repair_sales
 from tillbook.schemas import SALE_COLUMNS
 from tillbook.sources.monthly_table import MonthlyTable
@@ -16,7 +18,7 @@ from tillbook.sources.workspace import materialize
 EXTRACT_VERSION = 0
 
 _LEDGER = """sale_id string, store_id string, product_id string, quantity double, sale_date date,
-    amount double, load_day date"""
+    amount double, load_day date, moved_from date"""
 
 
 class SalesLedger:
@@ -24,6 +26,9 @@ class SalesLedger:
 
     Rows are kept as they are compared: with their fractions, and even without an amount. The sale
     date is part of that comparison, so an upload is checked only against its own months.
+
+    If days come out of order, a stored row may turn up on an earlier one. It then gets a further
+    entry, which says the day that it has ``moved_from`` and is no sale of its own.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -32,61 +37,81 @@ class SalesLedger:
     def load_extract(self, sales: DataFrame) -> None:
         """Start from the full extract. A ledger that has been started stays as it is."""
         distinct = repair_sales(sales.select(*SALE_COLUMNS)).distinct()
-        self.rows.append(distinct.withColumn("load_day", F.lit(None)), EXTRACT_VERSION)
+        undated = distinct.withColumns(dict.fromkeys(("load_day", "moved_from"), F.lit(None)))
+        self.rows.append(undated, EXTRACT_VERSION)
 
-    def add(self, uploads: DataFrame) -> set[int]:
-        """Append the uploaded rows not seen before, and return the months of all uploaded."""
+    def add(self, uploads: DataFrame) -> None:
+        """Append the uploaded rows that are new, or that are known only from a later day."""
         first_seen = F.min(utc_day("received_at")).alias("load_day")
         distinct = repair_sales(uploads).groupBy(*SALE_COLUMNS).agg(first_seen)
         offered = materialize(distinct, "uploads")
-        months = self.rows.months_of(offered)
-        self.rows.append(absent_from(offered, self.rows.read(months), SALE_COLUMNS))
-        return months
+        stored = self.rows.read(self.rows.months_of(offered))
+        known = (
+            join_null_safe(stored, offered.select(*SALE_COLUMNS), SALE_COLUMNS, "left_semi")
+            .groupBy(*SALE_COLUMNS)
+            .agg(F.min("load_day").alias("moved_from"), F.count("*").alias("entries"))
+        )
+        is_news = F.col("entries").isNull() | (F.col("load_day") < F.col("moved_from"))
+        self.rows.append(join_null_safe(offered, known, SALE_COLUMNS).where(is_news))
 
     def cleaned_sales(self, version: int | None = None) -> DataFrame:
         """The cleaned sales: all of them, or those that one version of the ledger added."""
         rows = self.rows.read() if version is None else self.rows.written_in(version)
-        return settle_missing_values(rows.select(*SALE_COLUMNS))
+        return settle_missing_values(rows.where(F.col("moved_from").isNull()).select(*SALE_COLUMNS))
 
 
 class DailyLoad:
-    """A ``SalesLedger`` that is fed whole upload days, with an audit row for each."""
+    """A ``SalesLedger`` with an audit row for each upload day."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.ledger = SalesLedger(spark, f"{folder}/ledger")
+        self._messages = MonthlyTable(
+            spark, f"{folder}/messages", "message_id bigint, load_day date", F.col("load_day")
+        )
         self._audit_path = f"{folder}/audit"
 
     def load_days(self, uploads: DataFrame) -> None:
-        """Load one or more whole days, oldest first. Days loaded before may be among them.
+        """Load any uploads: whole days or parts of them, in any order and any number of times.
 
-        The audit is counted from the stored rows. A run that stopped between the two writes is
-        therefore completed, not doubled, by running it again.
+        The audit of every day that they affect is counted anew from the stored messages and rows.
+        A run that stopped between two writes is therefore completed by running it again.
         """
-        stored = self.ledger.rows.read(self.ledger.add(uploads))
-        charged = F.col("amount").isNotNull()
-        added = (
-            stored.where(F.col("load_day").isNotNull())
-            .groupBy("load_day")
-            .agg(
-                F.count_if(~charged).alias("nulls_dropped"),
-                F.count_if(charged).alias("rows_added"),
-                F.sum(F.when(charged, whole_units(F.col("quantity")))).alias("units_added"),
-            )
-        )
-        received = uploads.groupBy(utc_day("received_at").alias("load_day")).count()
-        new_rows = or_zero(F.col("nulls_dropped") + F.col("rows_added"))
-        audit = received.join(added, "load_day", "left").select(
-            "load_day",
-            F.col("count").alias("rows_in"),
-            (F.col("count") - new_rows).alias("duplicates_removed"),
-            *(or_zero(name).alias(name) for name in ("nulls_dropped", "rows_added", "units_added")),
-        )
+        messages = uploads.select("message_id", utc_day("received_at").alias("load_day"))
+        days = [day for (day,) in messages.select("load_day").distinct().collect()]
+        seen = self._messages.read(self._messages.months_of(messages))
+        self._messages.append(absent_from(messages, seen, ["message_id"]))
+        self.ledger.add(uploads)
+        entries = self.ledger.rows.read()
+        moves = entries.where(F.col("load_day").isin(days) & F.col("moved_from").isNotNull())
+        days += [day for (day,) in moves.select("moved_from").distinct().collect()]
+        audit = self._count_days(days)
         run = self.ledger.rows.version()
         append_batch(audit.withColumn("run", F.lit(run)), self._audit_path, run)
 
     def audit(self) -> DataFrame:
-        """What became of each loaded day's rows, as of the last run that held the day."""
+        """What became of each loaded day's rows, as of the last run that affected the day."""
         runs = read_table(self.spark, self._audit_path)
         counts = (name for name in runs.columns if name not in ("load_day", "run"))
         return runs.groupBy("load_day").agg(*(F.max_by(name, "run").alias(name) for name in counts))
+
+    def _count_days(self, days: list[datetime.date]) -> DataFrame:
+        entries, wanted = self.ledger.rows.read(), F.col("load_day").isin(days)
+        gained = entries.selectExpr("load_day", "quantity", "amount", "1 AS sign")
+        lost = entries.selectExpr("moved_from AS load_day", "quantity", "amount", "-1 AS sign")
+        sign, charged = F.col("sign"), F.col("amount").isNotNull()
+        counts = {
+            "nulls_dropped": F.when(~charged, sign),
+            "rows_added": F.when(charged, sign),
+            "units_added": F.when(charged, sign * whole_units(F.col("quantity"))),
+        }
+        sums = (F.sum(count).alias(name) for name, count in counts.items())
+        added = stack([gained, lost]).where(wanted).groupBy("load_day").agg(*sums)
+        received = self._messages.read().where(wanted).groupBy("load_day").count()
+        new_rows = or_zero("nulls_dropped") + or_zero("rows_added")
+        return received.join(added, "load_day", "left").select(
+            "load_day",
+            F.col("count").alias("rows_in"),
+            (F.col("count") - new_rows).alias("duplicates_removed"),
+            *(or_zero(name).alias(name) for name in counts),
+        )

@@ -1,9 +1,11 @@
 """Stored sales and products that take corrections by key, in any order and any number of times."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.columns import nan_to_null
@@ -12,56 +14,93 @@ from tillbook.operators.changes import latest_changes, merge_latest
 from tillbook.operators.joins import absent_from
 from tillbook.session import run_together
 from tillbook.sources.monthly_table import MonthlyTable
-from tillbook.sources.workspace import materialize
+
+FOLD_EVERY = 30
 
 _FIRST_VERSION = 0
 
 
-class CorrectedSales:
+class MergedTable:
+    """Stored rows in which the latest change of a key replaces all rows of that key.
+
+    A batch is only appended to the ``pending`` changes, so it writes no more rows than it brings.
+    Readers apply those on the fly, and every ``fold_every`` batches they are folded into the rows.
+    """
+
+    KEYS: Sequence[str]
+    RECENCY: Sequence[str]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        day: Column | None,
+        fold_every: int,
+    ) -> None:
+        self.rows = MonthlyTable(spark, path, schema.toDDL(), day)
+        self.pending = MonthlyTable(spark, f"{path}_pending", schema.toDDL())
+        self._fold_every = fold_every
+
+    def fold(self) -> None:
+        """Rewrite the months that gain a row or hold a changed one, then clear the changes.
+
+        A change may move a row to another month, so the latter are found from the stored keys.
+        After a stop between the two steps the changes are merely applied again.
+        """
+        changes, keys = self.pending.read(), list(self.KEYS)
+        placed = self.rows.read().select(*keys, self.rows.month.alias("month")).distinct()
+        left = placed.join(changes, keys, "left_semi").select("month").distinct().collect()
+        months = {row.month for row in left} | self.rows.months_of(changes)
+        self.rows.replace(months, merge_latest(self.rows.read(months), changes, keys, self.RECENCY))
+        self.pending.replace(self.pending.months(), changes.limit(0))
+
+    def _start(self, rows: DataFrame) -> None:
+        unstamped = nan_to_null(rows).withColumns({name: F.lit(None) for name in self.RECENCY})
+        self.rows.append(unstamped, _FIRST_VERSION)
+
+    def _add(self, changes: DataFrame) -> None:
+        self.pending.append(latest_changes(nan_to_null(changes), self.KEYS, self.RECENCY))
+        if self.pending.folder_count() >= self._fold_every:
+            self.fold()
+
+    def _merged(self) -> DataFrame:
+        return merge_latest(self.rows.read(), self.pending.read(), self.KEYS, self.RECENCY)
+
+
+class CorrectedSales(MergedTable):
     """Raw sales in which an upload replaces all rows of its receipt and product."""
 
     KEYS = ("sale_id", "product_id")
     RECENCY = ("received_at", "message_id")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        feed = schemas.SALES_FEED.toDDL()
-        self.rows = MonthlyTable(spark, f"{folder}/sales", feed, parse_day(F.col("sale_date")))
-        self.quarantine = MonthlyTable(spark, f"{folder}/keyless", feed, utc_day("received_at"))
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY) -> None:
+        feed, sale_day = schemas.SALES_FEED, parse_day(F.col("sale_date"))
+        super().__init__(spark, f"{folder}/sales", feed, sale_day, fold_every)
+        upload_day = utc_day("received_at")
+        self.quarantine = MonthlyTable(spark, f"{folder}/keyless", feed.toDDL(), upload_day)
 
     def load_extract(self, sales: DataFrame) -> None:
         """Start from the raw extract. A table that has been started stays as it is."""
-        unstamped = nan_to_null(sales).withColumns({name: F.lit(None) for name in self.RECENCY})
-        self.rows.append(unstamped, _FIRST_VERSION)
+        self._start(sales)
 
     def merge(self, uploads: DataFrame) -> None:
         """Merge a batch of uploads, setting those without a full key aside in ``quarantine``."""
-        uploads = nan_to_null(uploads)
         has_key = F.col("sale_id").isNotNull() & F.col("product_id").isNotNull()
-        correct = partial(self._correct, uploads.where(has_key))
-        set_aside = partial(self._set_aside, uploads.where(~has_key))
+        correct = partial(self._add, uploads.where(has_key))
+        set_aside = partial(self._set_aside, nan_to_null(uploads).where(~has_key))
         run_together(uploads.sparkSession, [correct, set_aside])
 
     def current(self) -> DataFrame:
         """The sales, each with the ``message_id`` that last set it, or null."""
-        return self.rows.read().select(*schemas.SALE_COLUMNS, "message_id")
-
-    def _correct(self, keyed: DataFrame) -> None:
-        """Rewrite only the months that gain a row or hold a corrected one.
-
-        A correction may change the date, so the latter are found by scanning the stored keys.
-        """
-        changes = materialize(latest_changes(keyed, self.KEYS, self.RECENCY), "corrections")
-        corrected = self.rows.read().join(changes, list(self.KEYS), "left_semi")
-        months = self.rows.months_of(corrected.unionByName(changes))
-        merged = merge_latest(self.rows.read(months), changes, self.KEYS, self.RECENCY)
-        self.rows.replace(months, merged)
+        return self._merged().select(*schemas.SALE_COLUMNS, "message_id")
 
     def _set_aside(self, keyless: DataFrame) -> None:
         known = self.quarantine.read(self.quarantine.months_of(keyless))
         self.quarantine.append(absent_from(keyless, known, ["message_id"]))
 
 
-class ProductCatalog:
+class ProductCatalog(MergedTable):
     """The catalogue under inserts, changes and deletes.
 
     A deleted product stays stored as a hidden row, so that an older change cannot revive it.
@@ -70,22 +109,18 @@ class ProductCatalog:
     KEYS = ("product_id",)
     RECENCY = ("changed_at", "update_id")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.rows = MonthlyTable(spark, f"{folder}/products", schemas.PRODUCT_UPDATES.toDDL())
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY) -> None:
+        super().__init__(spark, f"{folder}/products", schemas.PRODUCT_UPDATES, None, fold_every)
 
     def load_extract(self, products: DataFrame) -> None:
         """Start from the given catalogue. A table that has been started stays as it is."""
-        unchanged = {name: F.lit(None) for name in self.RECENCY} | {"is_deleted": F.lit(False)}
-        self.rows.append(nan_to_null(products).withColumns(unchanged), _FIRST_VERSION)
+        self._start(products.withColumn("is_deleted", F.lit(False)))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch of catalogue changes."""
-        changes = latest_changes(nan_to_null(updates), self.KEYS, self.RECENCY)
-        changes = materialize(changes, "catalog-changes")
-        merged = merge_latest(self.rows.read(), changes, self.KEYS, self.RECENCY)
-        self.rows.replace(self.rows.months(), merged)
+        self._add(updates)
 
     def current(self) -> DataFrame:
         """The listed products, each with the ``update_id`` that last set it, or null."""
-        listed = self.rows.read().where(~F.col("is_deleted"))
+        listed = self._merged().where(~F.col("is_deleted"))
         return listed.select(*schemas.PRODUCTS.names, "update_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_day
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import join_null_safe, without_keys
 from tillbook.operators.ordering import top_rows_per_group
 
 
@@ -35,7 +35,7 @@ def merge_latest(
     new ones; original rows have nulls there and always lose. Batches can therefore be merged in
     any order, any number of times.
     """
-    untouched = join_null_safe(stored, changes, keys, "left_anti")
+    untouched = without_keys(stored, changes, keys)
     changed_before = stored.where(F.col(recency[0]).isNotNull())
     earlier = join_null_safe(changed_before, changes, keys, "left_semi")
     return untouched.unionByName(latest_changes(earlier.unionByName(changes), keys, recency))

@@ -9,8 +9,10 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.functions.columns import column
+from tillbook.functions.columns import column, or_zero
+from tillbook.session import task_count
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -39,3 +41,22 @@ def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Da
     """
     known = join_null_safe(history.select(*keys), batch.select(*keys), keys, "left_semi")
     return join_null_safe(batch, known, keys, "left_anti")
+
+
+def without_keys(
+    table: DataFrame, unwanted: DataFrame, keys: Sequence[str], sampled: float = 0.01
+) -> DataFrame:
+    """An anti join that also spreads a key whose rows are too alike for Spark to measure as hot.
+
+    A sample names the commonest keys, one per task, which bounds their broadcast. Their rows are
+    decided on the spot, and those that stay are salted so that they pass the join in many tasks.
+    """
+    counted = table.sample(sampled, seed=0).groupBy(*keys).count()
+    commonest = counted.orderBy(F.desc("count"), *keys).limit(task_count(table.sparkSession))
+    marked = unwanted.select(*keys, F.lit(-1).alias("_salt"))
+    hits = F.count("_salt").alias("_hits")
+    hot = join_null_safe(commonest, marked, keys).groupBy(*keys).agg(hits)
+    staying = join_null_safe(table, F.broadcast(hot), keys).where(or_zero("_hits") == 0)
+    salt = F.when(F.col("_hits").isNull(), -1).otherwise(F.spark_partition_id())
+    salted = staying.withColumn("_salt", salt).drop("_hits")
+    return join_null_safe(salted, marked, [*keys, "_salt"], "left_anti").drop("_salt")

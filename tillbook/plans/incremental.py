@@ -8,10 +8,13 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.jobs.backfill import BackfilledSales
 from tillbook.jobs.daily_load import DailyLoad
+from tillbook.jobs.reporting import SALES_TABLE
 from tillbook.jobs.restatement import StoreDayBook
 from tillbook.jobs.upserts import CorrectedSales, ProductCatalog
 from tillbook.operators.changes import batches_by_day
+from tillbook.operators.cleaning import clean_sales
 from tillbook.plans import chain
 from tillbook.sources.workspace import new_folder
 
@@ -52,6 +55,17 @@ def catalog_upsert(
     return stored.current()
 
 
+def catalog_change_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the sales, carry the catalogue's changes into them and return what that restates."""
+    sales, stores, products = chain.tables(spark, data_dir, "raw_sales", "stores", "products")
+    stored = BackfilledSales(spark, f"{output_dir or new_folder(spark, 'backfill')}/{SALES_TABLE}")
+    stored.load(clean_sales(sales), stores, products)
+    stored.apply(chain.table(spark, data_dir, "product_updates"))
+    return stored.restatement()
+
+
 def late_day_restatement(
     spark: SparkSession,
     data_dir: str,

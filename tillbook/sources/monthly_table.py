@@ -14,7 +14,7 @@ import json
 from collections.abc import Collection
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,7 +37,7 @@ class MonthlyTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._is_dated = day is not None
-        self._month = month_number(day) if self._is_dated else F.lit(0)
+        self.month = month_number(day) if self._is_dated else F.lit(0)
         self._known_versions: list[int] = []
 
     def version(self) -> int:
@@ -48,9 +48,13 @@ class MonthlyTable:
         """The months that hold rows, as yyyyMM."""
         return {_month_of(folder) for folder in self._folders(None)}
 
+    def folder_count(self) -> int:
+        """How many folders a reader has to open: one for each month of each change in force."""
+        return len(self._folders(None))
+
     def months_of(self, rows: DataFrame) -> set[int]:
         """The months that rows of this table's shape fall into; the calendar bounds them."""
-        return {row[0] for row in rows.select(self._month).distinct().collect()}
+        return {row[0] for row in rows.select(self.month).distinct().collect()}
 
     def read(self, months: Collection[int] | None = None, as_of: int | None = None) -> DataFrame:
         """The table or some of its months, as it is now or was after version ``as_of``."""
@@ -76,12 +80,20 @@ class MonthlyTable:
         if version <= current:
             return version
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        by_month = typed.withColumn("month", self._month)
+        by_month = typed.withColumn("month", self.month)
         if self._is_dated:
             # Rebalancing gathers a small month into one file and splits a large one among tasks.
             by_month = by_month.hint("rebalance", "month")
-        by_month.write.parquet(f"{self.path}/data/version-{version}", "overwrite", "month")
-        kept = [folder for folder in self._folders(current) if _month_of(folder) not in months]
+        self.stage(by_month.write, version)
+        return self.commit(months, version)
+
+    def stage(self, writer: DataFrameWriter, version: int) -> None:
+        """Write a version's rows, which have a ``month`` column. Only ``written_in`` sees them."""
+        writer.parquet(f"{self.path}/data/version-{version}", "overwrite", "month")
+
+    def commit(self, months: Collection[int], version: int) -> int:
+        """Make a staged version current, in place of the given months."""
+        kept = [folder for folder in self._folders(None) if _month_of(folder) not in months]
         listing = json.dumps(kept + self._written_folders(version), indent=0)
         files.create_text(self.spark, f"{self.path}/versions/{version}.json", listing)
         self._known_versions.append(version)
