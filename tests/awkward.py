@@ -76,6 +76,8 @@ _CONTENTS = {
         "sale_id,store_id,product_id,quantity,sale_date\n"
         "r15,f1,a1,9223372036854775808,x\na,b,c,1,e,f",
         '"sale_id","store_id","prod',
+        f'{_SALES_HEADER},"note\nr16,f1,a1,1,2026-01-01,1\n',
+        f"{_SALES_HEADER}\nr17,f1,a1,1,2026-01-01,1e999\n",
         _SALES_HEADER + "".join(f"\nbig{n},f1,a1,{n % 7},2026-01-03,{n}" for n in range(2_345)),
     ],
     "products": [

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests import awkward
-from tests.support import NAN, assert_same_rows, frame, rows
+from tests.support import NAN, assert_same_rows, frame, rows, settings
 from tillbook import errors, schemas
 from tillbook.operators import deliveries
 from tillbook.sources.csv import export_csv, read_csv_inferred, read_csv_input, scan_csv
@@ -42,6 +42,13 @@ def test_columns_bind_by_name_and_extras_are_kept(spark, csv_file):
     ]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_file_is_not_read_again_after_its_one_parse(spark, csv_file, multi_line):
+    scan = scan_csv(spark, csv_file(HEADER + "p1,n,c,1\np2,n,c,x\n"), schemas.PRODUCTS, multi_line)
+    csv_file("")
+    assert (rows(scan.rows), scan.rejects.count()) == ([("p1", "n", "c", 1.0)], 1)
+
+
 def test_a_header_alone_is_an_empty_table(spark, csv_file):
     assert rows(read_csv_input(spark, csv_file(HEADER), schemas.PRODUCTS)) == []
 
@@ -65,6 +72,8 @@ def test_line_breaks_in_quotes_need_asking_for(spark, csv_file):
         (HEADER + "p1,n,c,1,\n", errors.MalformedRecordError),
         (HEADER + 'p1,n,c,"12', errors.MalformedRecordError),
         (HEADER + "p1,n,c,cheap\n", errors.BadNumberError),
+        (HEADER + "p1,n,c,-1e999\n", errors.BadNumberError),
+        (HEADER.strip() + ',"note\np1,n,c,1\n', errors.MalformedRecordError),
     ],
 )
 def test_each_fault_has_its_own_error_in_files_and_deliveries(spark, csv_file, content, error):
@@ -129,15 +138,35 @@ def test_an_export_reads_back_exactly(spark, tmp_path, keep_empty_text):
     assert_same_rows(written, [tuple(value or "" for value in row[:3]) for row in products])
 
 
-def test_a_folder_of_files_becomes_deliveries(spark, tmp_path):
-    franchise = tmp_path / "F 1+é"
-    franchise.mkdir()
-    (franchise / "products_1.csv").write_text(HEADER)
+def test_every_csv_file_of_a_folder_gets_a_status(spark, tmp_path):
+    franchise = tmp_path / "in 100%" / "F 1+é"
+    franchise.mkdir(parents=True)
+    (franchise / "Products_1.CSV").write_text(HEADER)
     (franchise / "sales 100%.csv").write_text("")
-    (franchise / "notes.csv").write_text("ignored")
-    found = read_delivery_folder(spark, str(tmp_path))
-    assert found.columns == schemas.DELIVERIES.names
+    (franchise / "notes.csv").write_text("to do\ncall\n")
+    statuses = deliveries.file_statuses(read_delivery_folder(spark, str(franchise.parent)))
     assert_same_rows(
-        found.select("source", "file_name", "content"),
-        [("products", "F 1+é/products_1.csv", HEADER), ("sales", "F 1+é/sales 100%.csv", "")],
+        statuses.select("source", "file_name", "status", "records"),
+        [
+            ("products", "F 1+é/Products_1.CSV", "ok", 0),
+            ("sales", "F 1+é/sales 100%.csv", "empty", 0),
+            (None, "F 1+é/notes.csv", "unassigned", 1),
+        ],
     )
+    with pytest.raises(errors.UnassignedInputError, match="notes.csv"):
+        deliveries.require_good_files(statuses.where("source IS NULL"))
+
+
+def test_files_split_among_tasks_give_the_records_of_their_whole_texts(spark, tmp_path):
+    delivered = [
+        (number, source, f"{source}_{number}.csv", None, content)
+        for number, source, _, _, content in awkward.tables()["csv_files"]
+        if content is not None
+    ]
+    for _, _, name, _, content in delivered:
+        (tmp_path / name).write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        found = read_delivery_folder(spark, str(tmp_path))
+    expected = deliveries.split_records(frame(spark, delivered, schemas.DELIVERIES))
+    compared = ["file_name", "source", "header", "record_no", "fields", "reason"]
+    assert_same_rows(*(side.where("record_no > 0").select(compared) for side in (found, expected)))

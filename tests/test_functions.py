@@ -29,7 +29,7 @@ def evaluate(spark):
             "double",
             {260_450_000: "Rs 2604K", 150_000: "Rs 2K", -1: "Rs -0K", 1e16: "Rs 100000000000K"},
         ),
-        (whole_units, "double", {2.75: 2, None: 0, 1e30: 0, float("inf"): 0}),
+        (whole_units, "double", {2.75: 2, None: 0, 2.0**63: None, float("inf"): None}),
         (
             dates.parse_day,
             "string",

@@ -65,7 +65,7 @@ def test_strict_parsing_names_the_bad_text(sales):
 
 def test_removed_rows_are_accounted_for(sales):
     counted = cleaning.count_copies(validation.repair_sales(sales))
-    assert rows(cleaning.removal_counts(counted)) == [(14, 2, 1, 11)]
+    assert rows(cleaning.removal_counts(counted)) == [(14, 2, 1, 11, 0)]
 
 
 def test_lines_have_the_stored_schema(lines):

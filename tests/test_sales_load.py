@@ -1,6 +1,7 @@
 """The whole load, its stored table and what is done with that table."""
 
 import csv
+import json
 from dataclasses import replace
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrameWriter
 
 from tests import example
-from tests.support import assert_same_rows, defined_result, rows, write_chain
+from tests.support import assert_same_rows, defined_result, rows, settings, write_chain
 from tillbook import cli, errors, schemas
 from tillbook.jobs import reporting, sales_load
+from tillbook.operators.validation import has_unreadable_date, repair_sales
 from tillbook.plans import chain, franchises, loading
 from tillbook.sources import database
 from tillbook.sources.tables import SPARK_FAILURES, read_table
@@ -46,8 +48,35 @@ def table_path(output):
 
 def test_the_audit_accounts_for_every_row(spark, output):
     [audit] = rows(read_table(spark, str(output / "run_audit")))
-    assert audit[:8] == ("SUCCESS WITH WARNINGS", 14, 2, 1, 0, 11, 72.12, 5)
-    assert audit[8] > 0
+    assert audit[:11] == ("SUCCESS WITH WARNINGS", 14, 2, 1, 0, 11, 72.12, 5, 1, 0, None)
+    assert audit[11] > 0
+
+
+@pytest.mark.parametrize(("stop", "status"), [(OSError, "FAILED"), (SystemExit, "UNFINISHED")])
+def test_a_run_that_ends_midway_leaves_no_success(spark, data_dir, tmp_path, stop, status):
+    def fail(*_):
+        raise stop("disk full")
+
+    spark.sql("SELECT 'SUCCESS' AS status").write.parquet(str(tmp_path / "run_audit"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(stop):
+        patch.setattr(sales_load, "publish_reports", fail)
+        sales_load.run_sales_load(spark, chain.input_paths(data_dir), str(tmp_path), example.LIMITS)
+    cause = "OSError: disk full" if stop is OSError else None
+    audit = read_table(spark, str(tmp_path / "run_audit"))
+    assert rows(audit.select("status", "cause")) == [(status, cause)]
+
+
+def test_an_oversized_quantity_is_unknown_listed_and_counted(spark, tmp_path):
+    sales, output = [("t1", "s1", "p1", 1e19, None, 5)], str(tmp_path / "output")
+    data_dir = write_chain(tmp_path / "input", raw_sales=sales, products=example.PRODUCTS)
+    inputs = sales_load.open_inputs(spark, chain.input_paths(data_dir), output)
+    with pytest.raises(errors.BadNumberError, match="t1"):
+        sales_load.load_tables(inputs, output, example.LIMITS, 0, strict=True)
+    assert not (tmp_path / "output").exists()
+    run = sales_load.load_tables(inputs, output, example.LIMITS, 0)
+    assert rows(run.lines.select("quantity", "total_revenue")) == [(None, None)]
+    assert run.audit.first().oversized_quantities == 1
+    assert read_table(spark, f"{output}/oversized_quantities").first().quantity == 1e19
 
 
 def test_findings_about_the_inputs_are_stored(spark, output):
@@ -57,6 +86,10 @@ def test_findings_about_the_inputs_are_stored(spark, output):
     assert set(stored("input_shapes")) == {("products", 4, 4), ("sales", 14, 6), ("stores", 5, 4)}
     assert ("sales", "amount", 1, 7.1) in stored("input_missing_values")
     assert ("sales", "negative_quantity", "corrected", 3) in stored("validation_warnings")
+    assert stored("amount_outliers") == [(*example.SALES[9], 0.125)]
+    previews = {(name, position): json.loads(row) for name, position, row in stored("previews")}
+    assert len(previews) == 5 + 4 + 5 + 3
+    assert tuple(previews["sales", 1].values()) == example.SALES[0]
 
 
 def test_a_rerun_leaves_nothing_of_the_earlier_table(spark, table_path, data_dir):
@@ -78,12 +111,22 @@ def test_an_extract_may_have_its_own_date_format(spark, tmp_path):
     paths = chain.input_paths(write_chain(tmp_path / "input", raw_sales=sales))
     dotted = replace(paths, date_format="dd.MM.yyyy HH:mm")
     opened = sales_load.open_inputs(spark, dotted, str(tmp_path / "output"))["sales"]
-    assert rows(opened.select("sale_date")) == [("2026-01-31",), ("2026-03-08",), *[(None,)] * 4]
+    days = repair_sales(opened).selectExpr("string(sale_date)")
+    assert rows(days) == [("2026-01-31",), ("2026-03-08",), *[(None,)] * 4]
+    assert opened.where(has_unreadable_date()).count() == 3
+
+
+def test_a_load_can_recover_ids_and_dates_first(spark, tmp_path):
+    sales = [("t", "S1 ", "p", 1, "2026-01-31 10:00:00", 1)]
+    data_dir = write_chain(tmp_path / "input", raw_sales=sales, stores=example.STORES)
+    paths = replace(chain.input_paths(data_dir), recover=True)
+    lines = sales_load.rebuild_sales_table(spark, paths, str(tmp_path / "output"))
+    assert rows(lines.selectExpr("city", "string(sale_date)")) == [("Alton", "2026-01-31")]
 
 
 def test_cleaning_alone_reports_what_it_removed(spark, data_dir, tmp_path):
     assert loading.clean_sales(spark, data_dir, str(tmp_path)).count() == 11
-    assert rows(read_table(spark, str(tmp_path / "cleaning_audit"))) == [(14, 2, 1, 11)]
+    assert rows(read_table(spark, str(tmp_path / "cleaning_audit"))) == [(14, 2, 1, 11, 0)]
 
 
 @pytest.mark.parametrize("job", ["load", "rebuild"])
@@ -105,17 +148,19 @@ def test_bad_inputs_stop_a_job_before_it_writes(spark, data_dir, tmp_path, job):
     assert not output.exists()
 
 
-def test_damage_inside_a_file_leaves_the_stored_table_as_it_was(spark, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_damage_inside_a_file_leaves_the_stored_table_as_it_was(spark, tmp_path, adaptive):
     paths = chain.input_paths(write_chain(tmp_path / "input", raw_sales=example.SALES))
     table = tmp_path / "output" / "retail_sales"
     sales_load.rebuild_sales_table(spark, paths, str(table))
     file = tmp_path / "input" / "raw_sales.parquet" / "part-0.parquet"
     # Damage made up for the test: the first page is overwritten, the footer left whole.
     file.write_bytes(b"PAR1" + b"\xff" * 60 + file.read_bytes()[64:])
-    with pytest.raises(errors.UnreadableInputError, match="sales"):
-        sales_load.run_sales_load(spark, paths, str(table.parent), example.LIMITS)
-    with pytest.raises(SPARK_FAILURES, match="part-0.parquet"):
-        sales_load.rebuild_sales_table(spark, paths, str(table))
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        with pytest.raises(errors.UnreadableInputError, match="sales"):
+            sales_load.run_sales_load(spark, paths, str(table.parent), example.LIMITS)
+        with pytest.raises(SPARK_FAILURES, match="part-0.parquet"):
+            sales_load.rebuild_sales_table(spark, paths, str(table))
     assert list(table.parent.iterdir()) == [table]
     assert read_table(spark, str(table)).count() == 11
 
@@ -141,6 +186,11 @@ def test_sql_takes_a_table_name_and_parameters(spark, table_path):
     assert spark.catalog.listTables() == []
 
 
+def test_the_default_statement_follows_the_table_name(spark, data_dir):
+    answer = loading.sql_over_table(spark, data_dir, table_name="my `sales`")
+    assert_same_rows(answer, defined_result(data_dir, "sql_over_table"))
+
+
 @pytest.mark.parametrize(
     "statement",
     ["DROP TABLE retail_sales", "INSERT INTO retail_sales SELECT * FROM retail_sales"],
@@ -175,6 +225,9 @@ def test_a_load_whose_tasks_committed_twice_is_redone(spark, table_path, monkeyp
     assert database.read_database_table(spark, embedded, "unlucky").count() == 11
     with pytest.raises(errors.DatabaseError, match="22 rows"):
         database.replace_database_table(lines, embedded, "unlucky", attempts=1)
+    assert database.read_database_table(spark, embedded, "unlucky").count() == 11
+    with pytest.raises(errors.DatabaseError):
+        database.fetch_database_table(spark, embedded, "unlucky", ["no such condition"])
 
 
 def test_database_failures_have_their_own_error(spark, table_path):
@@ -206,6 +259,29 @@ def test_the_command_line_loads_csv_files(spark, command, data_dir, tmp_path, ca
     assert_same_rows(stored, defined_result(data_dir, "sales_table_overwrite"))
 
 
+def test_deliveries_that_lack_a_source_leave_the_stored_table(spark, command, tmp_path):
+    def load(name, **tables):
+        (tmp_path / name).mkdir()
+        for source, records in tables.items():
+            with (tmp_path / name / f"{source}.csv").open("w", newline="") as file:
+                csv.writer(file).writerows([schemas.SOURCES[source].names, *records])
+        return command("load-deliveries", "--folder", tmp_path / name, "--output", tmp_path / "out")
+
+    assert load("whole", sales=example.SALES, products=example.PRODUCTS, stores=[]) == 0
+    refused = cli.EXIT_STATUS[errors.InputError]
+    assert load("no lists", sales=example.SALES[:1]) == load("nothing") == refused
+    assert read_table(spark, str(tmp_path / "out" / "retail_sales")).count() == 11
+
+
+def test_absent_sources_are_listed_or_stop_a_strict_load(spark, empty_dir, tmp_path):
+    with pytest.raises(errors.MissingInputError, match="sales"):
+        franchises.csv_sales_etl(spark, empty_dir, str(tmp_path), strict=True)
+    assert list(tmp_path.iterdir()) == []
+    franchises.csv_sales_etl(spark, empty_dir, str(tmp_path))
+    statuses = read_table(spark, str(tmp_path / "file_statuses")).select("source", "status")
+    assert dict(rows(statuses)) == dict.fromkeys(schemas.SOURCES, "missing")
+
+
 def test_the_command_line_runs_queries(spark, command, data_dir, table_path, tmp_path, capsys):
     assert command("query", "city_revenue", "--data", data_dir, "--output", tmp_path) == 0
     stored = read_table(spark, str(tmp_path / "result"))

@@ -1,14 +1,18 @@
 """The physical plans have the shape that large and lopsided data needs."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings
+from tillbook.models.segments import category_profiles
 from tillbook.operators import cleaning, reports
-from tillbook.operators.enrichment import enrich_sales
+from tillbook.operators.changes import merge_latest
+from tillbook.operators.enrichment import enrich_sales, product_totals
 from tillbook.operators.joins import absent_from, join_null_safe
 from tillbook.operators.ordering import SLICE, ordered_slices, slice_per_task
-from tillbook.plans import franchises, quality, revenue
+from tillbook.plans import chain, franchises, quality, revenue
 
 # Thresholds scaled down until a test table is too large to broadcast and a hot key counts as hot.
 AS_IF_HUGE = {
@@ -26,6 +30,21 @@ def final_plan(table):
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def shuffled_rows(table, key):
+    """How many rows each shuffle of the executed plan moves, if ``key`` is its only column."""
+    table.toArrow()
+    waiting, counts = [table._jdf.queryExecution().executedPlan().executedPlan()], []
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        waiting += [step.children().apply(place) for place in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            if set(re.findall(r"(\w+)#", step.outputPartitioning().toString())) == {key}:
+                counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
 @pytest.fixture
 def lopsided_sales(spark):
     """Sales of which one product has a third, and one store another third."""
@@ -40,7 +59,7 @@ def lopsided_sales(spark):
 
 
 def test_small_dimensions_leave_one_shuffle_of_the_sales(spark, small_dir):
-    plan = final_plan(revenue.revenue_stats(spark, small_dir))
+    plan = final_plan(chain.sales_lines(spark, small_dir))
     assert plan.count("BroadcastHashJoin") == 2
     assert plan.count("Exchange hashpartitioning") == 1
 
@@ -61,6 +80,28 @@ def test_a_hot_key_is_split_when_joined_to_its_own_total(spark, lopsided_sales):
         assert "skew=true" in final_plan(join_null_safe(lopsided_sales, totals, ["product_id"]))
 
 
+def test_sales_are_counted_before_they_meet_a_large_catalogue(spark, lopsided_sales):
+    stores = spark.range(500).selectExpr("string(id) AS store_id")
+    products = spark.range(500).selectExpr("string(id) product_id", "'Tools' category", "1d price")
+    with settings(spark, AS_IF_HUGE):
+        totals = product_totals(cleaning.clean_sales(lopsided_sales), stores, products, "category")
+        assert max(shuffled_rows(totals, "product_id")) <= 500
+        profiles = category_profiles(lopsided_sales, products)
+        assert max(shuffled_rows(profiles, "product_id")) <= 1500
+
+
+def test_a_merge_spreads_the_equal_rows_of_one_key(spark):
+    stored = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 < 2, id % 3, id) AS key", "bigint(NULL) AS version"
+    )
+    changes = spark.range(1, 3).selectExpr("id AS key", "1L AS version")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, AS_IF_HUGE | unaided):
+        merged = merge_latest(stored, changes, ["key"], ["version"])
+        per_task = [count for _, count in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_001 and max(per_task) < 15_000
+
+
 def test_a_hot_group_is_spread_over_ordered_slices(lopsided_sales):
     sliced = slice_per_task(ordered_slices(lopsided_sales, ["store_id", "amount"]))
     tasks = sliced.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct(SLICE))

@@ -17,8 +17,9 @@ from tests.support import (
     write_chain,
 )
 from tillbook import schemas
+from tillbook.errors import ConfigurationError
 from tillbook.jobs.reporting import query_value
-from tillbook.plans import chain, streams
+from tillbook.plans import chain, loading, streams
 from tillbook.streaming.base import STATE_SETTINGS, read_stream
 from tillbook.streaming.dedup import LATENESS_METRICS, BoundedDedupStream
 from tillbook.streaming.sales import SalesTableStream
@@ -75,6 +76,25 @@ def test_a_running_stream_stores_a_resent_row_once(spark, tmp_path):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_the_stream_and_the_full_load_refuse_each_others_table(spark, tmp_path):
+    data_dir = write_chain(tmp_path / "input", sales_feed=[upload(1, "2026-07-01")])
+    jobs = (streams.stream_sales_load, loading.sales_table_overwrite)
+    for first, second in (jobs, jobs[::-1]):
+        stored = first(spark, data_dir, str(tmp_path / first.__name__))
+        before = rows(stored)
+        with pytest.raises(ConfigurationError):
+            second(spark, data_dir, str(tmp_path / first.__name__))
+        assert rows(stored) == before
+
+
+def test_a_stream_whose_batches_are_gone_does_not_resume(spark, tmp_path):
+    data_dir = write_chain(tmp_path / "input", sales_feed=[upload(1, "2026-07-01")])
+    streams.stream_sales_load(spark, data_dir, str(tmp_path))
+    (tmp_path / "retail_sales").rename(tmp_path / "elsewhere")
+    with pytest.raises(ConfigurationError, match="checkpoint"):
+        streams.stream_sales_load(spark, data_dir, str(tmp_path))
+
+
 def test_a_late_row_in_an_old_file_joins_two_sessions_across_months(spark, tmp_path):
     apart = [upload(1, "2026-06-30 23:40"), upload(2, "2026-07-01 00:40")]
     data_dir, output = write_chain(tmp_path, sales_feed=apart), str(tmp_path / "output")

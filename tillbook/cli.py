@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import DatabaseError, InputError, TillbookError
-from tillbook.jobs import reporting, sales_load
+from tillbook.jobs import compaction, reporting, sales_load
 from tillbook.jobs.delivery_load import run_delivery_load
 from tillbook.jobs.sales_load import InputPaths
 from tillbook.operators.validation import Limits
@@ -17,7 +17,8 @@ from tillbook.plans.directory import named_queries
 from tillbook.session import build_session
 from tillbook.sources.database import Database
 from tillbook.sources.delivery_folder import read_delivery_folder
-from tillbook.sources.tables import read_table, replace_table
+from tillbook.sources.sales_table import monthly_sales_table, read_sales_table
+from tillbook.sources.tables import replace_table, require_path
 
 log = logging.getLogger(__name__)
 
@@ -29,20 +30,30 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate, clean, enrich and store an extract, then publish its reports and audit."""
-    paths = InputPaths(args.sales, args.products, args.stores, args.format, args.date_format)
+    paths = InputPaths(
+        args.sales, args.products, args.stores, args.format, args.date_format, args.recover
+    )
     return sales_load.run_sales_load(spark, paths, args.output, _limits(args)).audit
 
 
 def load_deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the same load on a folder of sales*.csv, products*.csv and stores*.csv files."""
-    delivered = read_delivery_folder(spark, args.folder)
-    return run_delivery_load(delivered, args.output, _limits(args), args.strict).audit
+    records = read_delivery_folder(spark, args.folder)
+    return run_delivery_load(records, args.output, _limits(args), args.strict).audit
 
 
 def load_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace a table of a JDBC database by a stored sales table."""
     database = Database(args.url, max_connections=args.connections)
-    return sales_load.load_database(read_table(spark, args.table), database, args.name)
+    return sales_load.load_database(read_sales_table(spark, args.table), database, args.name)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compact the files of a sales table that a stream has loaded, while the stream rests."""
+    require_path(spark, f"{args.table}/versions")
+    table = monthly_sales_table(spark, args.table)
+    compaction.compact(table, args.max_file_rows)
+    return compaction.month_summary(table).orderBy("month")
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -100,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add(load, "--sales", "--products", "--stores", "--output")
     options.add_argument("--format", choices=sales_load.INPUT_FORMATS, default="csv")
     options.add_argument("--date-format", help="pattern of the sale dates, if not yyyy-MM-dd")
+    options.add_argument("--recover", action="store_true", help="mend misspelled ids and dates")
     _add_limits(options)
 
     options = add(load_deliveries, "--folder", "--output")
@@ -110,6 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--name", default=reporting.SALES_TABLE, help="table in the database")
     options.add_argument("--connections", type=int, default=Database.max_connections)
 
+    options = add(compact, "--table")
+    options.add_argument("--max-file-rows", type=int, default=compaction.MAX_FILE_ROWS)
+
     add(report, "--table", "--output")
 
     options = add(sql, "--table")

@@ -17,6 +17,10 @@ class MissingInputError(InputError):
     """An expected file or table does not exist."""
 
 
+class UnassignedInputError(InputError):
+    """A delivered file's name does not say which input it belongs to."""
+
+
 class EmptyInputError(InputError):
     """A file exists but has not even a header."""
 
@@ -34,7 +38,7 @@ class MalformedRecordError(InputError):
 
 
 class BadNumberError(InputError):
-    """A numeric column holds text that is no number."""
+    """A numeric column holds text that is no number, or a number too large to store."""
 
 
 class UnreadableDateError(InputError):
@@ -45,5 +49,9 @@ class IncompleteTableError(InputError):
     """A stored table was left half-written by a stopped job, which must be run again."""
 
 
+class ConsistencyError(TillbookError):
+    """A job's check of its own result failed, so the result was not published."""
+
+
 class DatabaseError(TillbookError):
     """A relational database could not be reached, written or read."""

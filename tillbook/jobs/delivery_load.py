@@ -3,38 +3,51 @@
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.errors import MissingInputError
 from tillbook.jobs.sales_load import LoadResult, load_tables
 from tillbook.operators import deliveries
 from tillbook.operators.validation import Limits
-from tillbook.sources.tables import replace_tables
 from tillbook.sources.workspace import materialize
 
 QUARANTINE_TABLE = "rejected_records"
 
 
 def run_delivery_load(
-    delivered: DataFrame, output_dir: str, limits: Limits, strict: bool = False
+    records: DataFrame,
+    output_dir: str,
+    limits: Limits,
+    strict: bool = False,
+    allow_absent: bool = False,
 ) -> LoadResult:
-    """Run the whole job on a table of deliveries.
+    """Run the whole job on the records of a table or folder of deliveries.
 
     Besides the outputs of any load it writes ``file_statuses`` and ``rejected_records``, which say
     what was left out and why. With ``strict``, the first bad file or record raises an
-    ``InputError`` instead, before anything is written. Cells of undeclared columns are kept in
+    ``InputError`` instead, before anything is written. So does a source without any usable file,
+    unless ``allow_absent`` lets it count as empty. Cells of undeclared columns are kept in
     ``sales_extras``, ``products_extras`` and ``stores_extras``.
     """
     started = time.monotonic()
-    records = materialize(deliveries.split_records(delivered), "records")
+    records = materialize(records, "records")
     statuses, rejected = deliveries.file_statuses(records), deliveries.rejected_records(records)
     if strict:
         deliveries.require_good_files(statuses)
         deliveries.require_good_records(rejected)
-    replace_tables({"file_statuses": statuses, QUARANTINE_TABLE: rejected}, output_dir)
+    for source in deliveries.absent_sources(records):
+        if strict or not allow_absent:
+            raise MissingInputError(f"no usable {source} file was delivered")
+        absent = records.sparkSession.range(1).select(
+            F.lit(source).alias("source"), F.lit("missing").alias("status")
+        )
+        statuses = statuses.unionByName(absent, allowMissingColumns=True)
     inputs = {
         source: deliveries.typed_rows(records, source)
         .drop("file_id", "record_no")
         .withColumnRenamed("extras", f"{source}_extras")
         for source in schemas.SOURCES
     }
-    return load_tables(inputs, output_dir, limits, started)
+    findings = {"file_statuses": statuses, QUARANTINE_TABLE: rejected}
+    return load_tables(inputs, output_dir, limits, started, strict, findings)

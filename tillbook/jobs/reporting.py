@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.columns import quoted
 from tillbook.operators import reports
-from tillbook.operators.totals import totals_by
+from tillbook.operators.totals import ranged_totals_by, totals_by
 from tillbook.session import run_together
-from tillbook.sources.tables import read_table, replace_table, replace_tables
+from tillbook.sources.sales_table import read_sales_table
+from tillbook.sources.tables import replace_table, replace_tables
 from tillbook.sources.workspace import working_folder
 
 SALES_TABLE = "retail_sales"
@@ -18,7 +19,7 @@ SALES_TABLE = "retail_sales"
 
 def publish_reports(spark: SparkSession, table_path: str, output_dir: str) -> dict[str, DataFrame]:
     """Replace every standard report under ``output_dir`` and return them by name."""
-    lines = read_table(spark, table_path)
+    lines = read_sales_table(spark, table_path)
     by_place, by_product = _summaries(lines, "region", *reports.STORE_DAY)
     builders = {
         "store_daily_revenue": partial(reports.store_daily_revenue, by_place),
@@ -30,7 +31,7 @@ def publish_reports(spark: SparkSession, table_path: str, output_dir: str) -> di
         "daily_trend": partial(reports.daily_trend, by_place),
         "top_three_products": partial(reports.best_selling_products, by_product),
         "top_seven_products": partial(reports.best_selling_names, by_product),
-        "revenue_stats": partial(reports.revenue_stats, lines),
+        "revenue_stats": partial(reports.revenue_stats, by_product),
     }
 
     def publish(name: str) -> DataFrame:
@@ -41,7 +42,7 @@ def publish_reports(spark: SparkSession, table_path: str, output_dir: str) -> di
 
 def publish_dashboard(spark: SparkSession, table_path: str, output_dir: str) -> DataFrame:
     """Replace only the dashboard's series under ``output_dir`` and return them."""
-    summaries = _summaries(read_table(spark, table_path), "region", "city", "sale_date")
+    summaries = _summaries(read_sales_table(spark, table_path), "region", "city", "sale_date")
     return replace_table(reports.dashboard_series(*summaries), f"{output_dir}/dashboard_series")
 
 
@@ -50,7 +51,7 @@ def _summaries(lines: DataFrame, *place_keys: str) -> tuple[DataFrame, DataFrame
     stored = replace_tables(
         {
             "by_place": totals_by(lines, *place_keys),
-            "by_product": totals_by(lines, "product_name", "category"),
+            "by_product": ranged_totals_by(lines, "product_name", "category"),
         },
         working_folder(lines.sparkSession, "summaries"),
     )
@@ -71,7 +72,7 @@ def query_table(
     """
     view = f"stored_{uuid.uuid4().hex}"
     query = statement.strip().removesuffix(";")
-    read_table(spark, table_path).createTempView(view)
+    read_sales_table(spark, table_path).createTempView(view)
     try:
         return spark.sql(f"WITH {quoted(table_name)} AS (TABLE {view}) (\n{query}\n)", parameters)
     finally:

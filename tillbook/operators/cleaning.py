@@ -22,8 +22,13 @@ def distinct_rows(table: DataFrame) -> DataFrame:
 
 
 def whole_units(quantity: Column) -> Column:
-    """A repaired quantity without its fraction; 0 if it is missing or beyond 64 bits."""
-    return or_zero(quantity.try_cast("bigint"))
+    """A repaired quantity without its fraction: 0 if it is missing, null if ``is_oversized``."""
+    return F.when(~is_oversized(or_zero(quantity)), or_zero(quantity).try_cast("bigint"))
+
+
+def is_oversized(quantity: Column) -> Column:
+    """Whether a quantity exceeds 64 bits. Its sale stays, with unknown units and revenue."""
+    return quantity >= float(2**63)
 
 
 def settle_missing_values(distinct_sales: DataFrame) -> DataFrame:
@@ -41,12 +46,13 @@ def clean_sales(sales: DataFrame, min_quantity: float = Limits.min_quantity) ->
     return settle_missing_values(repair_sales(sales, min_quantity).distinct())
 
 
-def removal_counts(counted_sales: DataFrame) -> DataFrame:
+def removal_counts(counted_sales: DataFrame, *keys: str) -> DataFrame:
     """Account for every raw row, given the ``count_copies`` of the repaired sales."""
     rows_in = or_zero(F.sum("copies"))
-    return counted_sales.agg(
+    return counted_sales.groupBy(*keys).agg(
         rows_in.alias("rows_in"),
         (rows_in - F.count("*")).alias("duplicates_removed"),
         (F.count("*") - F.count("amount")).alias("nulls_dropped"),
         F.count("amount").alias("rows_cleaned"),
+        F.count_if(is_oversized(F.col("quantity"))).alias("oversized_quantities"),
     )

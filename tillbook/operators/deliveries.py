@@ -15,6 +15,7 @@ from tillbook.errors import (
     MalformedRecordError,
     MissingColumnError,
     MissingInputError,
+    UnassignedInputError,
 )
 from tillbook.functions import csv_text
 from tillbook.functions.text import empty_to_null
@@ -24,6 +25,7 @@ NUMBER_COLUMNS = ("quantity", "amount", "price")
 BLOCK_LINES = 1_000
 
 _FILE_ERRORS = {
+    "unassigned": (UnassignedInputError, "is not named as a sales, products or stores file"),
     "missing": (MissingInputError, "was not delivered"),
     "empty": (EmptyInputError, "is empty"),
     "missing_column": (MissingColumnError, "lacks a required column"),
@@ -39,26 +41,38 @@ def split_records(
     A file without records keeps one row with a null ``record_no``. Files are cut into blocks of
     lines that are parsed by different tasks, so one large file does not hold up the job.
     """
-    text = F.col("record_text")
-    numbers = [_cell(name) for name in number_columns]
-    reason = csv_text.reject_reason(text, F.size("fields"), F.size("header"), numbers)
-    record_no = F.col("first_record").cast("bigint") + F.col("line_no")
-    return (
+    lines = (
         _line_blocks(deliveries)
         .repartition(task_count(deliveries.sparkSession), "file_id", "first_record")
         .select("*", F.posexplode_outer("lines").alias("line_no", "record_text"))
-        # As a generator's output the line is split once; Spark would copy a plain expression
-        # into every later filter that uses it.
-        .withColumn("fields", F.explode(F.array(csv_text.split_fields(text))))
-        .withColumns({"record_no": record_no, "reason": reason})
+        .withColumn("record_no", F.col("first_record").cast("bigint") + F.col("line_no"))
         .drop("first_record", "lines", "line_no")
     )
+    return parse_records(lines, number_columns)
+
+
+def parse_records(lines: DataFrame, number_columns: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:
+    """Add ``fields`` and ``reason`` to rows that have a ``record_text`` and ``header_columns``."""
+    text = F.col("record_text")
+    numbers = [_cell(name) for name in number_columns]
+    reason = csv_text.reject_reason(text, F.size("fields"), F.size("header"), numbers)
+    # As a generator's output the line is split once; Spark would copy a plain expression into
+    # every later filter that uses it.
+    split = lines.withColumn("fields", F.explode(F.array(csv_text.split_fields(text))))
+    return split.withColumn("reason", reason)
+
+
+def header_columns(header_line: Column) -> list[Column]:
+    """What every record carries of its file's first line."""
+    return [
+        csv_text.split_fields(header_line).alias("header"),
+        (~csv_text.has_unclosed_quote(header_line)).alias("header_readable"),
+    ]
 
 
 def _line_blocks(deliveries: DataFrame) -> DataFrame:
     """Each file's header with a block of its ``lines``, which starts at ``first_record``."""
     lines = F.col("lines")
-    header_line = F.get(lines, 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size(lines) - 1, F.lit(1)), F.lit(BLOCK_LINES))
     return (
         deliveries.withColumn("lines", csv_text.non_empty_lines(F.col("content")))
@@ -68,8 +82,7 @@ def _line_blocks(deliveries: DataFrame) -> DataFrame:
             "file_name",
             lines,
             lines.isNotNull().alias("delivered"),
-            csv_text.split_fields(header_line).alias("header"),
-            (~csv_text.has_unclosed_quote(header_line)).alias("header_readable"),
+            *header_columns(F.get(lines, 0)),
         )
         .withColumn("first_record", F.explode(starts))
         .withColumn("lines", F.slice(lines, F.col("first_record") + 1, BLOCK_LINES))
@@ -77,15 +90,19 @@ def _line_blocks(deliveries: DataFrame) -> DataFrame:
 
 
 def file_statuses(records: DataFrame) -> DataFrame:
-    """Each file's ``status`` (missing, empty, missing_column, malformed or ok) and counts."""
+    """Each file's ``status`` and counts.
+
+    The status is unassigned (to any source), missing, empty, missing_column, malformed or ok.
+    """
     lacks_column = F.lit(False)
     for source in schemas.SOURCES:
         lacks_column |= (F.col("source") == source) & ~_has_columns_of(source)
     header_fault = (
-        F.when(~F.col("delivered"), "missing")
+        F.when(F.col("source").isNull(), "unassigned")
+        .when(~F.col("delivered"), "missing")
         .when(F.col("header").isNull(), "empty")
-        .when(lacks_column, "missing_column")
         .when(~F.col("header_readable"), "malformed")
+        .when(lacks_column, "missing_column")
     )
     malformed = F.col("reason").isin(csv_text.UNCLOSED_QUOTE, csv_text.TOO_MANY_FIELDS)
     counted = records.groupBy("file_id", "source", "file_name", header_fault.alias("status")).agg(
@@ -101,6 +118,12 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_name", "record_no", "reason", "record_text")
 
 
+def absent_sources(records: DataFrame) -> list[str]:
+    """The sources that have no file with a usable header."""
+    usable = records.agg(*(F.bool_or(_is_usable_for(source)) for source in schemas.SOURCES)).first()
+    return [source for source, found in zip(schemas.SOURCES, usable) if not found]
+
+
 def require_good_files(statuses: DataFrame) -> None:
     """Raise the ``InputError`` that fits the first file whose status is not ok."""
     bad = statuses.where(F.col("status") != "ok").orderBy("file_id").first()
@@ -125,11 +148,7 @@ def typed_rows(records: DataFrame, source: str) -> DataFrame:
     """
     schema = schemas.SOURCES[source]
     loadable = records.where(
-        (F.col("source") == source)
-        & F.col("header_readable")
-        & _has_columns_of(source)
-        & F.col("record_no").isNotNull()
-        & F.col("reason").isNull()
+        _is_usable_for(source) & F.col("record_no").isNotNull() & F.col("reason").isNull()
     )
     typed = (_cell(field.name).try_cast(field.dataType).alias(field.name) for field in schema)
     return loadable.select("file_id", "record_no", *typed, _extras(schema.names).alias("extras"))
@@ -169,6 +188,10 @@ def _cell(name: str) -> Column:
     return csv_text.cell_value(F.get("fields", _index_of(name)))
 
 
+def _is_usable_for(source: str) -> Column:
+    return (F.col("source") == source) & F.col("header_readable") & _has_columns_of(source)
+
+
 def _has_columns_of(source: str) -> Column:
     required = F.array(*map(F.lit, schemas.SOURCES[source].names))
     return F.size(F.array_except(required, "header")) == 0

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import nan_to_null, quoted
 from tillbook.functions.money import line_revenue
+from tillbook.operators.joins import join_null_safe
+from tillbook.operators.totals import ranged_totals_by
 
 # Appended to a column name that both sides of a join have, left side first.
 CLASH_SUFFIXES = ("_x", "_y")
@@ -41,6 +43,21 @@ def enrich_sales(cleaned: DataFrame, stores: DataFrame, products: DataFrame) ->
     return join_dimensions(cleaned, stores, products).withColumn("total_revenue", revenue)
 
 
+def product_totals(
+    cleaned: DataFrame, stores: DataFrame, products: DataFrame, *keys: str
+) -> DataFrame:
+    """The ``ranged_totals_by`` of the sales lines for columns of the product, without the lines.
+
+    A line's revenue follows from its product and quantity, so sales are counted by those before
+    they meet the catalogue. That join then has few rows and no hot key.
+    """
+    placed = join_null_safe(cleaned, stores.select("store_id"), ["store_id"])
+    counted = placed.groupBy("product_id", "quantity").agg(F.count("*").alias("_lines"))
+    priced = join_null_safe(counted, nan_to_null(products), ["product_id"])
+    lines = priced.withColumn("total_revenue", line_revenue(F.col("quantity"), F.col("price")))
+    return ranged_totals_by(lines, *keys, copies=F.col("_lines"))
+
+
 def _joined_names(left: list[str], right: list[str]) -> list[str]:
     return [
         name + suffix if name in left and name in right else name

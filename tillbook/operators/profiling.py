@@ -1,12 +1,11 @@
-"""The size, gaps and first rows of a table, and how its values drift."""
+"""The size, gaps and first rows of a table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ascending, column, nan_to_null, or_zero
-from tillbook.functions.dates import utc_day
+from tillbook.functions.columns import ascending, column, nan_to_null
 from tillbook.functions.money import percent
 from tillbook.operators.joins import stack
 from tillbook.operators.ordering import top_rows
@@ -52,40 +51,14 @@ def preview(table: DataFrame, count: int = 5) -> DataFrame:
     return top_rows(nan_to_null(table), ascending(*table.columns), count)
 
 
-def weekly_drift(
-    baseline: DataFrame, feed: DataFrame, names: Sequence[str] = ("quantity", "amount")
-) -> DataFrame:
-    """How far each upload week's values of some columns are from those of a baseline.
-
-    Values are counted in classes: missing, negative, zero, and one per power of two. ``distance``
-    is the share of the week's rows that would have to change class to match the baseline. A till
-    that starts to send cents for rupees breaks no rule, but shows here.
-    """
-    uploaded = utc_day("received_at")
-    weeks = _size_classes(feed, names, F.date_sub(uploaded, F.weekday(uploaded)))
-    usual = _size_classes(baseline, names, F.lit(None).cast("date"))
-    usual = usual.select("column_name", "size_class", F.col("share").alias("usual_share"))
-    excess = F.greatest(F.col("share") - or_zero("usual_share"), F.lit(0))
-    return (
-        weeks.join(usual, ["column_name", "size_class"], "left")
-        .groupBy("week", "column_name")
-        .agg(F.sum("count").alias("n_rows"), F.sum(excess).alias("distance"))
-    )
+def row_as_json(names: list[str]) -> Column:
+    """The named columns as one ``row`` of text, so that rows of several tables fit in one."""
+    return F.to_json(F.struct(*map(column, names)), {"ignoreNullFields": "false"}).alias("row")
 
 
-def _size_classes(table: DataFrame, names: Sequence[str], week: Column) -> DataFrame:
-    value, classes = F.col("value"), Window.partitionBy("week", "column_name")
-    size_class = (
-        F.when(value.isNull(), "missing")
-        .when(value < 0, "negative")
-        .when(value == 0, "zero")
-        .otherwise(F.rint(F.log2(value)).try_cast("int").cast("string"))
-    )
-    return (
-        nan_to_null(table)
-        .withColumn("week", week)
-        .unpivot("week", list(names), "column_name", "value")
-        .groupBy("week", "column_name", size_class.alias("size_class"))
-        .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(classes))
-    )
+def first_rows(name: str, table: DataFrame, count: int) -> DataFrame:
+    """The rows that a table's files begin with. Unlike ``preview``, this reads no further."""
+    texts = [text for (text,) in table.select(row_as_json(table.columns)).take(count)]
+    numbered = F.posexplode(F.lit(texts).cast("array<string>")).alias("index", "row")
+    rows = table.sparkSession.range(1, numPartitions=1).select(numbered)
+    return rows.select(F.lit(name).alias("table_name"), F.expr("index + 1 AS position"), "row")

@@ -1,7 +1,7 @@
 """The standard sales reports.
 
-Except for ``revenue_stats``, each takes sales lines or any ``totals_by`` of them that still has
-the columns it groups by. Reports group by names, not ids, as their readers do.
+Each takes sales lines or any ``totals_by`` of them that still has the columns it groups by;
+``revenue_stats`` needs ``ranged_totals_by``. Reports group by names, not ids, as their readers do.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,18 +13,18 @@ from tillbook.functions.dates import month_day_label
 from tillbook.functions.text import first_word
 from tillbook.operators.joins import stack
 from tillbook.operators.ordering import rank_summary, top_rows
-from tillbook.operators.totals import revenue_as, totals_by
+from tillbook.operators.totals import ranged_totals_by, revenue_as, totals_by
 
 STORE_DAY = ("store_name", "city", "sale_date")
 
 
-def revenue_stats(lines: DataFrame) -> DataFrame:
+def revenue_stats(sales: DataFrame) -> DataFrame:
     """The mean, highest and lowest revenue of the lines that have one."""
-    revenue = F.col("total_revenue")
-    return lines.agg(
-        money.from_cents(F.avg(money.to_cents(revenue))).alias("mean_revenue"),
-        F.max(revenue).alias("max_revenue"),
-        F.min(revenue).alias("min_revenue"),
+    totals = ranged_totals_by(sales) if "total_revenue" in sales.columns else sales
+    return totals.agg(
+        money.from_cents(F.sum("cents") / F.sum("priced")).alias("mean_revenue"),
+        F.max("highest").alias("max_revenue"),
+        F.min("lowest").alias("min_revenue"),
     )
 
 

@@ -30,6 +30,22 @@ def totals_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def ranged_totals_by(lines: DataFrame, *keys: str, copies: Column | int = 1) -> DataFrame:
+    """``totals_by``, also of the ``priced`` lines, with their ``lowest`` and ``highest`` revenue.
+
+    Each row stands for ``copies`` equal lines.
+    """
+    revenue, copies = F.col("total_revenue"), F.lit(copies)
+    return lines.groupBy(*keys).agg(
+        F.sum(copies).alias("transactions"),
+        F.sum(F.col("quantity") * copies).alias("units"),
+        F.sum(to_cents(revenue) * copies).alias("cents"),
+        F.sum(F.when(revenue.isNotNull(), copies)).alias("priced"),
+        F.min(revenue).alias("lowest"),
+        F.max(revenue).alias("highest"),
+    )
+
+
 def revenue_as(name: str) -> Column:
     """The ``cents`` of a total, as a currency column of the given name."""
     return from_cents(F.col("cents")).alias(name)

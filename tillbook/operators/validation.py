@@ -118,12 +118,17 @@ def nonpositive_prices(products: DataFrame, sales: DataFrame) -> DataFrame:
     return listed.withColumn("sales_rows", or_zero("sales_rows"))
 
 
+def has_unreadable_date() -> Column:
+    """Whether an unrepaired sale has a date text that the load turns into null."""
+    text = F.col("sale_date")
+    return text.isNotNull() & parse_day(text).isNull()
+
+
 def unreadable_dates(sales: DataFrame) -> DataFrame:
     """Each date text that strict parsing refuses, with the rows and stores that sent it."""
-    text = F.col("sale_date")
     return (
-        sales.where(text.isNotNull() & parse_day(text).isNull())
-        .groupBy(text.alias("date_text"))
+        sales.where(has_unreadable_date())
+        .groupBy(F.col("sale_date").alias("date_text"))
         .agg(F.count("*").alias("n_rows"), F.count_distinct("store_id").alias("n_stores"))
     )
 
@@ -139,8 +144,9 @@ def parse_dates_strict(sales: DataFrame) -> DataFrame:
 
 
 def rewrite_dates(sales: DataFrame, date_format: str) -> DataFrame:
-    """The sales with dates in a Spark datetime pattern rewritten as ISO days; others get null."""
-    return sales.withColumn("sale_date", F.try_to_date("sale_date", date_format).cast("string"))
+    """The sales with dates in a Spark datetime pattern rewritten as ISO days. Other texts stay."""
+    iso_day = F.try_to_date("sale_date", date_format).cast("string")
+    return sales.withColumn("sale_date", F.coalesce(iso_day, "sale_date"))
 
 
 def recover_sale_days(sales: DataFrame) -> DataFrame:

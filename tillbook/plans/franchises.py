@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.jobs.delivery_load import QUARANTINE_TABLE, run_delivery_load
+from tillbook.jobs.delivery_runs import DeliveryRuns
 from tillbook.operators import deliveries
 from tillbook.operators.validation import Limits
 from tillbook.plans import chain
@@ -24,10 +25,23 @@ def csv_sales_etl(
 ) -> DataFrame:
     """Run the whole load on the delivered files and return the stored sales lines."""
     output_dir = output_dir or new_folder(spark, "franchise-load")
-    run = run_delivery_load(chain.table(spark, data_dir, "csv_files"), output_dir, limits, strict)
+    records = _records(spark, data_dir)
+    run = run_delivery_load(records, output_dir, limits, strict, allow_absent=True)
     return run.lines.select(*schemas.SALES_LINES.names)
 
 
+def delivery_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: Limits = chain.EXTRACT_LIMITS,
+) -> DataFrame:
+    """Load each sales file with its folder's lists, and return each run's audit or its failure."""
+    runs = DeliveryRuns(spark, output_dir or new_folder(spark, "delivery-runs"))
+    runs.run_waiting(chain.table(spark, data_dir, "csv_files"), limits)
+    return runs.read()
+
+
 def csv_scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable records of the sales files, typed and bound by header name."""
     return deliveries.scan_sales(chain.table(spark, data_dir, "csv_files"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, integrity, profiling, sampling, store_health, validation
+from tillbook.operators.drift import weekly_drift
 from tillbook.operators.enrichment import join_dimensions
 from tillbook.operators.joins import stack
 from tillbook.operators.validation import Limits
@@ -135,8 +136,8 @@ def store_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each week's uploaded quantities and amounts are from those of the extract."""
-    return profiling.weekly_drift(*chain.tables(spark, data_dir, "raw_sales", "sales_feed"))
+    """How far each store's weekly quantities and amounts are from its own past, worst first."""
+    return weekly_drift(*chain.tables(spark, data_dir, "raw_sales", "sales_feed"))
 
 
 def store_audit_sample(

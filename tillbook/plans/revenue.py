@@ -10,7 +10,7 @@ from tillbook.plans import chain
 
 def revenue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, highest and lowest revenue of a line."""
-    return reports.revenue_stats(chain.sales_lines(spark, data_dir))
+    return reports.revenue_stats(chain.product_totals(spark, data_dir))
 
 
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +45,13 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_three_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products that sold the most units, with category and revenue."""
-    return reports.best_selling_products(chain.sales_lines(spark, data_dir), 3)
+    totals = chain.product_totals(spark, data_dir, "product_name", "category")
+    return reports.best_selling_products(totals, 3)
 
 
 def top_seven_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven product names that sold the most units, with chart labels."""
-    return reports.best_selling_names(chain.sales_lines(spark, data_dir), 7)
+    return reports.best_selling_names(chain.product_totals(spark, data_dir, "product_name"), 7)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def weekday_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All earning products by revenue, classed by their place in the cumulative total."""
-    return breakdowns.abc_classes(chain.sales_lines(spark, data_dir))
+    return breakdowns.abc_classes(chain.product_totals(spark, data_dir, "product_id"))
 
 
 def receipt_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,5 +11,6 @@ records AS (
 )
 SELECT *,
        [header[i] FOR i IN range(1, len(header) + 1)
-        IF NOT regexp_full_match(cells[i], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')] AS not_numbers
+        IF NOT regexp_full_match(cells[i], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+           OR isinf(try_cast(cells[i] AS DOUBLE))] AS not_numbers
 FROM records

@@ -1,43 +1,69 @@
-"""A folder of delivered CSV files as a table with one row per file."""
+"""A folder of delivered CSV files, of any number and size, as a table of records."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.functions.text import empty_to_null
+from tillbook.operators.deliveries import header_columns, parse_records
+from tillbook.operators.ordering import number_rows
 from tillbook.sources import files
-from tillbook.sources.tables import require_path
+from tillbook.sources.tables import reading, require_path
+
+_SOURCE_IN_NAME = f"(?:^|/)({'|'.join(schemas.SOURCES)})[^/]*$"
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under a folder, with the columns of ``schemas.DELIVERIES``.
+    """All CSV files under a folder, in the form that ``deliveries.split_records`` gives.
 
-    A file's source is the start of its name, as in ``F007/sales_2026-01-31.csv``. Its id is a
-    hash of that relative path, so it keeps the id from run to run.
+    A file's source is the start of its name in any case, as in ``F007/Sales_2026-01-31.CSV``, and
+    otherwise null. Its id is a hash of that relative path, so it keeps the id from run to run.
+    Files are read as lines, so a large one is split among tasks.
     """
     require_path(spark, path)
-    sources = list(schemas.SOURCES)
-    found = spark.read.format("binaryFile").load(
-        path, recursiveFileLookup=True, pathGlobFilter="{" + ",".join(sources) + "}*.csv"
+    folder = files.locate(spark, files.qualified(spark, path))[1].toUri().getPath()
+    text = spark.read.text(
+        path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
     )
-    listed = spark.createDataFrame([(unquote(uri),) for uri in found.inputFiles()], "path string")
-    folder = files.qualified(spark, path)
-    found, listed = _with_file_name(found, folder), _with_file_name(listed, folder)
-    # Spark lists a file of zero bytes but reads no row from it; it must be reported as empty.
-    empty = listed.join(found, "file_name", "left_anti").withColumns(
-        {"modificationTime": F.current_timestamp(), "content": F.lit(b"")}
+    with reading(path):
+        lines = _numbered_lines(text, folder)
+    headers = lines.where(F.col("record_no") == 0).select(
+        "file_name", *header_columns(F.col("record_text"))
     )
-    return found.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("file_name").alias("file_id"),
-        F.regexp_extract("path", f"/({'|'.join(sources)})[^/]*$", 1).alias("source"),
-        "file_name",
-        F.col("modificationTime").alias("logged_at"),
-        F.col("content").cast("string"),
+    # An empty file gives no line, so every listed file gets a row without a record.
+    listed = _input_files(text).select(_file_name("uri", folder))
+    records = lines.where(F.col("record_no") > 0).unionByName(listed, allowMissingColumns=True)
+    described = records.join(headers, "file_name", "left").withColumns(
+        {
+            "file_id": F.xxhash64("file_name"),
+            "source": empty_to_null(F.regexp_extract(F.lower("file_name"), _SOURCE_IN_NAME, 1)),
+            "delivered": F.lit(True),
+        }
     )
+    return parse_records(described)
+
+
+def _numbered_lines(text: DataFrame, folder: str) -> DataFrame:
+    """The lines that are not empty, with ``record_no`` counting from 0 in each file."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = text.select(
+        _file_name("_metadata.file_path", folder),
+        place.alias("place"),
+        F.regexp_replace("value", r"\A\ufeff|\r\z", "").alias("record_text"),
+    ).where(F.col("record_text") != "")
+    numbered = number_rows(lines, [F.col("place")], "record_no", ["file_name"])
+    return numbered.withColumn("record_no", F.col("record_no") - 1).drop("place")
+
+
+def _input_files(table: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in Spark's own listing of a table, without copying it to Python."""
+    spark = table.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
 
 
-def _with_file_name(table: DataFrame, folder: str) -> DataFrame:
-    """Add ``path`` relative to the folder. A scheme is written with one slash or with three."""
-    path, root = (F.regexp_replace(text, "^[^:]+:/+", "") for text in ("path", F.lit(folder)))
-    return table.withColumn("file_name", F.substr(path, F.length(root) + 1))
+def _file_name(uri: str, folder: str) -> Column:
+    path = F.regexp_replace(uri, "^[^:]+:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(folder.rstrip("/")) + 2)).alias("file_name")

@@ -98,6 +98,11 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return replace_table(rows, f"{path}/batch-{batch_id:010d}")
 
 
+def finished_batches(spark: SparkSession, path: str) -> int:
+    """How many batches of a table have been written to the end."""
+    return files.count_matching(spark, f"{path}/batch-*/_SUCCESS")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Open a table stored by ``replace_table`` or ``append_batch``, ignoring unfinished batches.
 

@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,17 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a ``working_folder`` that is removed as soon as the block ends."""
+    folder = working_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once, store it in a ``working_folder`` and read it back.
 

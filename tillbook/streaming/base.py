@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.session import SHUFFLE_PARTITIONS, default_settings, task_count
+from tillbook.sources import files
 
 # State lives on the executors' disks rather than their heaps, and each micro-batch uploads only
 # its changes to the checkpoint.
@@ -69,6 +70,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far, read from its stored tables."""
 
+    def _last_finished_batch(self) -> int:
+        """The number of the last micro-batch that the checkpoint has as done, or -1."""
+        commits = files.matching(self.spark, f"{self.folder}/checkpoint/commits/[0-9]*")
+        return max((int(path.rpartition("/")[2]) for path in commits), default=-1)
+
     def _run(self, stream: DataFrame, store: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Start passing each micro-batch's new or updated rows, and its number, to ``store``."""
 

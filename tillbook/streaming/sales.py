@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook import schemas
+from tillbook.errors import ConfigurationError
 from tillbook.functions.columns import highest_first
 from tillbook.jobs.reporting import SALES_TABLE
 from tillbook.operators import reports
@@ -19,10 +20,14 @@ from tillbook.operators.enrichment import enrich_sales
 from tillbook.operators.ordering import top_rows_per_group
 from tillbook.operators.totals import add_totals, totals_by
 from tillbook.operators.validation import repair_sales
+from tillbook.sources import files
 from tillbook.sources.monthly_table import MonthlyTable
-from tillbook.sources.tables import append_batch, read_table
+from tillbook.sources.sales_table import monthly_sales_table
 from tillbook.streaming.base import StreamJob, first_arrivals
 
+# Leaves version numbers between two micro-batches, for compactions while the stream rests.
+_VERSIONS_PER_BATCH = 1_000_000
+
 
 def clean_stream(feed: DataFrame) -> DataFrame:
     """The streaming form of ``operators.cleaning.clean_sales``."""
@@ -37,15 +42,36 @@ class SalesTableStream(StreamJob):
         """Where the sales table is."""
         return f"{self.folder}/{SALES_TABLE}"
 
+    @cached_property
+    def table(self) -> MonthlyTable:
+        return monthly_sales_table(self.spark, self.table_path)
+
     def start(self, feed: DataFrame, stores: DataFrame, products: DataFrame) -> StreamingQuery:
-        """Start loading the streaming ``feed``; stores and products are ordinary tables."""
+        """Start loading the streaming ``feed``; stores and products are ordinary tables.
+
+        The stream knows a resend only by its own state. It therefore raises ``ConfigurationError``
+        for a table that a full load wrote, or that does not hold the batches of its checkpoint.
+        """
+
         def store(cleaned: DataFrame, batch_id: int) -> None:
-            append_batch(enrich_sales(cleaned, stores, products), self.table_path, batch_id)
+            self._require_own_table(batch_id - 1)
+            lines = enrich_sales(cleaned, stores, products)
+            self.table.append(lines, batch_id * _VERSIONS_PER_BATCH)
 
+        self._require_own_table(self._last_finished_batch())
         return self._run(clean_stream(feed), store)
 
     def result(self) -> DataFrame:
-        return read_table(self.spark, self.table_path, schemas.SALES_LINES)
+        return self.table.read()
+
+    def _require_own_table(self, finished: int) -> None:
+        if files.count_matching(self.spark, f"{self.table_path}/{{_SUCCESS,part-*}}"):
+            raise ConfigurationError(f"{self.table_path} was written by a full load")
+        stored = self.table.version() // _VERSIONS_PER_BATCH
+        if stored not in (finished, finished + 1):
+            raise ConfigurationError(
+                f"{self.table_path} ends with batch {stored}, but the checkpoint with {finished}"
+            )
 
 
 class StoreRevenueStream(StreamJob):
