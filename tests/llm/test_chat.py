@@ -79,7 +79,8 @@ def test_an_empty_table_has_no_conversations(spark):
     assert rows(audit_formatting(format_turns(table_of(spark, [])))) == []
 
 
-_TRICKY = st.lists(st.sampled_from([*CHATML.controls, "<", "|", "im_end|>", "\\", "\n"])).map("".join)
+_PIECES = st.sampled_from([*CHATML.controls, "<", "|", "im_end|>", "\\", "\n"])
+_TRICKY = st.lists(_PIECES).map("".join)
 
 
 @given(st.lists(st.tuples(_TRICKY, _TRICKY), max_size=4))

@@ -23,7 +23,8 @@ EXAMPLES = [(prose(seed, 200, name), name) for name in SYLLABLES for seed in ran
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return learn_languages(frame(spark, [*EXAMPLES, (None, "x"), ("12", "y"), ("z", None)], LABELLED))
+    useless = [(None, "x"), ("12", "y"), ("z", None)]
+    return learn_languages(frame(spark, EXAMPLES + useless, LABELLED))
 
 
 def test_held_out_documents_are_recognised(spark, medium_dir):
@@ -47,8 +48,8 @@ def test_odd_rows_get_a_learned_language_unless_they_have_no_letter(spark, model
 
 
 def test_texts_in_no_learned_language_are_dropped(spark, model):
-    docs = [(1, prose(60, 12, "cc")), (2, "το γρήγορο καφέ σκυλί πηδά πάνω από τον φράχτη"), (3, None)]
-    table = documents(spark, docs)
+    foreign = "το γρήγορο καφέ σκυλί πηδά πάνω από τον φράχτη"
+    table = documents(spark, [(1, prose(60, 12, "cc")), (2, foreign), (3, None)])
     assert rows(keep_known_languages(table, model)) == rows(table.where("doc_id = 1"))
 
 

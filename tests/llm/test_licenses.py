@@ -26,8 +26,8 @@ def brute_force(text):
 
 def test_places_of_notices_match_brute_force(spark, tmp_path):
     random = Random(0)
-    words = ["CC", "cc by", "by", "acc", "GENERAL public", "License", "all\nrights", "reserved", "é"]
-    words += ["lesser", "nc", "SPDX-License-Identifier:", "(", "or"]
+    words = ["CC", "cc by", "by", "acc", "GENERAL public", "License", "all\nrights", "reserved"]
+    words += ["é", "lesser", "nc", "SPDX-License-Identifier:", "(", "or"]
     texts = [
         "".join(random.choice(words) + random.choice([" ", " ", "-", "_\0", ""]) for _ in range(n))
         for n in range(200)

@@ -81,7 +81,8 @@ def test_the_labels_decide_what_is_kept(spark):
     page = "<article><p>{}</p></article><footer>{}</footer>"
     labelled = [(page.format(prose(n, 40), prose(-n, 9)), prose(-n, 9)) for n in range(1, 60)]
     footers = train_extractor(frame(spark, [*labelled, (None, None)], LABELLED), max_chains=20)
-    assert footers.main_texts(pa.array([page.format(prose(0, 40), "the end")]))["text"] == ["the end"]
+    unseen = pa.array([page.format(prose(0, 40), "the end")])
+    assert footers.main_texts(unseen)["text"] == ["the end"]
 
 
 @pytest.mark.parametrize(
@@ -102,7 +103,8 @@ def test_pages_are_cut_into_visible_blocks(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
 
 
-_FRAGMENTS = "<p> </p> <div> </div> <h1> <li> <td> <svg> </body> <![ <!-- --> <a\thref=x> < &# x".split(" ")
+_FRAGMENTS = [*"<p> </p> <div> </div> <h1> <li> <td> <svg> </body>".split(), "<a href=x>"]
+_FRAGMENTS += "<![ <!-- --> < &# x".split()
 
 
 @given(st.lists(st.sampled_from(_FRAGMENTS), max_size=30).map("".join))

@@ -93,6 +93,7 @@ def test_the_banding_is_chosen_for_its_recall_and_reaches_it():
 
 
 def test_block_similarities_are_exact():
-    texts = [edited(prose(seed % 2, 60), seed % 5, seed) for seed in range(40)] + ["", "a b", "A, b"]
+    texts = [edited(prose(seed % 2, 60), seed % 5, seed) for seed in range(40)]
+    texts += ["", "a b", "A, b"]
     found, sets = shingles(pa.array(texts), 5), list(map(gram_set, texts))
     assert np.array_equal(jaccard(found, found), [[similarity(a, b) for b in sets] for a in sets])

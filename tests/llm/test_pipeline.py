@@ -22,7 +22,8 @@ def write_tables(spark, folder, docs):
         {"lang": F.when(F.col("doc_id") != 3, "aa"), "n_chars": F.length("text").cast("long")}
     )
     table.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -36,7 +37,8 @@ def test_each_stage_removes_its_own_cases_and_spares_clean_documents(spark, tmp_
     ids = [{doc_id for (doc_id,) in rows(table.select("doc_id"))} & watched for table in tables]
     gone = [before - after for before, after in zip(ids, ids[1:])]
     assert gone == [{900, 901, 902, 903}, {20, 21}, set(), {24}, set()]
-    assert {*CLEAN, PLANTED[2], (23, prose(23, 100))} <= set(rows(tables[4].select("doc_id", "text")))
+    packed = set(rows(tables[4].select("doc_id", "text")))
+    assert {*CLEAN, PLANTED[2], (23, prose(23, 100))} <= packed
     assert tables[4].where("n_chars != length(text)").isEmpty()
 
 

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, bytes_of, merge_spans, owners, ranges, run_bounds, sums
 from tillbook.llm.suffix_sort import longest_match
