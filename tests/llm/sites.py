@@ -1,7 +1,7 @@
 """Hand-written sites, made up for the tests, whose markup the extractor is never trained on.
 
-``{article}`` stands for the paragraphs, ``{title}`` for the headline, and ``{a}`` to ``{f}`` for
-sentences that are no part of the article.
+``{article}`` stands for the paragraphs, ``{start}`` and ``{end}`` for their halves, ``{title}`` for
+the headline, and ``{a}`` to ``{f}`` for sentences that are no part of the article.
 """
 
 _LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
@@ -42,5 +42,21 @@ SITES = {
         <div class="top">{_LINKS}</div><div class="box">{{a}}</div>
         <main><h1>{{title}}</h1>{{article}}</main>
         <div class="box"><p>{{b}}</p><p>{{c}}</p></div><div class="end">{{d}}</div>""",
+    "hidden_parts": """
+        <div style="display: none">{a}</div><div id="content"><h1>{title}</h1>{start}
+        <p hidden>{b}</p>{end}<div aria-hidden="true">{c}</div></div>""",
+    "teasers_marked_as_articles": f"""
+        <nav>{_LINKS}</nav><article class="post tag-social"><h1>{{title}}</h1>{{article}}</article>
+        <div><article><h3><a href="/1">Next story</a></h3><p>{{a}}</p></article>
+        <article><h3><a href="/2">Earlier story</a></h3><p>{{b}}</p></article></div>
+        <aside><article><p>{{c}}</p></article></aside><footer>{{d}}</footer>""",
+    "split_by_links": f"""
+        <div class="k1">{_LIST}</div><div class="k2"><h1>{{title}}</h1>
+        <div class="k3">{{start}}</div><div class="k4"><a href="/buy">{{a}}</a></div>
+        <div class="k3">{{end}}</div></div><div class="k5">{{b}} {_LINKS}</div>""",
+    "anonymous_comments": f"""
+        <div>{_LINKS}</div><div><div><h1>{{title}}</h1>{{article}}</div><div><h3>3 replies</h3>
+        <div><a href="/u/1">Kim</a><p>{{a}}</p></div><div><a href="/u/2">Sam</a><p>{{b}}</p></div>
+        <div><a href="/u/3">Ali</a><p>{{c}}</p></div></div></div><div><p>{{d}}</p>{_LINKS}</div>""",
     "bare": "<h1>{title}</h1>{article}",
 }

@@ -33,7 +33,9 @@ def site_page(site, seed):
     title = prose(seed, 6, "bb")
     texts = [f"{prose(random.random(), random.randint(1, 90), 'bb')}." for _ in range(2 + seed % 7)]
     others = {name: f"{prose(random.random(), random.randint(4, 30), 'bb')}." for name in "abcdef"}
-    body = site.format(title=title, article="".join(f"<p>{text}</p>" for text in texts), **others)
+    paragraphs = [f"<p>{text}</p>" for text in texts]
+    start, end = "".join(paragraphs[: len(texts) // 2]), "".join(paragraphs[len(texts) // 2 :])
+    body = site.format(title=title, article=start + end, start=start, end=end, **others)
     return f"<title>{title}</title>{body}", "\n".join([title, *texts])
 
 

@@ -19,20 +19,20 @@ _ROLE_WORDS = {
     "comments": "comment comments commentlist discussion disqus replies reply respond responses",
     "furniture": """ad ads adsense advert advertisement advertising adverts alert aside banner
         breadcrumb breadcrumbs button complementary consent contentinfo cookie cookies copyright
-        dialog disclaimer foot footer form gdpr label legal login masthead menu modal nav navbar
-        navigation newsletter notice pager pagination popup promo rail recommended related search
-        share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
-        widget""",
+        dialog disclaimer foot footer form gdpr hidden label legal login masthead menu modal nav
+        navbar navigation newsletter notice pager pagination popup promo rail recommended related
+        search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser
+        toolbar topbar widget""",
     "header": "head header",
     "article": "article articlebody entry post prose story",
     "main": "content main primary",
 }
 _ROLES = {role: frozenset(words.split()) for role, words in _ROLE_WORDS.items()}
+_CONTENT = ("article", "main")
 _APART = frozenset({"comments", "furniture"})
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STOCK_PHRASE = re.compile("©|advert|cookie|copyright|newsletter|privacy|sponsor|subscribe")
-_STOCK_PHRASE_CHARS = 200
+_STOCK_PHRASES = "© advert cookie copyright newsletter privacy sponsor subscribe".split()
 
 
 class Joint(IntEnum):
@@ -60,19 +60,20 @@ class Outline:
         self._ancestry = _ancestries(page)
         self._containers = [block.container for block in page.blocks]
         self._sizes = Counter(self._containers)
-        self._prose, tags, roles = Counter(), Counter(), set()
+        self._prose, self._links, tags, roles = Counter(), Counter(), Counter(), set()
         for block, container in zip(page.blocks, self._containers):
+            self._links[container] += 4 * block.plain_chars < len(block.text)
             if (above := self._ancestry[block.element].roles).isdisjoint(_APART):
                 self._prose[container] += block.plain_chars
                 tags[block.element.tag] += block.plain_chars
                 roles |= above
-        self._core = max(self._prose, key=self._prose.get, default=page.elements[0])
         self._usual_tag = max(tags, key=tags.get, default="")
         self._headline = self._find_headline(page.title)
-        self._best_role = next((role for role in ("article", "main") if role in roles), "none")
+        self._best_role = next((role for role in _CONTENT if role in roles), "none")
         if self._headline is not None:
             around = self._ancestry[page.blocks[self._headline].element].roles
             self._best_role += " with headline" * (self._best_role in around)
+        self._core = max(self._prose, key=self._prose.get, default=page.elements[0])
 
     def joints(self) -> Iterator[Joint]:
         """For each block, its joint to the one before."""
@@ -100,6 +101,8 @@ class Outline:
                 3 * self._prose[container] // most_prose,
                 min(self._sizes[container], 4),
                 min(len(self._blocks) - number, 3),
+                -(-3 * self._links[container] // self._sizes[container]),
+                _likeness(container, self._core),
             )
             yield (
                 _ancestor_features(ancestry, tag, container.tag)
@@ -140,8 +143,11 @@ def _ancestries(page: Page) -> dict[Element, _Ancestry]:
     for element in page.elements:
         role, first, stop = _role(element.tag, element.names), element.first, element.stop
         # Whole pages come wrapped in a form, or in a class such as "with-sidebar".
-        wraps_page = titles[stop] > titles[first] and 2 * (chars[stop] - chars[first]) > chars[-1]
-        role = None if wraps_page and role in _APART else role
+        if role in _APART and titles[stop] > titles[first]:
+            if element.tag in _CONTENT:
+                role = element.tag
+            elif 2 * (chars[stop] - chars[first]) > chars[-1]:
+                role = None
         known[element] = _descend(known[element.parent], element.tag, role)
     return known
 
@@ -165,14 +171,21 @@ def _relation(number: int, container: Element, other: Element) -> str:
     return ("in", "below", "far below")[min(container.depth - other.depth, 2)]
 
 
+def _likeness(container: Element, core: Element) -> str:
+    """An article that is split in parts usually marks them all up alike."""
+    if container is core or (container.tag, container.names) != (core.tag, core.names):
+        return "itself" if container is core else "unlike"
+    return f"named={bool(core.names)} sibling={container.parent is core.parent}"
+
+
 def _look(block: Block) -> tuple[int, int, bool, bool]:
     """Length and share of links in coarse steps, a sentence's end, and a notice's stock phrase."""
-    text = block.text
+    text = block.text.lower()
     return (
         min(len(text).bit_length(), 10),
         round(4 * (1 - block.plain_chars / len(text))),
         text[-1] in ".!?。",
-        len(text) <= _STOCK_PHRASE_CHARS and bool(_STOCK_PHRASE.search(text.lower())),
+        any(phrase in text for phrase in _STOCK_PHRASES),
     )
 
 
@@ -208,6 +221,8 @@ def _place_features(
     prose: int,
     siblings: int,
     from_end: int,
+    links_beside: int,
+    likeness: str,
 ) -> tuple[str, ...]:
     return (
         f"role={role}",
@@ -219,4 +234,7 @@ def _place_features(
         f"core={core} {core_tag} usual_tag={usual_tag}",
         f"core={core} {core_tag} usual_tag={usual_tag} from_end={from_end}",
         f"core={core} prose={prose} siblings={siblings}",
+        f"core={core} links_beside={links_beside}",
+        f"likeness={likeness} usual_tag={usual_tag}",
+        f"likeness={likeness} headline={headline}",
     )

@@ -32,6 +32,7 @@ _ENDS = {
 }
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python refuses to convert such numbers, and no character has one.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
@@ -82,6 +83,13 @@ def parse_page(html: str) -> Page:
     return reader.finish()
 
 
+def _hides(attribute: tuple[str, str | None]) -> bool:
+    """Such an element is only marked, since a script may well show it."""
+    name, value = attribute
+    by_style = name == "style" and bool(_HIDING_STYLE.search(value or ""))
+    return by_style or name == "hidden" or attribute == ("aria-hidden", "true")
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -110,7 +118,7 @@ class _BlockReader(HTMLParser):
             while self._open[-1].tag in _ENDS.get(tag, ("p",)):
                 self._pop()
             names = [value for name, value in attrs if value and name in _NAMING_ATTRIBUTES]
-            self._push(tag, " ".join(names))
+            self._push(tag, " ".join(names) + " hidden" * any(map(_hides, attrs)))
         elif tag == "a" and any(name == "href" for name, _ in attrs):
             self._link_depth = len(self._open)
         elif tag in ("br", "hr") and not self._hidden_depth:

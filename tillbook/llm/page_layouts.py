@@ -25,6 +25,7 @@ _MARKUP = {
     "related": ("aside nav section", "related share tags"),
     "sidebar": ("aside", "col-right sidebar sidebar widget"),
     "site": ("div", "container content page with-sidebar wrapper"),
+    "teaser": ("article article div", "card item post teaser"),
 }
 
 
@@ -35,18 +36,20 @@ class Layout:
         self._words, self._random, self._main = words or ["text"], Random(seed), []
         self._semantic = self._random.choice((0, 0, 0.6, 1, 1))
         self._named = self._random.choice((0, 0.7, 1))
+        self._numbered, self._linked = self._chance(0.5), self._random.choice((0, 0.15, 0.5))
         self._crowded = self._random.choice((0, 0.3, 0.5, 0.5, 0.5, 0.8, 0.8, 0.8))
         self._longest = self._random.choice((8, 40, 80, 160))
         self._paragraph_tag = self._random.choices(("p", "div", ""), (10, 2, 1))[0]
         headline = self._text(1, 12)
         title = self._random.choice((headline, f"{headline} - {self._text(1, 2)}", "", "Home"))
-        self.html = f"<html><head><title>{escape(title)}</title></head><body>{self._site(headline)}"
+        body = self._site(headline) if self._chance(0.96) else self._several(self._paragraph, 1, 2)
+        self.html = f"<html><head><title>{escape(title)}</title></head><body>{body}"
         self.main_text = "\n".join(self._main)
 
     def _site(self, headline: str) -> str:
         above = self._some(self._notice, self._masthead, self._menu, self._advert)
         middle = self._article(headline) if self._chance(0.97) else self._menu()
-        middle += self._some(self._advert, self._related, self._comments, self._form)
+        middle += self._some(self._advert, self._more_stories, self._comments, self._form)
         if self._chance(0.5):
             middle = self._box("column", self._some(self._menu, self._advert) + middle)
         columns = self._random.sample((middle, self._some(self._sidebar)), 2)
@@ -61,16 +64,24 @@ class Layout:
     def _article(self, headline: str) -> str:
         level = self._random.choices(("h1", "h2", ""), (8, 1, 2))[0]
         heading = self._keep(level, headline) if level else ""
-        heading = self._box("heading", heading) if self._chance(0.15) else heading
+        heading = self._box("heading", heading) if self._chance(0.25) else heading
         kinds = (self._paragraph, self._section, self._list, self._table, self._inset, self._plug)
         count = self._random.randint(0, self._random.choice((2, 8, 20)))
         parts = [self._paragraph, *self._random.choices(kinds, (24, 3, 2, 1, 2, 2), k=count)]
-        body = "".join(part() for part in parts)
-        body = heading + (self._box("body", body) if self._chance(0.3) else body)
+        body = heading + self._body([part() for part in parts])
         if self._named == 1 and self._chance(0.3):
             body += self._some(self._related, self._comments, self._form)
         return self._box("article", body) if self._chance(0.88) else body
 
+    def _body(self, parts: list[str]) -> str:
+        """The parts as they are, in a box, or in two like boxes with something between them."""
+        if self._chance(0.65):
+            return "".join(parts)
+        box, cut = self._box("body", "{}"), self._random.randint(1, len(parts))
+        if self._chance(0.6):
+            return box.format("".join(parts))
+        return box.format("".join(parts[:cut])) + self._plug() + box.format("".join(parts[cut:]))
+
     def _paragraph(self) -> str:
         text = self._text(1, self._longest) + self._random.choices((".", "", " ©"), (40, 10, 1))[0]
         return self._keep(self._paragraph_tag, text)
@@ -97,8 +108,10 @@ class Layout:
 
     def _plug(self) -> str:
         """What interrupts an article can be told from it by its markup or by its links."""
-        marked = self._named == 1 and self._chance(0.7)
-        return self._random.choice((self._advert, self._notice))() if marked else self._related()
+        if self._named == 1 and self._chance(0.7):
+            among_paragraphs = f'<p class="ad">{escape(self._text(3, 25))}.</p>'
+            return self._random.choice((self._advert(), self._notice(), among_paragraphs))
+        return self._related() if self._chance(0.6) else self._box("advert", self._link(12))
 
     def _masthead(self) -> str:
         tag = self._random.choice(("h1", "div", "div", "span"))
@@ -112,10 +125,18 @@ class Layout:
     def _related(self) -> str:
         return self._box("related", self._some(lambda: self._filler("h3", 1, 3)) + self._links(9))
 
+    def _more_stories(self) -> str:
+        return self._related() if self._chance(0.6) else self._box("related", self._teasers())
+
+    def _teasers(self) -> str:
+        box = self._box("teaser", "<h3>{}</h3>{}")
+        return self._several(lambda: box.format(self._link(8), self._filler("p", 5, 40)), 1, 4)
+
     def _sidebar(self) -> str:
         heading = self._filler(f"h{self._random.randint(2, 4)}", 1, 3)
         about = self._several(lambda: self._filler("p", 5, 40), 1, 2)
-        content = self._some(lambda: heading, lambda: about, lambda: self._links(8), self._advert)
+        links = self._links(8) if self._chance(0.7) else self._teasers()
+        content = self._some(lambda: heading, lambda: about, lambda: links, self._advert)
         return self._box("sidebar", content)
 
     def _advert(self) -> str:
@@ -134,10 +155,11 @@ class Layout:
         return f"<form>{prompt}<input>{self._filler('button', 1, 2)}</form>"
 
     def _comments(self) -> str:
-        signature = self._random.choice(("b", "div", "h4", "span"))
+        box, tag = self._box("comment", "{}{}"), self._random.choice(("a", "b", "div", "h4"))
 
         def comment() -> str:
-            return self._box("comment", self._filler(signature, 1, 3) + self._filler("p", 3, 60))
+            signature = self._link(2) if tag == "a" else self._filler(tag, 1, 3)
+            return box.format(signature, self._filler("p", 3, 60))
 
         heading = self._some(lambda: self._filler(f"h{self._random.randint(2, 3)}", 1, 3))
         return self._box("comments", heading + self._several(comment, 1, 6))
@@ -158,12 +180,14 @@ class Layout:
     def _box(self, part: str, content: str) -> str:
         tag, name = (self._random.choice(options.split()) for options in _MARKUP[part])
         tag = tag if self._chance(self._semantic) else "div"
-        return f'<{tag} class="{name if self._chance(self._named) else ""}">{content}</{tag}>'
+        if not self._chance(self._named):
+            name = f"c{list(_MARKUP).index(part)}" if self._numbered else ""
+        return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _keep(self, tag: str, text: str) -> str:
         """A block of the main text, which may begin with a link."""
         self._main.append(text)
-        linked = self._random.randint(3, 30) if self._chance(0.15) and tag != "h1" else 0
+        linked = self._random.randint(3, 40) if self._chance(self._linked) and tag != "h1" else 0
         content = f'<a href="/">{escape(text[:linked])}</a>{escape(text[linked:])}'
         return f"<{tag}>{content}</{tag}>" if tag else f"{content}<br><br>"
 
