@@ -1,12 +1,14 @@
 """Encoding texts with a ``tokenizers`` vocabulary, each distinct word only once."""
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -21,12 +23,15 @@ ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _BYTES_AT_ONCE = 1 << 22
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 128
 _MEMORY_BYTES = 1 << 25
 
 # UTF-8 lead bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?")*#$%&'))
+
 _PROBE = "It's one of the  2024 tests, isn't it?\nYes.\n\n  (Ça va) \n end of the line "
 
 
@@ -64,7 +69,7 @@ class Vocabulary:
 
 
 class _WordEncoder:
-    """Cuts texts before the space or line break that precedes a word, and remembers the words.
+    """Cuts texts before the space that precedes a word and before the punctuation that follows it.
 
     Byte-level and word-level vocabularies never merge across such a cut. One that fails a probe
     of this is given whole texts instead.
@@ -93,17 +98,24 @@ class _WordEncoder:
         if by_word:
             gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
             is_cut[gaps] = self._begins_word[content[gaps + 1]]
+            marks = np.flatnonzero(_IS_PUNCTUATION[content[1:]])
+            is_cut[marks + 1] = _IS_LETTER[content[marks]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(binary_array(content, cuts))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, *self._tokenize(self._words[known:])])
-        ids = self._ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        # The memory is looked up in the batch, which is the smaller of the two to index.
+        in_batch = pc.index_in(self._words, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1)
+        places[in_batch.drop_null()] = pc.indices_nonzero(in_batch.is_valid())
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *self._tokenize(new)])
+        ids = self._ids.take(places).take(numbered.indices)
         # Common words turn up early, so the later ones are forgotten.
         while self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             staying = len(self._words) * 3 // 4
