@@ -94,10 +94,11 @@ class Outline:
         for number, (block, container) in enumerate(zip(self._blocks, self._containers)):
             ancestry, tag = self._ancestry[block.element], block.element.tag
             core = _relation(number, container, self._core) if len(self._blocks) > 1 else "alone"
+            usual_tag = "heading" if tag in HEADINGS else str(tag == self._usual_tag)
             place = (
                 core,
                 self._beside_headline(number, container),
-                tag == self._usual_tag,
+                usual_tag,
                 3 * self._prose[container] // most_prose,
                 min(self._sizes[container], 4),
                 min(len(self._blocks) - number, 3),
@@ -106,7 +107,7 @@ class Outline:
             )
             yield (
                 _ancestor_features(ancestry, tag, container.tag)
-                + _text_features(ancestry.trail[-1], core, tag, *_look(block))
+                + _text_features(ancestry.trail[-1], core, tag, usual_tag, *_look(block))
                 + _place_features(ancestry.trail[-1], self._best_role, self._core.tag, *place)
             )
 
@@ -204,10 +205,23 @@ def _ancestor_features(ancestry: _Ancestry, tag: str, container: str) -> tuple[s
 
 @lru_cache(maxsize=1 << 14)
 def _text_features(
-    role: str, core: str, tag: str, length: int, links: int, sentence: bool, stock: bool
+    role: str,
+    core: str,
+    tag: str,
+    usual_tag: str,
+    length: int,
+    links: int,
+    sentence: bool,
+    stock: bool,
 ) -> tuple[str, ...]:
     looks = (f"length={length}", f"links={links}", f"sentence={sentence}", f"stock={stock}")
-    return (*looks, f"links={links} tag={tag}", *(f"{look} {role} core={core}" for look in looks))
+    return (
+        *looks,
+        f"links={links} tag={tag}",
+        f"links={links} usual_tag={usual_tag}",
+        f"links={links} length={length}",
+        *(f"{look} {role} core={core}" for look in looks[1:]),
+    )
 
 
 @lru_cache(maxsize=1 << 14)
@@ -217,7 +231,7 @@ def _place_features(
     core_tag: str,
     core: str,
     headline: str,
-    usual_tag: bool,
+    usual_tag: str,
     prose: int,
     siblings: int,
     from_end: int,
@@ -237,4 +251,5 @@ def _place_features(
         f"core={core} links_beside={links_beside}",
         f"likeness={likeness} usual_tag={usual_tag}",
         f"likeness={likeness} headline={headline}",
+        f"headline={headline} usual_tag={usual_tag}",
     )

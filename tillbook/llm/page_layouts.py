@@ -77,8 +77,8 @@ class Layout:
         """The parts as they are, in a box, or in two like boxes with something between them."""
         if self._chance(0.65):
             return "".join(parts)
-        box, cut = self._box("body", "{}"), self._random.randint(1, len(parts))
-        if self._chance(0.6):
+        box, cut = self._box("body", "{}"), self._random.randrange(len(parts))
+        if not cut or self._chance(0.4):
             return box.format("".join(parts))
         return box.format("".join(parts[:cut])) + self._plug() + box.format("".join(parts[cut:]))
 
@@ -111,7 +111,7 @@ class Layout:
         if self._named == 1 and self._chance(0.7):
             among_paragraphs = f'<p class="ad">{escape(self._text(3, 25))}.</p>'
             return self._random.choice((self._advert(), self._notice(), among_paragraphs))
-        return self._related() if self._chance(0.6) else self._box("advert", self._link(12))
+        return self._related() if self._chance(0.6) else self._box("advert", self._link(30))
 
     def _masthead(self) -> str:
         tag = self._random.choice(("h1", "div", "div", "span"))
