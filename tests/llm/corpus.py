@@ -38,7 +38,7 @@ ODD_DOCS = [
     (901, ""),
     (902, " \t\r\n\x0b\x0c "),
     (903, "12 + 34 = ###"),
-    (904, "Ünï ΣΊΣΥΦΟΣ İstanbul 漢字かな 🙂\x00 no-break wide\u0085 it's <|endoftext|> x"),
+    (904, "Ünï ΣΊΣΥΦΟΣ İstanbul 漢字かな 🙂\x00\u00a0no-break\u2003wide\u0085 it's <|endoftext|> x"),
     (905, prose(905, 30)),
     (905, prose(905, 30)),
     (905, prose(906, 30)),

@@ -33,7 +33,8 @@ def shard_of(id_lists):
 @pytest.mark.parametrize("name", [FILE_VOCABULARY, PACKING_VOCABULARY])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, plain_ids, name):
     random = Random(0)
-    pieces = [*" \n\t\r'sA1.é\x1c\x7f\u0085 ́ 　﻿", " ", "<|endoftext|>", "Σ"]
+    pieces = [*" \n\t\r'sA1.,\"é\x1c\x7f\u0085 \u0301 \u3000\ufeff"]
+    pieces += [" ", "<|endoftext|>", "Σ"]
     texts = ["".join(random.choices(pieces, k=number % 14)) for number in range(5000)]
     [(_, ids, bounds)] = Vocabulary.load(spark, name, END_ID).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(name, texts)

@@ -98,6 +98,8 @@ class _WordEncoder:
         if by_word:
             gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
             is_cut[gaps] = self._begins_word[content[gaps + 1]]
+            # The word after a text's last space belongs to the next text.
+            is_cut[bounds - 1] = False
             marks = np.flatnonzero(_IS_PUNCTUATION[content[1:]])
             is_cut[marks + 1] = _IS_LETTER[content[marks]]
         is_cut[bounds] = True
