@@ -19,7 +19,7 @@ from tillbook.llm.tasks import store
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled rows, and drop the texts that resemble none of them.
 
-    Null and letterless texts go. A missing label is no reason to go, unless all are missing.
+    Null and letterless texts go. A missing label is no reason to go, even if all are missing.
     """
     return keep_known_languages(docs, learn_languages(docs))
 

@@ -66,7 +66,9 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_an_empty_table_teaches_nothing(spark):
     nothing = learn_languages(frame(spark, [], LABELLED))
     assert rows(identify_languages(documents(spark, []), nothing)) == []
-    assert rows(identify_languages(documents(spark, [(1, "word")]), nothing)) == [(1, "und", 0.0)]
+    table = documents(spark, [(1, "word"), (2, "12")])
+    assert_same_rows(identify_languages(table, nothing), [(1, "und", 0.0), (2, "und", 0.0)])
+    assert rows(keep_known_languages(table, nothing).select("doc_id")) == [(1,)]
 
 
 def test_too_many_labels_are_refused(spark):

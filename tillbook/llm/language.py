@@ -144,8 +144,10 @@ def keep_known_languages(
     """The rows, unchanged, whose text resembles a learned language.
 
     Unrelated vectors have cosines of about ``dimensions ** -0.5``; the default is over four times
-    that. Texts that ``identify_languages`` calls ``und`` always go.
+    that. Texts that are null or have no letter always go. If nothing was learned, all others stay.
     """
+    if not model.languages:
+        return docs.where(_has_letter())
     return docs.where(_guess(docs.sparkSession, model)["score"] > min_score)
 
 
