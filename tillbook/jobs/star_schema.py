@@ -24,7 +24,7 @@ from tillbook.operators.ordering import top_rows_per_group
 from tillbook.operators.sampling import random_key
 from tillbook.session import run_together
 from tillbook.sources.monthly_table import MonthlyTable
-from tillbook.sources.tables import read_table, replace_table, replace_tables
+from tillbook.sources.tables import read_table, replace_tables
 from tillbook.sources.workspace import materialize, scratch_folder
 
 FACTS = "sales_facts"
@@ -46,7 +46,7 @@ def publish_star_schema(
     """Check that each sale finds exactly one member per dimension, then write all tables."""
     spark = cleaned.sparkSession
     with scratch_folder(spark, "facts") as scratch:
-        sales = replace_table(cleaned, f"{scratch}/cleaned")
+        sales = materialize(cleaned, "cleaned-sales", scratch)
         build = partial(_dimension, sales, output_dir)
         of_stores, of_products = run_together(
             spark, [partial(build, "store", stores), partial(build, "product", products)]

@@ -60,13 +60,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def materialize(table: DataFrame, purpose: str) -> DataFrame:
-    """Compute a table once, store it in a ``working_folder`` and read it back.
+def materialize(table: DataFrame, purpose: str, scratch: str | None = None) -> DataFrame:
+    """Compute a table once, store it in a ``working_folder`` or under ``scratch``, and read it.
 
     This cuts lineage as ``checkpoint`` does, but later readers can also skip columns, and Spark
     learns the table's true size for choosing joins.
     """
     spark = table.sparkSession
-    path = f"{working_folder(spark, purpose)}/table"
+    path = f"{scratch or working_folder(spark, purpose)}/{purpose}-{uuid.uuid4().hex}"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
