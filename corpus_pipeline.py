@@ -13,7 +13,8 @@ from tillbook.llm.language import keep_known_languages, learn_languages
 from tillbook.llm.near_duplicates import keep_one_per_class
 from tillbook.llm.queries import corpus_table, packing_report
 from tillbook.llm.repeated_passages import remove_repeated_passages
-from tillbook.llm.tasks import store
+from tillbook.llm.tasks import temporary_tables
+from tillbook.sources.workspace import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder for the next."""
     table = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        table = store(stage(spark, table, sf_dir), name)
+        with temporary_tables(spark):
+            table = materialize(stage(spark, table, sf_dir), name)
     return table

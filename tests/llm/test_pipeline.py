@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import ODD_DOCS, documents, edited, prose
 from tests.support import frame, rows
-from tillbook.llm.tasks import store
+from tillbook.llm.tasks import store, temporary_tables
+from tillbook.sources import files
 
 ITEM, PASSAGE = prose(500, 40), prose(501, 60)
 CLEAN = [(number, prose(number, 150)) for number in range(10)]
@@ -46,3 +47,10 @@ def test_each_stage_removes_its_own_cases_and_spares_clean_documents(spark, tmp_
 def test_a_corpus_without_text_gives_no_sequences(spark, tmp_path, docs):
     write_tables(spark, tmp_path, docs)
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_temporary_tables_go_when_their_block_ends(spark):
+    with temporary_tables(spark):
+        [inside, *_] = store(spark.range(3), "test").inputFiles()
+    [outside, *_] = store(spark.range(3), "test").inputFiles()
+    assert [files.count_matching(spark, file) for file in (inside, outside)] == [0, 1]

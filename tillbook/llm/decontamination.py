@@ -7,7 +7,7 @@ characters, because long words are rarer and say more about where a passage came
 
 Window sizes grow in steps of a quarter, so that a few serve all items. An item is fingerprinted at
 its start, middle and end with the largest size that it fills, so a verbatim copy is always found.
-Candidates are verified against the whole item. Documents are never shuffled.
+Candidates are verified against the whole item. Documents are searched where they are read.
 """
 
 from collections import Counter, defaultdict
@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.simhash import HammingIndex, window_fingerprints
-from tillbook.llm.tasks import Columns, per_text, store, text_of
+from tillbook.llm.tasks import Columns, digest_of, per_text, store, text_of
 from tillbook.llm.words import Units, shingles
+from tillbook.operators.joins import join_null_safe, stack
 
 _MAX_WEIGHT = 32
 _WINDOWS_AT_ONCE = 1 << 15
@@ -69,9 +70,18 @@ def drop_contaminated(
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     searches = _searches(benchmark, search)
     found = docs.select(F.struct("*").alias("row")).withColumn("leaks", next(searches))
-    for more in searches:
-        found = store(found, "leaks").withColumn("leaks", F.concat("leaks", more))
-    return found
+    further = [store(_hits(found.select("row"), leaks), "leaks") for leaks in searches]
+    if not further:
+        return found
+    hits = stack(further).groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("more"))
+    matched = join_null_safe(found.withColumn("digest", digest_of("row.text")), hits, ["digest"])
+    return matched.select("row", F.coalesce(F.concat("leaks", "more"), "leaks").alias("leaks"))
+
+
+def _hits(rows: DataFrame, leaks: Column) -> DataFrame:
+    """The ``digest`` and ``leaks`` of each distinct text that has any."""
+    leaking = rows.withColumn("leaks", leaks).where(F.size("leaks") > 0)
+    return leaking.select(digest_of("row.text").alias("digest"), "leaks").dropDuplicates(["digest"])
 
 
 def _searches(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:

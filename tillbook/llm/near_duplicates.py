@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import or_zero
 from tillbook.llm.arrays import bounds_of
 from tillbook.llm.minhash import Banding, jaccard, majority_set, similarity_to_sets
-from tillbook.llm.tasks import Columns, per_text, store, text_of
+from tillbook.llm.tasks import Columns, digest_of, per_text, store, text_of
 from tillbook.llm.words import shingles
 from tillbook.operators.graph import connected_components
 from tillbook.operators.joins import join_null_safe, stack
@@ -85,17 +85,13 @@ def keep_one_per_class(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     return _keyed_rows(docs).join(staying, "row_key", "left_semi").select("row.*")
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(text_of(), 256)).substr(1, 16)
-
-
 def _row_key(digest: Column) -> Column:
     return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
 
 
 def _keyed_rows(docs: DataFrame) -> DataFrame:
     """One ``row`` for each id and text. Copies under other ids have other keys, so none is hot."""
-    keyed = docs.select(_row_key(_digest()).alias("row_key"), F.struct("*").alias("row"))
+    keyed = docs.select(_row_key(digest_of()).alias("row_key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["row_key"])
 
 
@@ -107,7 +103,7 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]
     rows = docs.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row_number"),
-        _digest().alias("digest"),
+        digest_of().alias("digest"),
         sketch(text_of())["keys"].alias("keys"),
     )
     rows = store(rows, "band-keys")

@@ -3,6 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.session import default_settings
 from tillbook.sources import files
-from tillbook.sources.workspace import materialize, working_folder
+from tillbook.sources.workspace import materialize, scratch_folder, working_folder
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -25,6 +27,7 @@ SLICE_BYTES = 1 << 18
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied_applications: set[str] = set()
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -50,7 +53,18 @@ def ship_package(spark: SparkSession) -> None:
 def store(table: DataFrame, purpose: str) -> DataFrame:
     """Write a working table to the shared folder and free the shuffle files that led to it."""
     with default_settings(table.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(table, purpose)
+        return materialize(table, purpose, _scratch.get())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that ``store`` writes inside the block only until the block ends."""
+    with scratch_folder(spark, "temporary") as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
 
 
 def text_of(name: str = "text") -> Column:
@@ -58,6 +72,11 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def digest_of(name: str = "text") -> Column:
+    """Sixteen bytes of SHA-256, which stand for a text in joins."""
+    return F.unhex(F.sha2(text_of(name), 256)).substr(1, 16)
+
+
 def map_batches(
     table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
