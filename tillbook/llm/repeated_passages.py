@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import ConfigurationError
@@ -124,12 +124,10 @@ def _repeated_spans(texts: DataFrame, search: PassageSearch) -> DataFrame:
         for first in range(0, count, per_pass)
     )
     # A window comes here from one document per bucket, however many hold it.
-    earliest = F.min("doc_id").over(Window.partitionBy("window"))
-    across_boundaries = (
-        matches.where(F.col("window").isNotNull())
-        .withColumn("earliest", earliest)
-        .where(F.col("doc_id") > F.col("earliest"))
-    )
+    undecided = matches.where(F.col("window").isNotNull())
+    earliest = undecided.groupBy("window").agg(F.min("doc_id").alias("earliest"))
+    compared = join_null_safe(undecided, earliest, ["window"])
+    across_boundaries = compared.where(F.col("doc_id") > F.col("earliest"))
     within_buckets = matches.where(F.col("window").isNull())
     return stack([within_buckets, across_boundaries.drop("earliest")]).drop("window")
 
@@ -293,7 +291,7 @@ def _cut_bytes(texts: pa.Array, packed: pa.Array) -> Columns:
 def _cut_characters(texts: pa.Array, packed: pa.Array) -> Columns:
     rests = []
     for content, spans in zip(texts.cast(pa.large_binary()).to_pylist(), map(_merged, packed)):
-        whole = [(_boundary(content, start, 1), _boundary(content, end, -1)) for start, end in spans]
+        whole = [(_boundary(content, low, 1), _boundary(content, high, -1)) for low, high in spans]
         rests.append(_outside(content, whole).decode() if spans else None)
     return {"rest": rests}
 
