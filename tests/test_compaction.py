@@ -11,7 +11,7 @@ from tests.support import (
     run_with_stops,
     write_chain,
 )
-from tillbook.errors import ConsistencyError
+from tillbook.errors import ConfigurationError, ConsistencyError
 from tillbook.jobs.compaction import compact, month_summary
 from tillbook.plans import chain, streams
 from tillbook.sources.sales_table import monthly_sales_table
@@ -51,3 +51,11 @@ def test_files_that_lost_a_line_are_not_taken(spark, awkward_dir, tmp_path, monk
     with pytest.raises(ConsistencyError):
         compact(table, max_file_rows=100)
     assert table.version() == version
+
+
+def test_a_table_is_not_compacted_without_all_its_columns(spark, awkward_dir, tmp_path):
+    wider = monthly_sales_table(spark, str(tmp_path), "till int")
+    wider.append(chain.sales_lines(spark, awkward_dir).selectExpr("*", "1 AS till"))
+    with pytest.raises(ConfigurationError):
+        compact(monthly_sales_table(spark, str(tmp_path)), max_file_rows=100)
+    assert compact(wider, max_file_rows=100)

@@ -5,11 +5,12 @@ been checked, and afterwards appear among the table's ``superseded_folders``.
 """
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillbook.errors import ConsistencyError
+from tillbook.errors import ConfigurationError, ConsistencyError
 from tillbook.operators.sampling import random_key
 from tillbook.operators.totals import revenue_as, sale_month, summed_measures, totals_by
 from tillbook.session import task_count
@@ -26,6 +27,9 @@ def compact(table: MonthlyTable, max_file_rows: int = MAX_FILE_ROWS) -> set[int]
     needed = _files_needed(table, max_file_rows)
     if not needed:
         return set()
+    [file] = _with_file(table).select("file").first()
+    if table.spark.read.parquet(unquote(file)).columns != table.schema.names:
+        raise ConfigurationError(f"{table.path} has columns that compacting it this way would lose")
     old, version = table.read(needed), table.version() + 1
     # Each part can end in one file that is not full, which keeps the month under twice its need.
     parts = F.map_from_arrays(F.lit(list(needed)), F.lit(list(needed.values())))[F.col("month")]
