@@ -137,6 +137,12 @@ class Outline:
         return f"{level} {_relation(number, container, section)} holds_core={holds_core}"
 
 
+def has_stock_phrase(text: str) -> bool:
+    """Whether a text has a word that is typical of notices, adverts and small print."""
+    lowered = text.lower()
+    return any(phrase in lowered for phrase in _STOCK_PHRASES)
+
+
 def _ancestries(page: Page) -> dict[Element, _Ancestry]:
     chars = [0, *accumulate(block.plain_chars for block in page.blocks)]
     titles = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
@@ -181,12 +187,12 @@ def _likeness(container: Element, core: Element) -> str:
 
 def _look(block: Block) -> tuple[int, int, bool, bool]:
     """Length and share of links in coarse steps, a sentence's end, and a notice's stock phrase."""
-    text = block.text.lower()
+    text = block.text
     return (
         min(len(text).bit_length(), 10),
         round(4 * (1 - block.plain_chars / len(text))),
         text[-1] in ".!?。",
-        any(phrase in text for phrase in _STOCK_PHRASES),
+        has_stock_phrase(text),
     )
 
 

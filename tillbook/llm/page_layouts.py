@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from html import escape
 from random import Random
 
+from tillbook.llm.block_features import has_stock_phrase
+
 # For each part of a page, the tags and the class names that sites give it.
 _MARKUP = {
     "advert": ("aside div div", "ad advert ad-slot banner promo sponsored"),
@@ -33,7 +35,8 @@ class Layout:
     """One page, drawn from a seed: its ``html`` and the ``main_text`` that it is known to hold."""
 
     def __init__(self, words: Sequence[str], seed: int) -> None:
-        self._words, self._random, self._main = words or ["text"], Random(seed), []
+        self._words = [word for word in words if not has_stock_phrase(word)] or ["text"]
+        self._random, self._main = Random(seed), []
         self._semantic = self._random.choice((0, 0, 0.6, 1, 1))
         self._named = self._random.choice((0, 0.7, 1))
         self._numbered, self._linked = self._chance(0.5), self._random.choice((0, 0.15, 0.5))
