@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.language import keep_known_languages, learn_languages
 from tillbook.llm.near_duplicates import keep_one_per_class
-from tillbook.llm.queries import corpus_table, packing_report
+from tillbook.llm.queries import corpus_table, placed_pieces
 from tillbook.llm.repeated_passages import remove_repeated_passages
 from tillbook.llm.tasks import temporary_tables
 from tillbook.sources.workspace import materialize
@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all rows into sequences of 4,096 tokens and list each piece with its place."""
-    return packing_report(docs)
+    """Pack all rows into sequences of 4,096 tokens and give each piece its place and its ids."""
+    return placed_pieces(docs)
 
 
 STAGES = [

@@ -12,7 +12,7 @@ from tillbook.llm.packing_plan import (
     nonnegative_least_squares,
     plan_sequences,
 )
-from tillbook.llm.queries import END_ID, PACKING_VOCABULARY, packed_pieces, packing_report
+from tillbook.llm.queries import END_ID, PACKING_VOCABULARY, packed_pieces, placed_pieces
 from tillbook.llm.tokens import ID_TYPE, Vocabulary
 
 
@@ -46,7 +46,7 @@ def test_a_corpus_is_packed_with_little_padding(spark, medium_dir):
 
 
 def test_an_empty_table_has_no_pieces(spark):
-    assert rows(packing_report(documents(spark, []))) == []
+    assert rows(placed_pieces(documents(spark, []))) == []
 
 
 def test_the_fit_meets_the_conditions_of_a_nonnegative_optimum():

@@ -2,7 +2,7 @@
 
 A document is cut only where it exceeds the window. A plan made from the histogram of piece lengths
 says which lengths share a sequence, and each piece finds its place from its rank among those of
-its length. Only lengths are shuffled for this; the tokens move once, when sequences are built.
+its length. Only lengths are shuffled for this; the tokens stay where they were encoded.
 """
 
 from collections import Counter

@@ -53,16 +53,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of a document, with its place in a training sequence of 4,096 tokens."""
-    return packing_report(corpus_table(spark, data_dir, "documents"))
+    return placed_pieces(corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Pack documents, and list each piece with the checksum of its ids and its place."""
+def placed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents, and list each piece with its place, its ``ids`` and their checksum."""
     packing = pack_documents(docs, Vocabulary.load(docs.sparkSession, PACKING_VOCABULARY, END_ID))
-    digests = packing.pieces.select(
-        "piece_id", "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    pieces = packing.pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.join(packing.places, "piece_id").select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
-    return digests.join(packing.places, "piece_id").drop("piece_id")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
