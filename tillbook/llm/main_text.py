@@ -4,10 +4,11 @@ The field is fitted to a bounded sample of labelled pages. Every page is then de
 Viterbi, in the task that reads it, so pages are never shuffled.
 """
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
-from functools import partial
+from functools import lru_cache, partial
 from itertools import compress
 
 import numpy as np
@@ -31,13 +32,13 @@ CHAIN_BLOCKS = 256
 _LONGEST_WORD = 30
 
 _CHAIN = """
-    draw long, first int, features array<array<string>>, joints array<long>, labels array<long>
+    draw long, first int, features array<array<int>>, joints array<long>, labels array<long>
 """
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """The names of the features seen in training, and the field over them."""
+    """The codes of the features seen in training, and the field over them."""
 
     features: pa.Array
     field: crf.Field
@@ -46,10 +47,10 @@ class Extractor:
         """The blocks of each page that the field labels as main text, one to a line."""
         pages = list(map(parse_page, htmls.to_pylist()))
         outlines = list(map(Outline, pages))
-        features = [list(outline.features()) for outline in outlines]
+        features = list(map(_coded_features, outlines))
         joints = [list(outline.joints()) for outline in outlines]
         chains = _chains(
-            pa.array(features, pa.large_list(pa.large_list(pa.large_string()))),
+            pa.array(features, pa.large_list(pa.large_list(pa.int32()))),
             pa.array(joints, pa.large_list(pa.int64())),
             self.features,
         )
@@ -83,9 +84,9 @@ def train_extractor(labelled: DataFrame, max_chains: int = 4000) -> Extractor:
     features, joints, labels = (
         sample[name].combine_chunks() for name in ("features", "joints", "labels")
     )
-    names = features.flatten().flatten().unique().cast(pa.large_string())
-    chains = _chains(features, joints, names)
-    return Extractor(names, crf.fit(chains, labels.flatten().to_numpy(), len(names), len(Joint)))
+    codes = features.flatten().flatten().unique()
+    chains = _chains(features, joints, codes)
+    return Extractor(codes, crf.fit(chains, labels.flatten().to_numpy(), len(codes), len(Joint)))
 
 
 def lay_out_labelled_pages(
@@ -130,7 +131,7 @@ def _labelled_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             page = parse_page(row["html"])
             outline, firsts = Outline(page), range(0, len(page.blocks), CHAIN_BLOCKS)
             whole = {
-                "features": list(outline.features()),
+                "features": _coded_features(outline),
                 "joints": list(outline.joints()),
                 "labels": _labels(page.blocks, row["main_text"]),
             }
@@ -140,6 +141,16 @@ def _labelled_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             }
 
 
+def _coded_features(outline: Outline) -> list[list[int]]:
+    return list(map(_codes, outline.features()))
+
+
+@lru_cache(maxsize=1 << 12)
+def _codes(names: tuple[str, ...]) -> list[int]:
+    """Hashes stand in for the names, which would make the sample several times as large."""
+    return [zlib.crc32(name.encode()) >> 1 for name in names]
+
+
 def _labels(blocks: Sequence[Block], main_text: str) -> np.ndarray:
     """Align the blocks with the lines, since a menu may repeat a line such as the headline."""
     lines = [" ".join(line.split()) for line in main_text.split("\n") if line.strip()]
