@@ -13,7 +13,8 @@ SELECT file_id, position, column_name,
             WHEN count(*) = count(try_cast(cell AS BIGINT))
                             FILTER (regexp_full_match(cell, '[+-]?\d+')) THEN 'bigint'
             WHEN count(cell) = count(cell)
-                 FILTER (regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+                 FILTER (regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                         AND isfinite(try_cast(cell AS DOUBLE)))
                  THEN 'double'
             ELSE 'string' END AS inferred_type
 FROM cells
