@@ -1,29 +1,29 @@
 """Formatting conversations for training by running a template's state machine over their turns.
 
-No conversation is gathered in one place. The turns are sorted into slices of equal size. Each
-slice reports what its last conversation does to every state, those reports are chained, and each
-slice then starts the machine where the slice before it stopped.
+No conversation is gathered in one place. The turns are sorted into slices of equal size, and each
+slice runs the machine from every state at once. Chaining the ends of the slices then tells in
+which state a conversation entered a slice, and so which of those runs is the true one.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ascending
+from tillbook.functions.columns import ascending, or_zero
 from tillbook.llm.chat_template import CHATML, REJECTED, START, ChatTemplate
-from tillbook.llm.tasks import Columns, map_batches, text_of
-from tillbook.operators.ordering import SLICE, ordered_slices, slice_per_task
+from tillbook.llm.tasks import Columns, map_batches, store, text_of
+from tillbook.operators.joins import join_null_safe
+from tillbook.session import task_count
 
-_TAILS = "slice int, conv_id long, turns long, exits map<string, string>"
+_ENTRIES = "slice int, conv_id long, turns_before long, entry string"
 _FORMATTED = """
-    conv_id long, position long, role string, state string,
+    conv_id long, position long, role string, exits map<string, string>,
     segments array<struct<text: string, loss: boolean>>
 """
 _AUDIT = """
@@ -33,18 +33,6 @@ _AUDIT = """
 _AUDITS_AT_ONCE = 4096
 
 
-class _Progress(NamedTuple):
-    """Where the machine stands after some turns of a conversation."""
-
-    conv_id: int | None
-    turns: int = 0
-    state: str = START
-
-    def turning_to(self, conv_id: int | None) -> "_Progress":
-        """This progress if the conversation goes on, or else the start of the new one."""
-        return self if conv_id == self.conv_id else _Progress(conv_id)
-
-
 def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """For every row, ``conv_id``, ``position``, ``role``, the ``state`` after it and ``segments``.
 
@@ -63,12 +51,19 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
         F.md5(text_of()).alias("digest"),
     )
     order = ascending("conv_id", "turn", "role", "digest")
-    ordered = slice_per_task(ordered_slices(rows, order)).sortWithinPartitions(*order)
-    roles = ordered.select(SLICE, "conv_id", "role")
-    # One row per slice, and so per task.
-    tails = map_batches(roles, partial(_slice_tails, template), _TAILS).collect()
-    emit = partial(_emit_segments, template, _entry_points(tails))
-    return map_batches(ordered.select(SLICE, "conv_id", "role", "text"), emit, _FORMATTED)
+    ordered = rows.repartitionByRange(task_count(turns.sparkSession), *order)
+    emit = partial(_emit_segments, template)
+    emitted = map_batches(ordered.sortWithinPartitions(*order), emit, _FORMATTED)
+    emitted = store(emitted.withColumn("slice", F.spark_partition_id()), "turns")
+    entries = F.broadcast(_entry_points(emitted))
+    exit_state = F.try_element_at("exits", F.coalesce("entry", F.lit(START)))
+    return join_null_safe(emitted, entries, ["slice", "conv_id"]).select(
+        "conv_id",
+        (F.col("position") + or_zero("turns_before")).alias("position"),
+        "role",
+        F.coalesce(exit_state, F.lit(REJECTED)).alias("state"),
+        "segments",
+    )
 
 
 def validate_conversations(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
@@ -95,46 +90,38 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
 
 
-def _slice_tails(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each slice's last conversation, its turns there and the state they lead each one to."""
-    for number, rows in groupby(_rows(batches), itemgetter(0)):
-        for conv_id, turns in groupby(rows, itemgetter(1)):
-            count, exits = 0, {state: state for state in template.transitions}
-            for _, _, role in turns:
-                exits = {entry: template.step(state, role) for entry, state in exits.items()}
-                count += 1
-        yield {"slice": [number], "conv_id": [conv_id], "turns": [count], "exits": [exits]}
-
-
-def _entry_points(tails: list[Row]) -> dict[int, _Progress]:
-    """Where the machine stands at the beginning of each slice."""
-    entries, progress = {}, _Progress(None)
-    for number, conv_id, turns, exits in sorted(tails, key=itemgetter(0)):
-        entries[number] = progress
-        before = progress.turning_to(conv_id)
-        progress = _Progress(conv_id, before.turns + turns, exits.get(before.state, REJECTED))
-    return entries
+def _emit_segments(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """``exits`` says where a conversation's turns in this slice have led from each state."""
 
+    @lru_cache(maxsize=1024)
+    def advance(exits: tuple[tuple[str, str], ...], role: str) -> tuple[tuple[str, str], ...]:
+        return tuple((entry, template.step(state, role)) for entry, state in exits)
 
-def _emit_segments(
-    template: ChatTemplate, entries: dict[int, _Progress], batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    progress = dict(entries)
+    unmoved = tuple((state, state) for state in template.transitions)
+    current, position, exits = None, 0, unmoved
     for batch in batches:
-        positions, states, segments = [], [], []
-        for number, conv_id, role, text in _rows([batch]):
-            _, position, state = progress[number].turning_to(conv_id)
-            progress[number] = _Progress(conv_id, position + 1, template.step(state, role))
-            positions.append(position)
-            states.append(progress[number].state)
-            segments.append(template.segments(role, text))
-        yield {
-            "conv_id": batch["conv_id"],
-            "position": positions,
-            "role": batch["role"],
-            "state": states,
-            "segments": segments,
-        }
+        emitted = []
+        for conv_id, role, text in _rows([batch.select(["conv_id", "role", "text"])]):
+            if conv_id != current:
+                current, position, exits = conv_id, 0, unmoved
+            exits = advance(exits, role)
+            emitted.append((conv_id, position, role, exits, template.segments(role, text)))
+            position += 1
+        yield dict(zip(("conv_id", "position", "role", "exits", "segments"), zip(*emitted)))
+
+
+def _entry_points(emitted: DataFrame) -> DataFrame:
+    """One row for each slice: the conversation that may run into it, and where that stands."""
+    last_turn = F.struct(F.col("conv_id").isNull(), "conv_id", "position")
+    tail = F.max_by(F.struct("conv_id", "position", "exits"), last_turn)
+    tails = emitted.groupBy("slice").agg(tail)
+    entries, current, turns, state = [], None, 0, START
+    for number, (conv_id, position, exits) in sorted(tails.collect(), key=itemgetter(0)):
+        entries.append((number, current, turns, state))
+        if conv_id != current:
+            current, turns, state = conv_id, 0, START
+        turns, state = turns + position + 1, exits.get(state, REJECTED)
+    return emitted.sparkSession.createDataFrame(entries, _ENTRIES)
 
 
 def _audit_all(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
