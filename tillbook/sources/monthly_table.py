@@ -89,7 +89,8 @@ class MonthlyTable:
 
     def stage(self, writer: DataFrameWriter, version: int) -> None:
         """Write a version's rows, which have a ``month`` column. Only ``written_in`` sees them."""
-        writer.parquet(f"{self.path}/data/version-{version}", "overwrite", "month")
+        whole_folder = writer.option("partitionOverwriteMode", "static")
+        whole_folder.parquet(f"{self.path}/data/version-{version}", "overwrite", "month")
 
     def commit(self, months: Collection[int], version: int) -> int:
         """Make a staged version current, in place of the given months."""
