@@ -85,7 +85,9 @@ def map_batches(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, layout) for columns in work(batches))
+        yield from (_record_batch(columns, layout) for columns in work(batches))
+        # The worker outlives the task, and would hold its peak memory while others work.
+        pa.default_memory_pool().release_unused()
 
     return table.mapInArrow(run, schema)
 
