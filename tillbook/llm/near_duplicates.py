@@ -36,6 +36,9 @@ from tillbook.session import task_count
 # So many texts of a large group vote on its typical n-gram set. Any set gives right results.
 _VOTERS = 9
 
+# Blocks shrink by at most this factor, since each halving doubles the copies of their texts.
+_FINEST_CUT = 8
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -208,7 +211,12 @@ def _link_cores(cores: DataFrame) -> DataFrame:
 
 
 def _blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """For each group, its ``main_core``, and how many blocks that and the other texts fill."""
+    """For each group, its ``main_core``, and how many blocks that and the other texts fill.
+
+    A block is smaller than allowed where it would exceed one task's even share of all texts.
+    """
+    share = members.agg(or_zero(F.sum("room"))).first()[0] // task_count(members.sparkSession)
+    block_room = min(max(share, join.block_bytes / _FINEST_CUT), join.block_bytes)
     core_room = F.when(F.col("core").isNotNull(), F.col("room"))
     inner = or_zero(F.max(core_room))
     return (
@@ -217,8 +225,8 @@ def _blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
         .groupBy("group")
         .agg(
             F.max_by("core", core_room).alias("main_core"),
-            F.ceil(inner / join.block_bytes).alias("inner"),
-            F.ceil((F.sum("room") - inner) / join.block_bytes).alias("outer"),
+            F.ceil(inner / block_room).alias("inner"),
+            F.ceil((F.sum("room") - inner) / block_room).alias("outer"),
         )
     )
 
