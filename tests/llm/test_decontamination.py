@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -18,6 +21,28 @@ def leaks(spark, docs, items, search=LeakSearch()):
     return rows(found.selectExpr("doc_id", "inline(leaks)"))
 
 
+def weighted(pairs):
+    bag = Counter()
+    for pair in pairs:
+        bag[pair] += min(len("".join(pair)), 32)
+    return bag
+
+
+def leaks_by_scoring_every_window(docs, items, min_similarity=0.6):
+    for item_id, item in items:
+        size, wanted = len(item.split()) - 1, weighted(pairwise(item.split()))
+        for doc_id, text in docs:
+            pairs, best = list(pairwise(text.split())), (0, 0.0)
+            for start in range(1 - size, len(pairs)):
+                window = weighted(pairs[max(start, 0) : start + size])
+                shared = (window & wanted).total()
+                similarity = shared / (window.total() + wanted.total() - shared)
+                if similarity > best[1]:
+                    best = (max(start, 0), similarity)
+            if best[1] >= min_similarity:
+                yield (doc_id, item_id, *best)
+
+
 @pytest.mark.parametrize("part_items", [10_000, 15])
 def test_every_verbatim_item_is_found_wherever_it_stands(spark, part_items):
     docs = [
@@ -37,6 +62,37 @@ def test_lightly_edited_items_are_found_and_reordered_words_are_not(spark):
     assert len(found) >= 0.95 * len(ITEMS[5:])
 
 
+def test_every_edited_item_near_the_threshold_is_judged_by_its_exact_similarity(spark):
+    # Made up for the test: items with one word in eight replaced, dropped or followed by another.
+    random, items, docs = np.random.default_rng(0), ITEMS[4:24:5], []
+    for number in range(160):
+        words = items[number % 4][1].split()
+        for place in random.choice(len(words), len(words) // 8, replace=False):
+            words[place] = random.choice(["other", "", f"{words[place]} added"])
+        before, after = prose(number, number % 3 * 10), prose(-number, number % 5 * 5)
+        docs.append((number, " ".join([before, *words, after])))
+    expected = list(leaks_by_scoring_every_window(docs, items))
+    assert sum(similarity < 0.7 for *_, similarity in expected) >= 40
+    assert_same_rows(leaks(spark, docs, items), expected)
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6, 1.0])
+def test_repeated_word_pairs_count_only_as_often_as_the_item_has_them(spark, min_similarity):
+    random = np.random.default_rng(1)
+    texts = [" ".join(random.choice(["a", "bb", "c" * 20], 2 + n % 23)) for n in range(70)]
+    docs, items = list(enumerate(texts[20:])), list(enumerate(texts[:20]))
+    found = leaks(spark, docs, items, LeakSearch(min_similarity=min_similarity))
+    assert_same_rows(found, list(leaks_by_scoring_every_window(docs, items, min_similarity)))
+
+
+def test_items_that_share_a_template_are_all_found_in_a_text_full_of_it(spark):
+    template = prose(7, 30)
+    items = [(number, f"{template} q{number}") for number in range(100, 300)]
+    expected = list(leaks_by_scoring_every_window([(1, f"{template} " * 3)], items))
+    assert len(expected) == len(items)
+    assert_same_rows(leaks(spark, [(1, f"{template} " * 100)], items), expected)
+
+
 def test_an_item_that_stands_twice_is_reported_at_its_first_place(spark):
     text = ITEMS[9][1]
     assert leaks(spark, [(1, f"a b {text} c {text}")], ITEMS) == [(1, 9, 2, 1.0)]

@@ -1,16 +1,14 @@
 """Finding benchmark items, verbatim or lightly edited, anywhere inside documents.
 
-Windows of about an item's size slide over each document, one word at a time. A window whose
-SimHash lies within a Hamming radius of an item's is a candidate, and counts as a leak if the exact
-weighted Jaccard similarity of their shingles is high enough. A shingle weighs as much as it has
-characters, because long words are rarer and say more about where a passage came from.
-
-Window sizes grow in steps of a quarter, so that a few serve all items. An item is fingerprinted at
-its start, middle and end with the largest size that it fills, so a verbatim copy is always found.
-Candidates are verified against the whole item. Documents are searched where they are read.
+A window of an item's size slides over each document, one word at a time, and is cut short where it
+hangs over an end. It counts as a leak if the exact weighted Jaccard similarity of its shingles and
+the item's is high enough. A shingle weighs as much as it has characters, because long words are
+rarer and say more about where a passage came from.
+
+Only windows that provably share too little with an item are skipped, so every leak is found.
+Documents are searched where they are read.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.simhash import HammingIndex, window_fingerprints
+from tillbook.llm.similar_windows import WindowIndex
 from tillbook.llm.tasks import Columns, digest_of, per_text, store, text_of
 from tillbook.llm.words import Units, shingles
 from tillbook.operators.joins import join_null_safe, stack
 
 _MAX_WEIGHT = 32
-_WINDOWS_AT_ONCE = 1 << 15
 _LEAKS = "leaks array<struct<item_id: long, first_word: long, similarity: double>>"
 
 
@@ -40,7 +37,6 @@ class LeakSearch:
     """
 
     shingle_words: int = 2
-    radius: int = 11
     min_similarity: float = 0.6
     part_items: int = 10_000
     part_bytes: int = 1 << 23
@@ -102,71 +98,16 @@ class _Matcher:
         self._ids, self._texts, self._search = items["item_id"].to_pylist(), items["text"], search
 
     @cached_property
-    def _items(self) -> Units:
-        return self._weighted_shingles(self._texts)
-
-    @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """By window size: the fingerprints, and the item and offset that each was taken at."""
-        entries = defaultdict(list)
-        hashes, weights, bounds = self._items
-        for item in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[item], bounds[item + 1])
-            size = _window_size(own.stop - own.start)
-            prints = window_fingerprints(hashes[own], weights[own], [size])[size]
-            for offset in {0, len(prints) // 2, len(prints) - 1}:
-                entries[size].append((prints[offset], item, offset))
-        indexes = {}
-        for size, rows in entries.items():
-            prints, items, offsets = map(np.array, zip(*rows))
-            indexes[size] = HammingIndex(prints, self._search.radius), items, offsets
-        return indexes
+    def _index(self) -> WindowIndex:
+        return WindowIndex(self._weighted_shingles(self._texts), self._search.min_similarity)
 
     def leaks(self, texts: pa.Array) -> Columns:
-        """The best verified window of each item in each text."""
-        found = self._weighted_shingles(texts)
-        best = [{} for _ in range(len(texts))]
-        for row, item, start in sorted(set(self._candidates(found))):
-            item_start, item_end = self._items.bounds[item : item + 2]
-            first = max(start, found.bounds[row])
-            last = min(start + item_end - item_start, found.bounds[row + 1])
-            window, wanted = _bag(found, first, last), _bag(self._items, item_start, item_end)
-            shared = (window & wanted).total()
-            similarity = shared / (window.total() + wanted.total() - shared)
-            improves = item not in best[row] or similarity > best[row][item][2]
-            if similarity >= self._search.min_similarity and improves:
-                best[row][item] = (self._ids[item], first - found.bounds[row], similarity)
-        return {"leaks": [list(by_item.values()) for by_item in best]}
-
-    def _candidates(self, found: Units) -> Iterator[tuple[int, int, int]]:
-        """Text, item and the shingle at which the item would begin, for each near window."""
-        longest = max(self._indexes, default=1)
-        for first in range(0, len(found.hashes), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE + longest - 1)
-            prints = window_fingerprints(found.hashes[part], found.lengths[part], self._indexes)
-            for size, (index, items, offsets) in self._indexes.items():
-                starts, entries = index.search(prints[size][:_WINDOWS_AT_ONCE])
-                starts += first
-                rows = found.bounds.searchsorted(starts, "right") - 1
-                inside = starts + size <= found.bounds[rows + 1]
-                columns = (rows, items[entries], starts - offsets[entries])
-                yield from zip(*(column[inside].tolist() for column in columns))
+        """The best window of each item that leaks into each text."""
+        leaks = [[] for _ in range(len(texts))]
+        for row, item, first, similarity in self._index.search(self._weighted_shingles(texts)):
+            leaks[row].append((self._ids[item], first, similarity))
+        return {"leaks": leaks}
 
     def _weighted_shingles(self, texts: pa.Array) -> Units:
         found = shingles(texts, self._search.shingle_words)
         return found._replace(lengths=np.minimum(found.lengths, _MAX_WEIGHT))
-
-
-def _window_size(length: int) -> int:
-    size = 1
-    while (larger := size + max(size // 4, 1)) <= length:
-        size = larger
-    return size
-
-
-def _bag(found: Units, first: int, last: int) -> Counter:
-    """The total weight of each shingle in a window."""
-    bag, window = Counter(), slice(first, last)
-    for shingle, weight in zip(found.hashes[window].tolist(), found.lengths[window].tolist()):
-        bag[shingle] += weight
-    return bag
