@@ -93,6 +93,21 @@ def test_items_that_share_a_template_are_all_found_in_a_text_full_of_it(spark):
     assert_same_rows(leaks(spark, [(1, f"{template} " * 100)], items), expected)
 
 
+@pytest.mark.parametrize("before, after, least_pairs", [(50, 50, 30), (0, 50, 24), (50, 0, 24)])
+def test_an_excerpt_needs_three_quarters_of_an_item_or_three_fifths_at_an_end_of_the_text(
+    spark, before, after, least_pairs
+):
+    # Words of one length give each of the item's 40 pairs the same weight.
+    words = [f"w{number:02}" for number in range(41)]
+    docs = [
+        (pairs, " ".join(["pad"] * before + words[first : first + pairs + 1] + ["pad"] * after))
+        for pairs in (least_pairs - 1, least_pairs)
+        for first in range(10)
+    ]
+    found = leaks(spark, docs, [(1, " ".join(words))])
+    assert [(pairs, similarity) for pairs, *_, similarity in found] == [(least_pairs, 0.6)] * 10
+
+
 def test_an_item_that_stands_twice_is_reported_at_its_first_place(spark):
     text = ITEMS[9][1]
     assert leaks(spark, [(1, f"a b {text} c {text}")], ITEMS) == [(1, 9, 2, 1.0)]
