@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import nan_to_null, or_zero
+from tillbook.functions.dates import month_start
 from tillbook.functions.money import from_cents, line_revenue
 from tillbook.operators.changes import latest_changes
 from tillbook.operators.enrichment import enrich_sales
-from tillbook.operators.joins import join_null_safe, stack
+from tillbook.operators.joins import as_lookup, join_null_safe, stack
 from tillbook.operators.totals import totals_by
 from tillbook.sources.monthly_table import NO_VERSION
 from tillbook.sources.sales_table import monthly_sales_table
@@ -17,6 +18,7 @@ FIRST_VERSION = 0
 
 _RECENCY = ("changed_at", "update_id")
 _GROUP = ("product_id", "product_name", "category")
+_STORE = ("store_id", "store_name", "city", "region")
 
 
 class BackfilledSales:
@@ -38,16 +40,21 @@ class BackfilledSales:
             return
         listed = materialize(products.withColumn("_row", F.monotonically_increasing_id()), "listed")
         firsts = listed.groupBy("product_id").agg(F.min("_row").alias("_first"))
-        lines = enrich_sales(cleaned, stores, join_null_safe(listed, firsts, ["product_id"]))
+        catalog = materialize(join_null_safe(listed, firsts, ["product_id"]), "catalog")
+        lines = enrich_sales(cleaned, stores, as_lookup(catalog))
         marks = {"is_multiple": ~F.col("_row").eqNullSafe(F.col("_first"))}
-        self.table.append(lines.withColumns(marks | dict.fromkeys(_RECENCY, F.lit(None))))
+        marked = lines.withColumns(marks | dict.fromkeys(_RECENCY, F.lit(None)))
+        # A product's lines compress well side by side, and later changes leave them together.
+        self.table.replace_sorted((), marked, "product_id")
 
     def apply(self, updates: DataFrame) -> None:
         """Rewrite, in one step, the months with a line for which a newer change has come."""
         latest = latest_changes(nan_to_null(updates), ["product_id"], _RECENCY)
-        changes = materialize(latest.select("product_id", F.struct("*").alias("new")), "changes")
+        nested = latest.select("product_id", F.struct("*").alias("new"))
+        changes = as_lookup(materialize(nested, "changes"))
         is_newer = F.struct(*(f"new.{name}" for name in _RECENCY)) > F.struct(*_RECENCY)
-        months = self.table.months_of(self.table.read().join(changes, "product_id").where(is_newer))
+        sold = self.table.read().withColumn("sale_date", month_start("sale_date"))
+        months = self.table.months_of(sold.join(changes, "product_id").where(is_newer))
         if not months:
             return
         taken = {name: F.col("new")[name] for name in _RECENCY} | {
@@ -55,14 +62,15 @@ class BackfilledSales:
             for name in ("product_name", "category", "price")
         }
         restated = {name: F.when(is_newer, taken[name]).otherwise(F.col(name)) for name in taken}
+        narrow, stores = _without_stores(self.table.read(months))
         lines = (
-            self.table.read(months)
-            .join(changes, "product_id", "left")
+            narrow.join(changes, "product_id", "left")
+            .join(stores, "_store", "left")
             .where(~(is_newer & F.col("is_multiple")))
             .withColumns(restated)
             .withColumn("total_revenue", line_revenue(F.col("quantity"), F.col("price")))
         )
-        self.table.replace(months, lines)
+        self.table.replace_sorted(months, lines)
 
     def restatement(self, since: int = FIRST_VERSION) -> DataFrame:
         """Lines and revenue by product id, name and category, after version ``since`` and now."""
@@ -79,3 +87,10 @@ class BackfilledSales:
             *(total(state, "transactions").alias(f"{state}_lines") for state in states),
             *(from_cents(total(state, "cents")).alias(f"{state}_revenue") for state in states),
         )
+
+
+def _without_stores(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with one number, ``_store``, for their store's texts, and the texts by number."""
+    texts = lines.select(*_STORE).distinct()
+    stores = materialize(texts.withColumn("_store", F.monotonically_increasing_id()), "stores")
+    return join_null_safe(lines, stores, _STORE).drop(*_STORE), stores

@@ -79,14 +79,23 @@ class MonthlyTable:
         version = current + 1 if version is None else version
         if version <= current:
             return version
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        by_month = typed.withColumn("month", self.month)
+        by_month = self._with_month(rows)
         if self._is_dated:
             # Rebalancing gathers a small month into one file and splits a large one among tasks.
             by_month = by_month.hint("rebalance", "month")
         self.stage(by_month.write, version)
         return self.commit(months, version)
 
+    def replace_sorted(self, months: Collection[int], rows: DataFrame, *order: str) -> int:
+        """``replace`` without a shuffle: each task writes one file per month, in ``order``.
+
+        This suits changes to most of a table, whose tasks each hold many rows of every month.
+        """
+        version = self.version() + 1
+        ordered = self._with_month(rows).sortWithinPartitions("month", *order)
+        self.stage(ordered.write.option("compression", "zstd"), version)
+        return self.commit(months, version)
+
     def stage(self, writer: DataFrameWriter, version: int) -> None:
         """Write a version's rows, which have a ``month`` column. Only ``written_in`` sees them."""
         whole_folder = writer.option("partitionOverwriteMode", "static")
@@ -108,6 +117,10 @@ class MonthlyTable:
         written = (folder for version in older for folder in self._written_folders(version))
         return [f"{self.path}/data/{folder}" for folder in written if folder not in needed]
 
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return typed.withColumn("month", self.month)
+
     def _versions(self) -> list[int]:
         # A stream makes thousands of versions; their names are fetched only if some are unknown.
         pattern = f"{self.path}/versions/*.json"
