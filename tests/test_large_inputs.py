@@ -42,3 +42,14 @@ def test_a_backfill_does_not_shuffle_whole_lines(spark, small_dir, written):
     assert_same_rows(restated, defined_result(small_dir, "catalog_change_backfill"))
     versions = [plan_of(table) for table in written if "month" in table.columns]
     assert [plan.count("Exchange hashpartitioning") for plan in versions] == [1, 0]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_the_jvm_can_compile_the_parsing_of_csv(spark, tmp_path, written, multi_line):
+    path = tmp_path / "sales.csv"
+    path.write_text(",".join(schemas.SALE_COLUMNS) + "\nr1,s1,p1,2,2026-01-01,5\n")
+    scan = scan_csv(spark, str(path), schemas.SALES, multi_line)
+    assert rows(scan.rows) == [("r1", "s1", "p1", 2, "2026-01-01", 5)]
+    debug = spark._jvm.org.apache.spark.sql.execution.debug.package
+    stages = debug.codegenStringSeq(written[0]._jdf.queryExecution().executedPlan())
+    assert max(stages.apply(at)._3().maxMethodCodeSize() for at in range(stages.size())) < 8000
