@@ -53,3 +53,31 @@ def test_the_jvm_can_compile_the_parsing_of_csv(spark, tmp_path, written, multi_
     debug = spark._jvm.org.apache.spark.sql.execution.debug.package
     stages = debug.codegenStringSeq(written[0]._jdf.queryExecution().executedPlan())
     assert max(stages.apply(at)._3().maxMethodCodeSize() for at in range(stages.size())) < 8000
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 500)
+
+
+def dealt_tasks(tables, key="sale_id"):
+    """The most tasks among which any of the tables deals its rows by a key, before grouping."""
+    dealing = rf"Exchange hashpartitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM"
+    return max((int(n) for table in tables for n in re.findall(dealing, plan_of(table))), default=0)
+
+
+def test_receipts_are_summed_in_tasks_of_bounded_size(
+    spark, small_dir, written, small_tasks, large_catalogue
+):
+    result = revenue.receipt_value_percentiles(spark, small_dir)
+    assert_same_rows(result, defined_result(small_dir, "receipt_value_percentiles"))
+    assert "SortMergeJoin" not in plan_of(written[0])
+    assert dealt_tasks(written[1:]) > 20
+
+
+def test_a_hot_key_is_merged_before_it_is_dealt(spark, small_tasks):
+    table = spark.range(9000).selectExpr("if(id % 3 = 0, id, NULL) AS key", "1 AS n")
+    thinned = grouping.merge_hot_keys(table, ["key"], grouping.tasks_for(table))
+    expected = [(None, 6000), *((key, 1) for key in range(0, 9000, 3))]
+    assert_same_rows(thinned, expected)
+    assert_same_rows(grouping.sums_by(table, ["key"]), expected)

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import highest_first, or_zero
 from tillbook.functions.money import from_cents, to_cents
+from tillbook.operators.grouping import sums_by
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.ordering import ordered_slices, running_totals, top_rows_per_group
-from tillbook.operators.totals import revenue_as, sale_month, summed_measures, totals_by
+from tillbook.operators.totals import (
+    measures_of,
+    revenue_as,
+    sale_month,
+    summed_measures,
+    totals_by,
+)
 from tillbook.sources.workspace import materialize
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -138,7 +145,8 @@ def receipt_percentiles(
     counted per value, and running totals of the counts show which values hold the wanted places.
     """
     cents, count = F.col("cents"), F.col("count")
-    receipts = totals_by(lines.where(F.col("sale_id").isNotNull()), "region", "sale_id")
+    narrow = measures_of(lines.where(F.col("sale_id").isNotNull()), "region", "sale_id")
+    receipts = sums_by(materialize(narrow.drop("units"), "lines"), ["region", "sale_id"], buffers=2)
     histogram = receipts.groupBy("region", or_zero(cents).alias("cents")).agg(
         F.count("*").alias("count"), F.sum("transactions").alias("lines")
     )

@@ -30,6 +30,14 @@ def totals_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def measures_of(sales: DataFrame, *keys: Column | str) -> DataFrame:
+    """The keys of each row with what it adds to ``totals_by``."""
+    if "total_revenue" not in sales.columns:
+        return sales.select(*keys, *MEASURES)
+    values = (F.lit(1), F.col("quantity"), to_cents(F.col("total_revenue")))
+    return sales.select(*keys, *(value.alias(name) for value, name in zip(values, MEASURES)))
+
+
 def ranged_totals_by(lines: DataFrame, *keys: str, copies: Column | int = 1) -> DataFrame:
     """``totals_by``, also of the ``priced`` lines, with their ``lowest`` and ``highest`` revenue.
 

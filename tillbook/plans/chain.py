@@ -8,6 +8,7 @@ from tillbook import schemas
 from tillbook.jobs.sales_load import InputPaths
 from tillbook.operators import enrichment
 from tillbook.operators.cleaning import clean_sales
+from tillbook.operators.joins import as_lookup
 from tillbook.operators.validation import Limits
 from tillbook.streaming.base import read_stream
 
@@ -53,7 +54,7 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales with store, product and revenue, computed without being stored."""
     sales, stores, products = tables(spark, data_dir, "raw_sales", "stores", "products")
-    return enrichment.enrich_sales(clean_sales(sales), stores, products)
+    return enrichment.enrich_sales(clean_sales(sales), as_lookup(stores), as_lookup(products))
 
 
 def product_totals(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
