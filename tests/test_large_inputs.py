@@ -81,3 +81,18 @@ def test_a_hot_key_is_merged_before_it_is_dealt(spark, small_tasks):
     expected = [(None, 6000), *((key, 1) for key in range(0, 9000, 3))]
     assert_same_rows(thinned, expected)
     assert_same_rows(grouping.sums_by(table, ["key"]), expected)
+
+
+def test_ranking_steps_shuffle_rates_and_not_links(spark, small_dir, monkeypatch):
+    index = baskets.index_baskets(baskets.basket_items(chain.table(spark, small_dir, "raw_sales")))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    assert basket_rank(index, iterations=1).agg(F.sum("score")).first()[0] == pytest.approx(1)
+    above_links, cached, _ = plans[-1].partition("InMemoryTableScan")
+    _, joined, below_join = above_links.partition("ShuffledHashJoin")
+    assert cached and joined and "Exchange" not in below_join
