@@ -96,3 +96,12 @@ def test_ranking_steps_shuffle_rates_and_not_links(spark, small_dir, monkeypatch
     above_links, cached, _ = plans[-1].partition("InMemoryTableScan")
     _, joined, below_join = above_links.partition("ShuffledHashJoin")
     assert cached and joined and "Exchange" not in below_join
+
+
+def test_norms_are_learned_from_counts_dealt_by_product(spark, small_dir, written, monkeypatch):
+    expected = rows(estimates.score_unusual_sales(spark, small_dir))
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 500)
+    assert_same_rows(estimates.score_unusual_sales(spark, small_dir), expected)
+    norms = [table for table in written if "price_norm" in table.columns]
+    assert dealt_tasks(norms, "product_id") > 20
+    assert not any(re.search(r"Exchange.*\n.*partial_percentile", plan_of(one)) for one in norms)

@@ -14,16 +14,26 @@ _STEPS_PER_UNIT = 200
 _NORMAL_IQR = 1.349
 
 
-def _quartiles(logarithm: Column) -> Column:
-    return F.percentile(F.rint(logarithm * _STEPS_PER_UNIT), [0.25, 0.5, 0.75])
+def grid_step(logarithm: Column) -> Column:
+    """The nearest step of the grid. Rows on the same step can be counted in place of kept."""
+    return F.rint(logarithm * _STEPS_PER_UNIT)
 
 
-def grid_median(logarithm: Column) -> Column:
+def step_logarithm(step: Column) -> Column:
+    """The logarithm that a ``grid_step`` stands for."""
+    return step / _STEPS_PER_UNIT
+
+
+def _quartiles(logarithm: Column, copies: Column | int) -> Column:
+    return F.percentile(grid_step(logarithm), [0.25, 0.5, 0.75], copies)
+
+
+def grid_median(logarithm: Column, copies: Column | int = 1) -> Column:
     """An aggregate: the median, to within a quarter of a percent of the underlying value."""
-    return _quartiles(logarithm)[1] / _STEPS_PER_UNIT
+    return _quartiles(logarithm, copies)[1] / _STEPS_PER_UNIT
 
 
-def grid_spread(logarithm: Column) -> Column:
+def grid_spread(logarithm: Column, copies: Column | int = 1) -> Column:
     """An aggregate: a standard deviation taken from the quartiles, so outliers do not widen it."""
-    quartiles = _quartiles(logarithm)
+    quartiles = _quartiles(logarithm, copies)
     return (quartiles[2] - quartiles[0]) / (_STEPS_PER_UNIT * _NORMAL_IQR)

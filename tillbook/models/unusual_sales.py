@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_zero
 from tillbook.functions.robust import grid_median, grid_spread
+from tillbook.models.histograms import product_histograms
 from tillbook.operators.catalog import list_prices
 from tillbook.operators.cleaning import distinct_rows
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import as_lookup, join_null_safe
 from tillbook.operators.validation import Limits
 from tillbook.sources.workspace import materialize
 
@@ -33,15 +34,15 @@ def score_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     quantity, amount = F.col("quantity"), F.col("amount")
     log_quantity, log_amount = F.log(F.abs(quantity)), F.log(F.abs(amount))
-    rows = materialize(distinct_rows(sales), "distinct-sales").withColumns(
-        {
-            "log_price": log_amount - log_quantity,
-            "log_quantity": log_quantity,
-            "is_sound": (quantity > 0) & (amount > 0),
-        }
-    )
-    norms = materialize(_product_norms(rows, products), "norms")
-    by_product = join_null_safe(rows, norms, ["product_id"])
+    derived = {
+        "log_price": log_amount - log_quantity,
+        "log_quantity": log_quantity,
+        "is_sound": (quantity > 0) & (amount > 0),
+    }
+    rows = materialize(distinct_rows(sales), "distinct-sales")
+    norms = materialize(_product_norms(rows.withColumns(derived), products), "norms")
+    # Logarithms do not compress, so they are taken after the shuffle.
+    by_product = join_null_safe(rows, as_lookup(norms), ["product_id"]).withColumns(derived)
     habits = by_product.groupBy("store_id").agg(_habit("price"), _habit("quantity"))
     usual_price = F.col("price_norm") + F.col("price_habit")
     usual_quantity = F.col("quantity_norm") + F.col("quantity_habit")
@@ -96,12 +97,14 @@ def _product_norms(rows: DataFrame, products: DataFrame) -> DataFrame:
     """
     price, quantity = _if_sound(F.col("log_price")), _if_sound(F.col("log_quantity"))
     chain_norm, chain_spread = rows.agg(grid_median(price), grid_spread(price)).fillna(0).first()
-    learned = rows.groupBy("product_id").agg(
-        F.count(price).alias("history"),
-        grid_median(price).alias("price_norm"),
-        grid_spread(price).alias("price_spread"),
-        grid_median(quantity).alias("quantity_norm"),
-        grid_spread(quantity).alias("quantity_spread"),
+    counted = product_histograms(rows, {"log_price": price, "log_quantity": quantity})
+    log_price, log_quantity, copies = map(F.col, ("log_price", "log_quantity", "copies"))
+    learned = counted.groupBy("product_id").agg(
+        or_zero(F.sum(F.when(log_price.isNotNull(), copies))).alias("history"),
+        grid_median(log_price, copies).alias("price_norm"),
+        grid_spread(log_price, copies).alias("price_spread"),
+        grid_median(log_quantity, copies).alias("quantity_norm"),
+        grid_spread(log_quantity, copies).alias("quantity_spread"),
     )
     is_listed = F.col("list_price") > 0
     assumed = {
