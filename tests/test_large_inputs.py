@@ -105,3 +105,10 @@ def test_norms_are_learned_from_counts_dealt_by_product(spark, small_dir, writte
     norms = [table for table in written if "price_norm" in table.columns]
     assert dealt_tasks(norms, "product_id") > 20
     assert not any(re.search(r"Exchange.*\n.*partial_percentile", plan_of(one)) for one in norms)
+
+
+def test_one_shuffle_removes_repeats_and_numbers_rows(spark, small_dir, written, small_tasks):
+    dirty = loading.dirty_sample_export(spark, small_dir)
+    assert_same_rows(dirty, defined_result(small_dir, "dirty_sample_export"))
+    above_shuffle, shuffle, _ = plan_of(written[0]).partition("Exchange rangepartitioning")
+    assert shuffle and "HashAggregate" in above_shuffle and "Exchange" not in above_shuffle

@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ascending, column, nan_to_null
 from tillbook.operators.cleaning import count_copies, distinct_rows
+from tillbook.operators.grouping import tasks_for
 from tillbook.operators.joins import join_null_safe, stack
-from tillbook.operators.ordering import SLICE, number_rows, running_totals, top_rows_per_group
+from tillbook.operators.ordering import (
+    SLICE,
+    number_distinct_rows,
+    running_totals,
+    top_rows_per_group,
+)
 from tillbook.session import task_count
 from tillbook.sources.workspace import materialize
 
@@ -103,12 +109,11 @@ def dirty_extract(
     sales: DataFrame, pattern: DefectPattern = DefectPattern(), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The distinct complete sales rows with a known share of defects, in shuffled order."""
-    complete = nan_to_null(sales).dropna().distinct()
-    dirty = number_rows(complete, ascending(*sales.columns), "row_no")
+    dirty = number_distinct_rows(nan_to_null(sales).dropna(), "row_no")
     place = (F.col("row_no") - 1) % pattern.cycle
     for planted in pattern.values:
         dirty = plant_value(dirty, planted.column, planted.value, place.isin(*planted.places))
     dirty = repeat_rows(dirty, place.isin(*pattern.repeated))
-    key, tasks = random_key(seed, ["row_no", "copy_no"]), task_count(sales.sparkSession)
+    key, tasks = random_key(seed, ["row_no", "copy_no"]), tasks_for(sales)
     shuffled = dirty.repartitionById(tasks, _slice_of(key, tasks))
     return shuffled.sortWithinPartitions(key, "row_no").drop("row_no", "copy_no")
