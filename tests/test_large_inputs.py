@@ -112,3 +112,16 @@ def test_one_shuffle_removes_repeats_and_numbers_rows(spark, small_dir, written,
     assert_same_rows(dirty, defined_result(small_dir, "dirty_sample_export"))
     above_shuffle, shuffle, _ = plan_of(written[0]).partition("Exchange rangepartitioning")
     assert shuffle and "HashAggregate" in above_shuffle and "Exchange" not in above_shuffle
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, small_dir, small_tasks):
+    counted = quality.drop_duplicate_rows(spark, small_dir)
+    assert plan_of(counted).count("Exchange") == 1 and dealt_tasks([counted]) > 10
+    assert_same_rows(counted, defined_result(small_dir, "drop_duplicate_rows"))
+
+
+def test_dealt_rows_merge_across_signed_zeros_and_missing_values(spark, small_tasks):
+    values = "array(0d, double('-0.0'), double('NaN'), NULL)"
+    table = spark.range(300, numPartitions=1).selectExpr("id", f"explode({values}) AS value")
+    expected = [(number, value, 2) for number in range(300) for value in (0.0, None)]
+    assert_same_rows(cleaning.count_copies(table), expected)

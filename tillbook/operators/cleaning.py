@@ -7,18 +7,20 @@ merge, because repair comes first. A null quantity and a 0 stay apart, because f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import column, nan_to_null, or_zero
+from tillbook.functions.columns import nan_to_null, or_zero
+from tillbook.operators.grouping import sums_by
 from tillbook.operators.validation import Limits, repair_sales
 
 
 def count_copies(table: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of ``copies`` it stands for. NaN equals null."""
-    return nan_to_null(table).groupBy(*map(column, table.columns)).agg(F.count("*").alias("copies"))
+    counted = sums_by(nan_to_null(table).withColumn("_copies", F.lit(1)), table.columns)
+    return counted.withColumnRenamed("_copies", "copies")
 
 
 def distinct_rows(table: DataFrame) -> DataFrame:
     """Each distinct row once. NaN equals null."""
-    return nan_to_null(table).distinct()
+    return sums_by(nan_to_null(table), table.columns)
 
 
 def whole_units(quantity: Column) -> Column:
@@ -40,10 +42,10 @@ def settle_missing_values(distinct_sales: DataFrame) -> DataFrame:
 def clean_sales(sales: DataFrame, min_quantity: float = Limits.min_quantity) -> DataFrame:
     """Cleaned, typed sales rows. Extra columns are kept and count when comparing rows.
 
-    The one shuffle is keyed on the whole row and copies merge before it, so neither a popular
-    product nor a row sent a billion times loads one task.
+    The one shuffle is keyed on the whole row and frequent copies merge before it, so neither a
+    popular product nor a row sent a billion times loads one task.
     """
-    return settle_missing_values(repair_sales(sales, min_quantity).distinct())
+    return settle_missing_values(sums_by(repair_sales(sales, min_quantity), sales.columns))
 
 
 def removal_counts(counted_sales: DataFrame, *keys: str) -> DataFrame:
