@@ -125,3 +125,12 @@ def test_dealt_rows_merge_across_signed_zeros_and_missing_values(spark, small_ta
     table = spark.range(300, numPartitions=1).selectExpr("id", f"explode({values}) AS value")
     expected = [(number, value, 2) for number in range(300) for value in (0.0, None)]
     assert_same_rows(cleaning.count_copies(table), expected)
+
+
+def test_a_shuffle_takes_more_slices_for_more_rows(spark, small_dir, monkeypatch):
+    expected = rows(quality.seeded_shuffle(spark, small_dir))
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 500)
+    shuffled = quality.seeded_shuffle(spark, small_dir)
+    assert_same_rows(shuffled, expected)
+    per_task = shuffled.groupBy(F.spark_partition_id()).agg(F.count("position"))
+    assert max(count for _, count in per_task.collect()) < 650

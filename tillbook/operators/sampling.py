@@ -20,7 +20,6 @@ from tillbook.operators.ordering import (
     running_totals,
     top_rows_per_group,
 )
-from tillbook.session import task_count
 from tillbook.sources.workspace import materialize
 
 DEFAULT_SEED = 42
@@ -46,7 +45,7 @@ def seeded_shuffle(table: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     Copies of a row are numbered, so that each is placed on its own. They are numbered in blocks,
     and all blocks but a row's first are dealt out, so that no single task has to produce them all.
     """
-    first, last, tasks = F.col("_first"), F.col("copies") - 1, task_count(table.sparkSession)
+    first, last, tasks = F.col("_first"), F.col("copies") - 1, tasks_for(table)
     firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))
     blocks = count_copies(table).withColumn("_first", F.explode(firsts))
     further = blocks.where(first > 0).repartition(tasks, first, *map(column, table.columns))
