@@ -134,3 +134,8 @@ def test_a_shuffle_takes_more_slices_for_more_rows(spark, small_dir, monkeypatch
     assert_same_rows(shuffled, expected)
     per_task = shuffled.groupBy(F.spark_partition_id()).agg(F.count("position"))
     assert max(count for _, count in per_task.collect()) < 650
+
+
+def test_amounts_are_not_sorted_to_find_their_category(spark, small_dir, large_catalogue):
+    plan = plan_of(estimates.approx_amount_quantiles(spark, small_dir))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import nan_to_null, or_zero
 from tillbook.functions.dates import parse_day
 from tillbook.operators.catalog import product_categories
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import as_lookup, join_null_safe
 
 # 2**14 HyperLogLog buckets: at most 16 kB a sketch and a standard error of 0.8%.
 HLL_BUCKET_BITS = 14
@@ -76,7 +76,7 @@ def amount_quantiles(
         for name, fraction in quantiles.items()
     )
     return (
-        join_null_safe(charged, product_categories(products), ["product_id"])
+        join_null_safe(charged, as_lookup(product_categories(products)), ["product_id"])
         .withColumn("shard", _shard())
         .groupBy("category", "shard")
         .agg(
