@@ -139,3 +139,11 @@ def test_a_shuffle_takes_more_slices_for_more_rows(spark, small_dir, monkeypatch
 def test_amounts_are_not_sorted_to_find_their_category(spark, small_dir, large_catalogue):
     plan = plan_of(estimates.approx_amount_quantiles(spark, small_dir))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_cube_sums_and_marks_receipts_in_one_shuffle(spark, small_dir, small_tasks):
+    cube = revenue.revenue_cube(spark, small_dir)
+    below_windows = plan_of(cube).rpartition("Window")[2]
+    above_shuffle, shuffle, _ = below_windows.partition("REPARTITION_BY_NUM")
+    assert shuffle and "HashAggregate" in above_shuffle and above_shuffle.count("Exchange") == 1
+    assert_same_rows(cube, defined_result(small_dir, "revenue_cube"))

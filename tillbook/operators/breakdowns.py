@@ -68,7 +68,8 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
     first appears in each subset makes the counts additive, so only the finest totals are cubed.
     """
     keys = tuple(_CUBE_BITS)
-    per_receipt = totals_by(lines, "region", "category", sale_month(), "sale_id")
+    narrow = materialize(measures_of(lines, "region", "category", sale_month(), "sale_id"), "lines")
+    per_receipt = sums_by(narrow, [*keys, "sale_id"], ["sale_id"], buffers=1 + len(_CUBE_ORDERS))
     marks = {f"first_{subset}": mark for subset, mark in sorted(_first_appearances().items())}
     counts = (F.count_if(F.col(name) & F.col("sale_id").isNotNull()).alias(name) for name in marks)
     finest = per_receipt.withColumns(marks).groupBy(*keys).agg(*summed_measures(), *counts)
