@@ -147,3 +147,10 @@ def test_the_cube_sums_and_marks_receipts_in_one_shuffle(spark, small_dir, small
     above_shuffle, shuffle, _ = below_windows.partition("REPARTITION_BY_NUM")
     assert shuffle and "HashAggregate" in above_shuffle and above_shuffle.count("Exchange") == 1
     assert_same_rows(cube, defined_result(small_dir, "revenue_cube"))
+
+
+def test_facts_are_not_sorted_to_meet_their_products(spark, small_dir, written, large_catalogue):
+    joined = loading.sales_star_schema(spark, small_dir)
+    [facts] = [table for table in written if "total_revenue" in table.columns]
+    assert not re.search("SortMergeJoin.*product_", plan_of(facts) + plan_of(joined))
+    assert_same_rows(joined.select(*schemas.SALE_COLUMNS), defined_result(small_dir, "clean_sales"))

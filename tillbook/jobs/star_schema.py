@@ -19,7 +19,7 @@ from tillbook import schemas
 from tillbook.errors import ConsistencyError
 from tillbook.functions.columns import ascending, column, nan_to_null
 from tillbook.functions.money import line_revenue
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import as_lookup, join_null_safe
 from tillbook.operators.ordering import top_rows_per_group
 from tillbook.operators.sampling import random_key
 from tillbook.session import run_together
@@ -51,7 +51,7 @@ def publish_star_schema(
         of_stores, of_products = run_together(
             spark, [partial(build, "store", stores), partial(build, "product", products)]
         )
-        priced = join_null_safe(sales, of_products.members, ["product_id"])
+        priced = join_null_safe(sales, as_lookup(of_products.members), ["product_id"])
         facts = join_null_safe(priced, of_stores.members, ["store_id"]).select(
             *("sale_id", "store_key", "product_key", "quantity", "sale_date", "amount"),
             line_revenue(F.col("quantity"), F.col("price")).alias("total_revenue"),
@@ -71,7 +71,7 @@ def read_star_schema(spark: SparkSession, output_dir: str) -> DataFrame:
     joined = read_table(spark, f"{output_dir}/{FACTS}")
     for name in ("product", "store"):
         members = read_table(spark, f"{output_dir}/{name}_dimension")
-        joined = joined.join(members, f"{name}_key", "left")
+        joined = joined.join(as_lookup(members), f"{name}_key", "left")
     return joined.select(
         *schemas.SALE_COLUMNS,
         *("store_key", "store_name", "city", "region"),
