@@ -154,3 +154,9 @@ def test_facts_are_not_sorted_to_meet_their_products(spark, small_dir, written,
     [facts] = [table for table in written if "total_revenue" in table.columns]
     assert not re.search("SortMergeJoin.*product_", plan_of(facts) + plan_of(joined))
     assert_same_rows(joined.select(*schemas.SALE_COLUMNS), defined_result(small_dir, "clean_sales"))
+
+
+def test_sales_are_cleaned_in_tasks_of_bounded_size(spark, small_dir, written, small_tasks):
+    cleaned = loading.clean_sales(spark, small_dir)
+    assert_same_rows(cleaned, defined_result(small_dir, "clean_sales"))
+    assert dealt_tasks(written) > 10
