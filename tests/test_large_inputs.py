@@ -160,3 +160,9 @@ def test_sales_are_cleaned_in_tasks_of_bounded_size(spark, small_dir, written, s
     cleaned = loading.clean_sales(spark, small_dir)
     assert_same_rows(cleaned, defined_result(small_dir, "clean_sales"))
     assert dealt_tasks(written) > 10
+
+
+def test_unusual_days_are_found_in_tasks_of_bounded_size(spark, small_dir, small_tasks):
+    result = quality.store_day_anomalies(spark, small_dir)
+    assert dealt_tasks([result]) > 10
+    assert_same_rows(result, defined_result(small_dir, "store_day_anomalies"))
