@@ -166,3 +166,9 @@ def test_unusual_days_are_found_in_tasks_of_bounded_size(spark, small_dir, small
     result = quality.store_day_anomalies(spark, small_dir)
     assert dealt_tasks([result]) > 10
     assert_same_rows(result, defined_result(small_dir, "store_day_anomalies"))
+
+
+def test_drift_is_measured_in_tasks_of_bounded_size(spark, small_dir, small_tasks):
+    result = quality.upload_drift(spark, small_dir)
+    assert dealt_tasks([result]) > 10
+    assert_same_rows(result, defined_result(small_dir, "upload_drift"))
