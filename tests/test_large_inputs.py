@@ -172,3 +172,10 @@ def test_drift_is_measured_in_tasks_of_bounded_size(spark, small_dir, small_task
     result = quality.upload_drift(spark, small_dir)
     assert dealt_tasks([result]) > 10
     assert_same_rows(result, defined_result(small_dir, "upload_drift"))
+
+
+def test_quantities_are_learned_in_tasks_of_bounded_size(spark, small_dir, written, monkeypatch):
+    expected = rows(estimates.impute_missing_quantity(spark, small_dir))
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 500)
+    assert_same_rows(estimates.impute_missing_quantity(spark, small_dir), expected)
+    assert min(dealt_tasks(written), dealt_tasks(written, "product_id")) > 10

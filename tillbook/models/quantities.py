@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.robust import grid_median, grid_spread
+from tillbook.models.histograms import product_histograms
 from tillbook.models.holdout import is_held_out
 from tillbook.operators.catalog import list_prices
 from tillbook.operators.cleaning import distinct_rows
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import as_lookup, join_null_safe
 from tillbook.sources.workspace import materialize
 
 _ESTIMATE_RANGE = (1e-6, 1e12)
@@ -29,15 +30,17 @@ def impute_quantities(
     quantity, amount = F.col("quantity"), F.col("amount")
     charged = distinct_rows(sales).where((amount > 0) & F.col("product_id").isNotNull())
     rows = materialize(charged, "distinct-sales")
-    learned = (
-        rows.where((quantity > 0) & ~is_held_out("sale_id"))
-        .groupBy("product_id")
-        .agg(
-            F.exp(grid_median(F.log(amount / quantity))).alias("unit_price"),
-            (grid_spread(F.log(amount / quantity)) > _OPEN_PRICE_SPREAD).alias("is_open_item"),
-            F.exp(grid_median(F.log(quantity))).alias("usual_quantity"),
-            (F.count_if(quantity == F.rint(quantity)) / F.count("*")).alias("whole_share"),
-        )
+    counted = product_histograms(
+        rows.where((quantity > 0) & ~is_held_out("sale_id")),
+        {"log_price": F.log(amount / quantity), "log_quantity": F.log(quantity)},
+        (quantity == F.rint(quantity)).cast("int").alias("whole"),
+    )
+    log_price, log_quantity, copies = map(F.col, ("log_price", "log_quantity", "copies"))
+    learned = counted.groupBy("product_id").agg(
+        F.exp(grid_median(log_price, copies)).alias("unit_price"),
+        (grid_spread(log_price, copies) > _OPEN_PRICE_SPREAD).alias("is_open_item"),
+        F.exp(grid_median(log_quantity, copies)).alias("usual_quantity"),
+        (F.sum("whole") / F.sum(copies)).alias("whole_share"),
     )
     priced = list_prices(products).where(F.col("list_price") > 0)
     paid_for = F.try_divide(amount, F.coalesce("unit_price", "list_price"))
@@ -46,7 +49,7 @@ def impute_quantities(
     estimate = F.when(F.col("whole_share") > piece_share, pieces).otherwise(units)
     smallest, largest = map(F.lit, _ESTIMATE_RANGE)
     wanted = rows.where(quantity.isNull() | ((quantity > 0) & is_held_out("sale_id")))
-    model = priced.join(learned, "product_id", "left")
+    model = as_lookup(materialize(priced.join(learned, "product_id", "left"), "quantity-model"))
     return join_null_safe(wanted, model, ["product_id"], "inner").select(
         *sales.columns, F.least(F.greatest(estimate, smallest), largest).alias("estimate")
     )
