@@ -179,3 +179,9 @@ def test_quantities_are_learned_in_tasks_of_bounded_size(spark, small_dir, writt
     monkeypatch.setattr(grouping, "ROWS_PER_TASK", 500)
     assert_same_rows(estimates.impute_missing_quantity(spark, small_dir), expected)
     assert min(dealt_tasks(written), dealt_tasks(written, "product_id")) > 10
+
+
+def test_the_ledger_is_started_in_tasks_of_bounded_size(spark, small_dir, written, small_tasks):
+    restated = incremental.late_day_restatement(spark, small_dir)
+    assert_same_rows(restated, defined_result(small_dir, "late_day_restatement"))
+    assert dealt_tasks(written[:1]) > 10

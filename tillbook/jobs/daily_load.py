@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import or_zero
 from tillbook.functions.dates import utc_day
 from tillbook.operators.cleaning import settle_missing_values, whole_units
+from tillbook.operators.grouping import sums_by
 from tillbook.operators.joins import absent_from, join_null_safe, stack
 from tillbook.operators.validation import repair_sales
 from tillbook.schemas import SALE_COLUMNS
@@ -36,7 +37,7 @@ class SalesLedger:
 
     def load_extract(self, sales: DataFrame) -> None:
         """Start from the full extract. A ledger that has been started stays as it is."""
-        distinct = repair_sales(sales.select(*SALE_COLUMNS)).distinct()
+        distinct = sums_by(repair_sales(sales.select(*SALE_COLUMNS)), SALE_COLUMNS)
         undated = distinct.withColumns(dict.fromkeys(("load_day", "moved_from"), F.lit(None)))
         self.rows.append(undated, EXTRACT_VERSION)
 

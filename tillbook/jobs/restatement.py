@@ -10,7 +10,7 @@ from tillbook.functions.columns import or_zero
 from tillbook.functions.money import from_cents
 from tillbook.jobs.daily_load import EXTRACT_VERSION, SalesLedger
 from tillbook.operators.enrichment import enrich_sales
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import as_lookup, join_null_safe
 from tillbook.operators.totals import MEASURES, add_totals, totals_by
 from tillbook.sources.monthly_table import MonthlyTable
 from tillbook.sources.workspace import materialize
@@ -34,7 +34,7 @@ class StoreDayBook:
     ) -> None:
         self.ledger = SalesLedger(spark, f"{folder}/ledger")
         self.totals = MonthlyTable(spark, f"{folder}/totals", _TOTALS, F.col("sale_date"))
-        self._dimensions = (stores, products)
+        self._dimensions = (stores, as_lookup(products))
 
     def load_extract(self, sales: DataFrame) -> None:
         """Store the totals of the full extract, unless that has been done."""
