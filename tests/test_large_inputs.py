@@ -72,7 +72,7 @@ def test_receipts_are_summed_in_tasks_of_bounded_size(
     result = revenue.receipt_value_percentiles(spark, small_dir)
     assert_same_rows(result, defined_result(small_dir, "receipt_value_percentiles"))
     assert "SortMergeJoin" not in plan_of(written[0])
-    assert dealt_tasks(written[1:]) > 20
+    assert dealt_tasks(written[1:], r"region#\d+, sale_id") > 20
 
 
 def test_a_hot_key_is_merged_before_it_is_dealt(spark, small_tasks):
