@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, defined_result, rows, settings
+from tests.support import assert_same_rows, defined_result, instant, rows, settings, write_chain
 from tillbook import schemas
 from tillbook.models.basket_rank import basket_rank
+from tillbook.models.histograms import product_histograms
 from tillbook.operators import baskets, cleaning, grouping
 from tillbook.plans import chain, estimates, incremental, loading, quality, revenue
 from tillbook.sources.csv import scan_csv
@@ -185,3 +186,42 @@ def test_the_ledger_is_started_in_tasks_of_bounded_size(spark, small_dir, writte
     restated = incremental.late_day_restatement(spark, small_dir)
     assert_same_rows(restated, defined_result(small_dir, "late_day_restatement"))
     assert dealt_tasks(written[:1]) > 10
+
+
+BUSY_ROWS = 6000
+
+
+@pytest.fixture
+def busy_dir(tmp_path):
+    """Made-up sales, each sent twice, in both the extract and the feed. March 20 stands out."""
+    sales = 2 * [
+        (f"r{n}", f"s{n % 3}", f"p{n % 500}", n % 7, f"2026-03-{min(n % 40 + 1, 20):02d}", n)
+        for n in range(BUSY_ROWS // 2)
+    ]
+    feed = [(n, instant("2026-07-01"), *sale) for n, sale in enumerate(sales)]
+    return write_chain(tmp_path, raw_sales=sales, sales_feed=feed)
+
+
+def hashed_per_task(table):
+    """The rows of ``busy_dir`` dealt to one task, times the hash tables that it builds."""
+    in_task = plan_of(table).partition("REPARTITION_BY_NUM")[0].split("Exchange")[-2]
+    return BUSY_ROWS * in_task.count("HashAggregate") / dealt_tasks([table])
+
+
+def test_cleaning_leaves_room_for_both_hash_tables(spark, busy_dir, written, small_tasks):
+    cleaned = loading.clean_sales(spark, busy_dir)
+    assert_same_rows(cleaned, defined_result(busy_dir, "clean_sales"))
+    assert 0 < hashed_per_task(written[0]) <= grouping.ROWS_PER_TASK
+
+
+def test_many_small_inputs_do_not_pile_up_behind_the_shuffle(spark, small_tasks):
+    counted = cleaning.count_copies(spark.range(6000, numPartitions=20).selectExpr("hex(id) key"))
+    per_task = counted.groupBy(F.spark_partition_id()).agg(F.sum("copies")).collect()
+    assert sum(count for _, count in per_task) == 6000
+    assert max(count for _, count in per_task) <= grouping.ROWS_PER_TASK
+
+
+def test_dealt_histograms_are_shuffled_once(spark, busy_dir, small_tasks):
+    sales = chain.table(spark, busy_dir, "raw_sales")
+    histograms = product_histograms(sales, {"price": F.log1p("amount")})
+    assert plan_of(histograms.groupBy("product_id").agg(F.median("price"))).count("Exchange") == 1

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.robust import grid_step, step_logarithm
-from tillbook.operators.grouping import sums_by, tasks_for
+from tillbook.operators.grouping import grouping_tasks, sums_by
 
 
 def product_histograms(
@@ -21,6 +21,6 @@ def product_histograms(
     placed = stored_sales.select("product_id", *steps, F.lit(1).alias("copies"), *counts)
     return (
         sums_by(placed, ["product_id", *logarithms], ["product_id"], buffers=2)
-        .repartition(tasks_for(placed, buffers=2), "product_id")
+        .repartition(grouping_tasks(placed, buffers=2), "product_id")
         .withColumns({name: step_logarithm(F.col(name)) for name in logarithms})
     )

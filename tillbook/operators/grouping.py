@@ -30,6 +30,14 @@ def tasks_for(table: DataFrame, buffers: int = 1) -> int:
     return max(task_count(table.sparkSession), math.ceil(table.count() * buffers / ROWS_PER_TASK))
 
 
+def grouping_tasks(table: DataFrame, buffers: int = 1) -> int:
+    """Among how many tasks ``sums_by`` deals a large table.
+
+    Spark groups in two steps even after dealing, so each task holds one more hash table.
+    """
+    return tasks_for(table, buffers + 1)
+
+
 def sums_by(
     table: DataFrame, keys: Sequence[str], dealt_by: Sequence[str] = (), buffers: int = 1
 ) -> DataFrame:
@@ -38,11 +46,10 @@ def sums_by(
     ``dealt_by`` names those of the keys that later windows partition by, so that they can share
     the shuffle. A large table is read more than once, so it should come straight from storage.
     """
-    per_task = table.groupBy(F.spark_partition_id()).count()
-    if per_task.agg(or_zero(F.max("count"))).first()[0] * buffers <= ROWS_PER_TASK:
+    if _fullest_task(table) * buffers <= ROWS_PER_TASK:
         return _summed(table, keys)
-    tasks, dealt_by = tasks_for(table, buffers), dealt_by or keys
-    thinned = merge_hot_keys(table, keys, tasks, dealt_by)
+    tasks, dealt_by = grouping_tasks(table, buffers), dealt_by or keys
+    thinned = merge_hot_keys(table, keys, tasks_for(table, buffers), dealt_by)
     return _summed(thinned.repartition(tasks, *map(column, dealt_by)), keys)
 
 
@@ -62,6 +69,13 @@ def merge_hot_keys(
     return table.where(~digest.isin(hot)).unionByName(_summed(table.where(digest.isin(hot)), keys))
 
 
+def _fullest_task(table: DataFrame) -> float:
+    """The most rows that a plain grouping would give one task, before or after its shuffle."""
+    per_task = table.groupBy(F.spark_partition_id()).count()
+    most, total = per_task.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
+    return max(most, total / task_count(table.sparkSession))
+
+
 def _summed(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = [F.sum(column(name)).alias(name) for name in table.columns if name not in keys]
     return table.groupBy(*map(column, keys)).agg(*sums) if sums else table.distinct()
