@@ -225,3 +225,9 @@ def test_dealt_histograms_are_shuffled_once(spark, busy_dir, small_tasks):
     sales = chain.table(spark, busy_dir, "raw_sales")
     histograms = product_histograms(sales, {"price": F.log1p("amount")})
     assert plan_of(histograms.groupBy("product_id").agg(F.median("price"))).count("Exchange") == 1
+
+
+def test_unusual_days_leave_room_for_the_daily_counts(spark, busy_dir, small_tasks):
+    result = quality.store_day_anomalies(spark, busy_dir)
+    assert 0 < hashed_per_task(result) <= grouping.ROWS_PER_TASK
+    assert_same_rows(result, defined_result(busy_dir, "store_day_anomalies"))

@@ -18,9 +18,12 @@ def count_copies(table: DataFrame) -> DataFrame:
     return counted.withColumnRenamed("_copies", "copies")
 
 
-def distinct_rows(table: DataFrame) -> DataFrame:
-    """Each distinct row once. NaN equals null."""
-    return sums_by(nan_to_null(table), table.columns)
+def distinct_rows(table: DataFrame, buffers: int = 1) -> DataFrame:
+    """Each distinct row once. NaN equals null.
+
+    ``buffers`` counts this step and each grouping or sort that follows it in the same task.
+    """
+    return sums_by(nan_to_null(table), table.columns, buffers=buffers)
 
 
 def whole_units(quantity: Column) -> Column:

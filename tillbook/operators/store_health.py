@@ -69,7 +69,7 @@ def unusual_days(sales: DataFrame, threshold: float = 5) -> DataFrame:
     store = Window.partitionBy("store_id")
     deviation = F.col("n_rows") - F.col("median_rows")
     return (
-        rows_per_store_day(distinct_rows(sales))
+        rows_per_store_day(distinct_rows(sales, buffers=2))
         .withColumn("median_rows", F.median("n_rows").over(store))
         .withColumn("mad", F.median(F.abs(deviation)).over(store))
         .withColumn("score", deviation / F.greatest("mad", F.lit(1)))
