@@ -231,3 +231,10 @@ def test_unusual_days_leave_room_for_the_daily_counts(spark, busy_dir, small_tas
     result = quality.store_day_anomalies(spark, busy_dir)
     assert 0 < hashed_per_task(result) <= grouping.ROWS_PER_TASK
     assert_same_rows(result, defined_result(busy_dir, "store_day_anomalies"))
+
+
+def test_drift_leaves_room_for_the_class_counts(spark, busy_dir, written, small_tasks):
+    result = quality.upload_drift(spark, busy_dir)
+    for counted in (written[0], result):
+        assert 0 < hashed_per_task(counted) <= grouping.ROWS_PER_TASK
+    assert_same_rows(result, defined_result(busy_dir, "upload_drift"))

@@ -71,7 +71,7 @@ def _class_counts(sales: DataFrame, names: Sequence[str], *keys: str) -> DataFra
         .otherwise(F.rint(F.log2(value)))
     )
     return (
-        distinct_rows(sales)
+        distinct_rows(sales, buffers=2)
         .unpivot(["store_id", *keys], list(names), "column_name", "value")
         .groupBy(*_SERIES, *keys, size_class.alias("size_class"))
         .count()
