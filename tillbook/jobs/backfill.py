@@ -9,6 +9,7 @@ from tillbook.functions.money import from_cents, line_revenue
 from tillbook.operators.changes import latest_changes
 from tillbook.operators.enrichment import enrich_sales
 from tillbook.operators.joins import as_lookup, join_null_safe, stack
+from tillbook.operators.task_size import bounded_tasks
 from tillbook.operators.totals import totals_by
 from tillbook.sources.monthly_table import NO_VERSION
 from tillbook.sources.sales_table import monthly_sales_table
@@ -34,8 +35,18 @@ class BackfilledSales:
             spark, path, "is_multiple boolean", "changed_at timestamp", "update_id bigint"
         )
 
-    def load(self, cleaned: DataFrame, stores: DataFrame, products: DataFrame) -> None:
-        """Start from the lines of a full load. A table that has been started stays as it is."""
+    def load(
+        self,
+        cleaned: DataFrame,
+        stores: DataFrame,
+        products: DataFrame,
+        sized_by: DataFrame | None = None,
+    ) -> None:
+        """Start from the lines of a full load. A table that has been started stays as it is.
+
+        ``sized_by`` is a stored table of about as many rows as ``cleaned``, such as the raw sales.
+        It is counted to size the tasks, so that ``cleaned`` need not be computed twice.
+        """
         if self.table.version() != NO_VERSION:
             return
         listed = materialize(products.withColumn("_row", F.monotonically_increasing_id()), "listed")
@@ -44,8 +55,9 @@ class BackfilledSales:
         lines = enrich_sales(cleaned, stores, as_lookup(catalog))
         marks = {"is_multiple": ~F.col("_row").eqNullSafe(F.col("_first"))}
         marked = lines.withColumns(marks | dict.fromkeys(_RECENCY, F.lit(None)))
-        # A product's lines compress well side by side, and later changes leave them together.
-        self.table.replace_sorted((), marked, "product_id")
+        with bounded_tasks(self.table.spark, (cleaned if sized_by is None else sized_by).count()):
+            # A product's lines compress well side by side, and later changes leave them together.
+            self.table.replace_sorted((), marked, "product_id")
 
     def apply(self, updates: DataFrame) -> None:
         """Rewrite, in one step, the months with a line for which a newer change has come."""
@@ -62,7 +74,7 @@ class BackfilledSales:
             for name in ("product_name", "category", "price")
         }
         restated = {name: F.when(is_newer, taken[name]).otherwise(F.col(name)) for name in taken}
-        narrow, stores = _without_stores(self.table.read(months))
+        narrow, stores, line_count = _without_stores(self.table.read(months))
         lines = (
             narrow.join(changes, "product_id", "left")
             .join(stores, "_store", "left")
@@ -70,7 +82,8 @@ class BackfilledSales:
             .withColumns(restated)
             .withColumn("total_revenue", line_revenue(F.col("quantity"), F.col("price")))
         )
-        self.table.replace_sorted(months, lines)
+        with bounded_tasks(self.table.spark, line_count):
+            self.table.replace_sorted(months, lines)
 
     def restatement(self, since: int = FIRST_VERSION) -> DataFrame:
         """Lines and revenue by product id, name and category, after version ``since`` and now."""
@@ -89,8 +102,12 @@ class BackfilledSales:
         )
 
 
-def _without_stores(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines with one number, ``_store``, for their store's texts, and the texts by number."""
-    texts = lines.select(*_STORE).distinct()
-    stores = materialize(texts.withColumn("_store", F.monotonically_increasing_id()), "stores")
-    return join_null_safe(lines, stores, _STORE).drop(*_STORE), stores
+def _without_stores(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The lines with one number, ``_store``, for their store's texts, and the texts by number.
+
+    The scan that finds the texts also counts the lines, which is the third result.
+    """
+    texts = lines.groupBy(*_STORE).count()
+    counted = materialize(texts.withColumn("_store", F.monotonically_increasing_id()), "stores")
+    stores, line_count = counted.drop("count"), counted.agg(or_zero(F.sum("count"))).first()[0]
+    return join_null_safe(lines, stores, _STORE).drop(*_STORE), stores, line_count

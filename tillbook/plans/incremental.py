@@ -61,7 +61,7 @@ def catalog_change_backfill(
     """Store the sales, carry the catalogue's changes into them and return what that restates."""
     sales, stores, products = chain.tables(spark, data_dir, "raw_sales", "stores", "products")
     stored = BackfilledSales(spark, f"{output_dir or new_folder(spark, 'backfill')}/{SALES_TABLE}")
-    stored.load(clean_sales(sales), stores, products)
+    stored.load(clean_sales(sales), stores, products, sized_by=sales)
     stored.apply(chain.table(spark, data_dir, "product_updates"))
     return stored.restatement()
 
