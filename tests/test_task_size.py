@@ -1,12 +1,23 @@
 """Jobs that sort or hash whole sales lines give each task a bounded share of them."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import SimulatedStop, assert_same_rows, defined_result, rows, settings
+from tests.support import (
+    SimulatedStop,
+    assert_same_rows,
+    defined_result,
+    duck,
+    rows,
+    settings,
+    write_chain,
+)
 from tillbook.jobs.backfill import BackfilledSales
 from tillbook.operators import task_size
-from tillbook.plans import incremental
+from tillbook.plans import incremental, loading
 
 SALES = 24_000
 
@@ -50,6 +61,12 @@ def stores(spark):
     return spark.sql("SELECT 's1' store_id, 'Corner' store_name, 'Alton' city, 'North' region")
 
 
+@pytest.fixture
+def lopsided_dir(tmp_path, sales, stores, products):
+    raw_sales = rows(sales.withColumn("sale_date", F.col("sale_date").cast("string")))
+    return write_chain(tmp_path, raw_sales=raw_sales, stores=rows(stores), products=rows(products))
+
+
 def most_written_by_a_task(lines):
     tasks = lines.select(F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1).alias("task"))
     return max(count for _, count in tasks.groupBy("task").count().collect())
@@ -69,8 +86,39 @@ def test_a_backfill_sorts_a_bounded_share_of_the_lines_in_each_task(
     assert rows(stored.restatement().groupBy().sum()) == [(SALES, SALES, SALES, 2 * SALES)]
 
 
+def test_a_best_seller_is_stored_by_several_tasks(spark, tiny_tasks, lopsided_dir):
+    lines = loading.sales_table_overwrite(spark, lopsided_dir)
+    assert most_written_by_a_task(lines) <= 1.5 * task_size.LINES_PER_TASK
+    assert_same_rows(lines, defined_result(lopsided_dir, "sales_table_overwrite"))
+
+
+def test_receipts_are_counted_in_as_many_tasks_as_the_lines_need(
+    spark, monkeypatch, tiny_tasks, lopsided_dir
+):
+    planned, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *args, **options):
+        execution = writer._df._jdf.queryExecution()
+        scan = execution.sparkPlan().collectLeaves().head().inputRDD()
+        planned.append((scan.getNumPartitions(), execution.executedPlan().toString()))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    answer = loading.sql_over_table(spark, lopsided_dir)
+    assert_same_rows(answer, defined_result(lopsided_dir, "sql_over_table"))
+    scanning, plan = planned[-1]
+    [merging] = re.findall(r"hashpartitioning\(region#\d+, category#\d+, sale_id#\d+, (\d+)", plan)
+    assert SALES / min(scanning, int(merging)) <= task_size.LINES_PER_TASK
+
+
+def test_an_own_statement_keeps_its_order_and_repeated_columns(spark, tiny_tasks, lopsided_dir):
+    statement = "SELECT sale_id, sale_id FROM {} ORDER BY amount DESC"
+    answer = loading.sql_over_table(spark, lopsided_dir, statement=statement.format("retail_sales"))
+    assert answer.collect() == rows(duck(lopsided_dir, statement.format("raw_sales")))
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", [incremental.catalog_change_backfill])
+@pytest.mark.parametrize("query", [incremental.catalog_change_backfill, loading.sql_over_table])
 def test_split_tasks_keep_null_keys_repeated_ids_and_empty_tables(
     spark, request, monkeypatch, tiny_tasks, query, folder
 ):
