@@ -2,9 +2,11 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duck, frame, rows
@@ -66,6 +68,40 @@ def test_ranks_are_exact_however_large_baskets_are_handled(items, contents, larg
     assert_same_rows(ranks, plain_rank(contents, 3))
 
 
+def test_baskets_are_sized_and_counted_in_one_pass_and_not_stored_again(items, monkeypatch):
+    plans, stored_items, write = [], [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        if writer._df.columns == ["sale_id", "product"]:
+            stored_items.extend(rows(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    plans.append(baskets.bought_together(items)._jdf.queryExecution().optimizedPlan().toString())
+    counts = re.findall(r"Aggregate \[(?:count\(distinct )?sale_id#\d+[)\]].*", "".join(plans))
+    assert len([count for count in counts if "AS blocks" not in count and "count(" in count]) == 1
+    assert stored_items == []
+
+
+def test_ordinary_baskets_are_read_and_paired_once_beside_large_ones(items):
+    pairs = baskets.bought_together(items, large_basket=5)
+    assert rows(pairs)
+    plan = pairs._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"SortMergeJoin \[sale_id", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[sale_id#\d+,product", plan)) == 1
+
+
+@pytest.mark.parametrize("large", [500, 3])
+def test_lift_counts_baskets_of_rare_products_but_no_null_ids_or_repeats(spark, large):
+    paired = [(sale_id, product) for sale_id in ("", "t1", "t2") for product in ("", "b")]
+    rare = [(sale_id, f"{sale_id}-{n}") for sale_id in ("t2", "t3") for n in range(4)]
+    odd = [("t4", "lone"), ("t5", None), (None, ""), (None, "b"), (None, None)]
+    sales = frame(spark, 2 * (paired + rare + odd), "sale_id string, product_id string")
+    pairs = baskets.bought_together(baskets.basket_items(sales), large_basket=large)
+    assert rows(pairs) == [("", "b", 3, 3, 3, 1.0, 5 / 3)]
+
+
 def test_ranks_after_twenty_steps(spark, awkward_dir):
     listed = duck(awkward_dir, "SELECT list(product_id) FROM {{basket_items}} GROUP BY sale_id")
     expected = plain_rank([basket for (basket,) in rows(listed)], 20)
